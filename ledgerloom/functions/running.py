@@ -24,6 +24,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+
+def _partial_type(dtype) -> object:
+    """Type of partial sums: wide enough, yet the sum of two stays within 38 digits.
+
+    Adding two decimals whose precision would exceed 38 makes Spark drop
+    digits of scale, so partial sums are held at 37 digits.
+    """
+    if isinstance(dtype, DecimalType):
+        return DecimalType(37, dtype.scale)
+    return dtype
 
 
 def null_add(a: Column, b: Column) -> Column:
@@ -57,21 +69,31 @@ def running_totals(
     prepared = prepared.withColumn("_doc", document)
     doc_key = [*skey, day, "_doc"]
 
+    part = {out: _partial_type(dtype) for out, (_, dtype) in values.items()}
     w_doc = Window.partitionBy(*doc_key).orderBy(*within_order).rowsBetween(Window.unboundedPreceding, 0)
     for out, (src, _) in values.items():
-        prepared = prepared.withColumn(f"_in_{out}", F.sum(src).over(w_doc))
+        prepared = prepared.withColumn(f"_in_{out}", F.sum(src).over(w_doc).cast(part[out]))
 
-    docs = prepared.groupBy(*doc_key).agg(*[F.sum(src).alias(f"_dt_{out}") for out, (src, _) in values.items()])
+    docs = prepared.groupBy(*doc_key).agg(
+        *[F.sum(src).cast(part[out]).alias(f"_dt_{out}") for out, (src, _) in values.items()]
+    )
     w_day = Window.partitionBy(*skey, day).orderBy("_doc").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.select(
-        *doc_key, *[F.sum(f"_dt_{out}").over(w_day).alias(f"_before_doc_{out}") for out in values]
+        *doc_key, *[F.sum(f"_dt_{out}").over(w_day).cast(part[out]).alias(f"_before_doc_{out}") for out in values]
+    )
+    days = prepared.groupBy(*skey, day).agg(
+        *[F.sum(src).cast(part[out]).alias(f"_day_{out}") for out, (src, _) in values.items()]
     )
-    days = prepared.groupBy(*skey, day).agg(*[F.sum(src).alias(f"_day_{out}") for out, (src, _) in values.items()])
     w_series = Window.partitionBy(*skey).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*skey, day, *[F.sum(f"_day_{out}").over(w_series).alias(f"_before_day_{out}") for out in values])
+    days = days.select(
+        *skey, day, *[F.sum(f"_day_{out}").over(w_series).cast(part[out]).alias(f"_before_day_{out}") for out in values]
+    )
     offsets = docs.join(days, [*skey, day], "inner").select(
         *doc_key,
-        *[null_add(F.col(f"_before_day_{out}"), F.col(f"_before_doc_{out}")).alias(f"_off_{out}") for out in values],
+        *[
+            null_add(F.col(f"_before_day_{out}"), F.col(f"_before_doc_{out}")).cast(part[out]).alias(f"_off_{out}")
+            for out in values
+        ],
     )
     joined = prepared.join(offsets, doc_key, "inner")
     result = joined

@@ -146,7 +146,6 @@ def item_parent_accounts(items: DataFrame) -> DataFrame:
         "asset_account_id",
         "parent_income_account_id",
         "parent_expense_account_id",
-        F.col("name").alias("item_name"),
     )
 
 
