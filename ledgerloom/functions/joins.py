@@ -58,13 +58,21 @@ def dimension_join(
     return salted_fact.join(salted_dim, cond, how).drop(*drop).drop(salted_fact["_salt"]).drop(salted_dim["_salt"])
 
 
+_FITS: dict[tuple, bool] = {}
+
+
 def dim_fits_broadcast(dim: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS) -> bool:
     """True when the dimension's row count is within the broadcast limit.
 
     Counting runs one small job; the limit bounds the memory every executor
-    spends on the broadcast copy.
+    spends on the broadcast copy.  The answer is remembered per plan and set
+    of input files, so building several reports over the same tables counts
+    each dimension once.
     """
     limit = settings.broadcast_row_limit
     if limit <= 0:
         return False
-    return dim.limit(limit + 1).count() <= limit
+    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), limit)
+    if key not in _FITS:
+        _FITS[key] = dim.limit(limit + 1).count() <= limit
+    return _FITS[key]

@@ -70,19 +70,25 @@ def running_totals(
     doc_key = [*skey, day, "_doc"]
 
     part = {out: _partial_type(dtype) for out, (_, dtype) in values.items()}
+    # One shuffle of the input, on the document key.  The per-document
+    # totals are aggregated from the windowed rows, which are already
+    # clustered by that key, and the final join back reuses the same
+    # partitioning, so the large input is exchanged once.
     w_doc = Window.partitionBy(*doc_key).orderBy(*within_order).rowsBetween(Window.unboundedPreceding, 0)
-    for out, (src, _) in values.items():
-        prepared = prepared.withColumn(f"_in_{out}", F.sum(src).over(w_doc).cast(part[out]))
-
-    docs = prepared.groupBy(*doc_key).agg(
+    windowed = prepared.select(
+        "*", *[F.sum(src).over(w_doc).cast(part[out]).alias(f"_in_{out}") for out, (src, _) in values.items()]
+    )
+    docs = windowed.groupBy(*doc_key).agg(
         *[F.sum(src).cast(part[out]).alias(f"_dt_{out}") for out, (src, _) in values.items()]
     )
     w_day = Window.partitionBy(*skey, day).orderBy("_doc").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.select(
-        *doc_key, *[F.sum(f"_dt_{out}").over(w_day).cast(part[out]).alias(f"_before_doc_{out}") for out in values]
+        *doc_key,
+        *[F.col(f"_dt_{out}") for out in values],
+        *[F.sum(f"_dt_{out}").over(w_day).cast(part[out]).alias(f"_before_doc_{out}") for out in values],
     )
-    days = prepared.groupBy(*skey, day).agg(
-        *[F.sum(src).cast(part[out]).alias(f"_day_{out}") for out, (src, _) in values.items()]
+    days = docs.groupBy(*skey, day).agg(
+        *[F.sum(f"_dt_{out}").cast(part[out]).alias(f"_day_{out}") for out in values]
     )
     w_series = Window.partitionBy(*skey).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
@@ -95,8 +101,7 @@ def running_totals(
             for out in values
         ],
     )
-    joined = prepared.join(offsets, doc_key, "inner")
-    result = joined
+    result = windowed.join(offsets, doc_key, "inner")
     for out, (_, dtype) in values.items():
         result = result.withColumn(out, null_add(F.col(f"_off_{out}"), F.col(f"_in_{out}")).cast(dtype))
     drop = [*skey, "_doc"] + [f"_in_{o}" for o in values] + [f"_off_{o}" for o in values]

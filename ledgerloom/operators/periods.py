@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import CONVERTED, MONEY
 from ledgerloom.operators.accounts import first_ordinal
 from ledgerloom.operators.ledger import SERIES
+from ledgerloom.session import checkpoint_root
 
 PERIOD_COLUMNS = [
     "source_relation",
@@ -83,8 +84,14 @@ def month_spine(monthly: DataFrame) -> DataFrame:
 
 
 def ledger_period_balances(entries: DataFrame, classifications: DataFrame) -> DataFrame:
-    """Gap-filled monthly balances of the real account series."""
-    monthly = monthly_totals(entries)
+    """Gap-filled monthly balances of the real account series.
+
+    The monthly totals feed three consumers (span bounds, series, values), so
+    they are checkpointed to the shared checkpoint folder once: the ledger is
+    read a single time and the small table is reused.
+    """
+    checkpoint_root(entries.sparkSession)
+    monthly = monthly_totals(entries).checkpoint(eager=True)
     spine = month_spine(monthly)
     m = monthly.select(
         F.col("source_relation").alias("_m_company"),

@@ -6,7 +6,7 @@ Parquet scan, and only the declared columns read.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,15 +113,28 @@ def stage(df: DataFrame, table: str) -> DataFrame:
 
 @dataclass
 class Sources:
-    """Staged tables of one build, by raw table name."""
+    """Staged tables of one build, by raw table name.
+
+    Tables given in ``tables`` are used as they are; others are staged on
+    first use through ``loader``, so a report only reads the tables it needs.
+    """
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    loader: Callable[[str], DataFrame] | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            if self.loader is None:
+                raise KeyError(name)
+            self.tables[name] = self.loader(name)
         return self.tables[name]
 
     def __contains__(self, name: str) -> bool:
-        return name in self.tables
+        return name in self.tables or self.loader is not None
+
+    def all_tables(self, names=None) -> dict[str, DataFrame]:
+        """Every table of ``names`` (all raw tables by default), staging them as needed."""
+        return {t: self[t] for t in (names or RAW_TABLES)}
 
 
 def load_raw(spark: SparkSession, location: Location, tables=RAW_TABLES) -> dict[str, DataFrame]:
@@ -134,9 +147,9 @@ def stage_all(raw: Mapping[str, DataFrame]) -> Sources:
     return Sources({t: stage(df, t) for t, df in raw.items()})
 
 
-def load_sources(spark: SparkSession, location: Location, tables=RAW_TABLES) -> Sources:
-    """Read and stage the raw tables under ``location``."""
-    return stage_all(load_raw(spark, location, tables))
+def load_sources(spark: SparkSession, location: Location) -> Sources:
+    """Staged tables under ``location``, each read on first use."""
+    return Sources({}, lambda t: stage(read_raw(spark, location, t), t))
 
 
 def read_staged(spark: SparkSession, folder: str, tables=RAW_TABLES) -> Sources:
