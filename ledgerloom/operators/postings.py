@@ -68,6 +68,17 @@ def _header(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return df.select(F.col("source_relation"), F.col(key).alias("_doc_id"), *[F.col(c).alias(f"h_{c}") for c in cols])
 
 
+INVOICE_HEADER_FIELDS = [
+    "transaction_date", "currency_id", "exchange_rate", "customer_id", "class_id", "department_id", "created_at",
+    "updated_at",
+]
+
+
+def invoice_headers(invoices: DataFrame) -> DataFrame:
+    """Header fields the invoice rules use, keyed by (source_relation, _doc_id)."""
+    return _header(invoices, "invoice_id", INVOICE_HEADER_FIELDS)
+
+
 def invoice_postings(
     invoices: DataFrame,
     invoice_lines: DataFrame,
@@ -82,14 +93,15 @@ def invoice_postings(
     'invoice discount'.  Subtotal lines and lines with no resolvable kind post
     nothing.
     """
-    h = _header(
-        invoices,
-        "invoice_id",
-        ["transaction_date", "currency_id", "exchange_rate", "customer_id", "class_id", "department_id",
-         "created_at", "updated_at"],
-    )
     lines = invoice_lines.withColumnRenamed("invoice_id", "_doc_id")
-    j = lines.join(h, ["source_relation", "_doc_id"], "inner")
+    j = lines.join(invoice_headers(invoices), ["source_relation", "_doc_id"], "inner")
+    return post_invoice_lines(j, items_pa, control, settings)
+
+
+def post_invoice_lines(
+    j: DataFrame, items_pa: DataFrame, control: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Posting rules for invoice lines already joined to their header (``h_*`` columns)."""
     j = _with_item(j, items_pa, F.coalesce(F.col("sales_item_item_id"), F.col("item_id")), settings)
 
     # A line without detail_type is a sale when any income-side account
