@@ -19,8 +19,6 @@ RATE = DecimalType(18, 8)
 CONVERTED = DecimalType(26, 8)
 QUANTITY = DecimalType(19, 4)
 
-ZERO_MONEY = F.lit(0).cast(MONEY)
-ZERO_CONVERTED = F.lit(0).cast(CONVERTED)
 
 
 def money(c: Column | str) -> Column:
