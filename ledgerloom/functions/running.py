@@ -70,15 +70,15 @@ def running_totals(
     doc_key = [*skey, day, "_doc"]
 
     part = {out: _partial_type(dtype) for out, (_, dtype) in values.items()}
-    # One shuffle of the input, on the document key.  The per-document
-    # totals are aggregated from the windowed rows, which are already
-    # clustered by that key, and the final join back reuses the same
-    # partitioning, so the large input is exchanged once.
+    # The large input is shuffled once on the document key for the window,
+    # and read once more for per-document totals, which are pre-aggregated
+    # map-side before their (small) shuffle.  Callers should pass an input
+    # that is cheap to read twice, such as a checkpointed or written table.
     w_doc = Window.partitionBy(*doc_key).orderBy(*within_order).rowsBetween(Window.unboundedPreceding, 0)
     windowed = prepared.select(
         "*", *[F.sum(src).over(w_doc).cast(part[out]).alias(f"_in_{out}") for out, (src, _) in values.items()]
     )
-    docs = windowed.groupBy(*doc_key).agg(
+    docs = prepared.groupBy(*doc_key).agg(
         *[F.sum(src).cast(part[out]).alias(f"_dt_{out}") for out, (src, _) in values.items()]
     )
     w_day = Window.partitionBy(*skey, day).orderBy("_doc").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
 from ledgerloom.operators import accounts, ledger, lines, periods, postings, settlement, statements
+from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.staging import Sources
 
 
@@ -73,9 +74,20 @@ class LedgerBuild:
     def ledger_entries(self) -> DataFrame:
         return ledger.ledger_entries(self.all_postings, self.account_classifications, self.settings)
 
+    @cached_property
+    def stored_entries(self) -> DataFrame:
+        """Ledger entries checkpointed to the shared folder (runs one job).
+
+        The running balances read the entries twice (windows and per-document
+        totals); reading a checkpoint avoids posting every document twice and
+        cuts the lineage of everything built on the ledger.
+        """
+        checkpoint_root(self.ledger_entries.sparkSession)
+        return self.ledger_entries.checkpoint(eager=True)
+
     @cached_property
     def general_ledger(self) -> DataFrame:
-        return ledger.with_running_balances(self.ledger_entries)
+        return ledger.with_running_balances(self.stored_entries)
 
     @cached_property
     def month_spine(self) -> DataFrame:

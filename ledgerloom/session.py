@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings the library relies on.  Adaptive execution re-plans joins at run
 # time and splits skewed shuffle partitions; the session zone keeps audit
-# timestamps in UTC.
+# timestamps in UTC.  Reports are built from many DataFrame steps, and
+# capturing a Python call site on every step doubles the time to build a
+# plan, so that debugging aid is switched off.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
