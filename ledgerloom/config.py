@@ -20,7 +20,10 @@ class LedgerSettings:
     # When set, postings in this currency are not converted (rate ignored).
     # Line reports and settlements always apply the document rate.
     home_currency: str | None = None
-    # Document kinds that feed the general ledger.
+    # Document kinds that feed the general ledger and the line reports.  The
+    # default covers the kinds whose tables are landed; the others are
+    # "purchase", "credit_memo", "deposit", "journal_entry", "refund_receipt",
+    # "sales_receipt", "transfer", "vendor_credit" and "credit_card_payment".
     posting_sources: tuple[str, ...] = field(
         default=("invoice", "payment", "bill", "bill_payment")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
 from ledgerloom.functions.joins import dimension_join
-from ledgerloom.functions.money import MONEY, QUANTITY, convert
+from ledgerloom.functions.money import CONVERTED, MONEY, QUANTITY, convert
 
 LINE_COLUMNS = [
     "source_relation",
@@ -244,3 +244,157 @@ def sales_lines(
 def expenses_sales_enhanced(expenses: DataFrame, sales: DataFrame) -> DataFrame:
     """Expense lines stacked on sales lines."""
     return expenses.select(*ENHANCED_COLUMNS).unionByName(sales.select(*ENHANCED_COLUMNS))
+
+
+# Line views of the document kinds that are off by default ----------------------
+
+def _header_select(header: DataFrame, key: str, extra: list[str]) -> DataFrame:
+    return header.select("source_relation", F.col(key).alias("transaction_id"), *extra)
+
+
+def _line_rows(header: DataFrame, key: str, extra: list[str], lines_df: DataFrame) -> DataFrame:
+    lines_df = lines_df.withColumnRenamed(key, "transaction_id").withColumnRenamed("index", "transaction_line_id")
+    return lines_df.join(_header_select(header, key, extra), ["source_relation", "transaction_id"], "inner")
+
+
+def _line_select(j: DataFrame, kind: str, *, sign, total_sign, rate, **cols) -> DataFrame:
+    null = {
+        "doc_number": F.lit(None).cast("string"), "item_id": F.lit(None).cast("string"),
+        "item_quantity": F.lit(None).cast(QUANTITY), "item_unit_price": F.lit(None).cast(MONEY),
+        "class_id": F.lit(None).cast("string"), "department_id": F.lit(None).cast("string"),
+        "customer_id": F.lit(None).cast("string"), "vendor_id": F.lit(None).cast("string"),
+        "billable_status": F.lit(None).cast("string"), "description": F.lit(None).cast("string"),
+    }
+    null.update(cols)
+    amount = (F.col("amount") * sign).cast(MONEY)
+    total = (F.col("total_amount") * total_sign).cast(MONEY)
+    out = {
+        "transaction_type": F.lit(kind),
+        "amount": amount,
+        "converted_amount": rate(amount),
+        "total_amount": total,
+        "total_converted_amount": rate(total),
+        **null,
+    }
+    return j.select(*[(out[c] if c in out else F.col(c)).alias(c) for c in LINE_COLUMNS])
+
+
+def _at_rate(rate_col: str):
+    return lambda c: convert(c, rate_col)
+
+
+def purchase_lines(
+    purchases: DataFrame, purchase_lines_df: DataFrame, items: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Purchase lines; refunds (credit purchases) are negative, their totals too."""
+    j = _line_rows(purchases, "purchase_id", ["doc_number", "transaction_date", "department_id", "customer_id",
+                                              "vendor_id", "exchange_rate", "total_amount", "credit"],
+                   purchase_lines_df)
+    j = dimension_join(j, _item_lookup(items), ["source_relation", "item_expense_item_id"],
+                       ["it_company", "it_item_id"], "left", salt_by=LINE_KEY, settings=settings)
+    sign = F.when(F.coalesce(F.col("credit"), F.lit(False)), F.lit(-1)).otherwise(F.lit(1))
+    return _line_select(
+        j, "purchase", sign=sign, total_sign=sign, rate=_at_rate("exchange_rate"),
+        doc_number=F.col("doc_number"),
+        account_id=F.coalesce("account_expense_account_id", "it_expense"),
+        class_id=F.col("account_expense_class_id"),
+        department_id=F.col("department_id"),
+        customer_id=F.coalesce("customer_id", "account_expense_customer_id", "item_expense_customer_id"),
+        vendor_id=F.col("vendor_id"),
+        billable_status=F.coalesce("account_expense_billable_status", "item_expense_billable_status"),
+        description=F.coalesce("description", "it_name"),
+    )
+
+
+def journal_entry_lines(entries: DataFrame, entry_lines: DataFrame) -> DataFrame:
+    """Journal lines; credit lines are negative, header totals are not; amounts may be NULL."""
+    j = _line_rows(entries, "journal_entry_id", ["doc_number", "transaction_date", "exchange_rate", "total_amount"],
+                   entry_lines.withColumnRenamed("customer_id", "_l_customer").withColumnRenamed("vendor_id", "_l_vendor")
+                   .withColumnRenamed("class_id", "_l_class").withColumnRenamed("department_id", "_l_department"))
+    sign = F.when(F.lower(F.col("posting_type")) == "credit", F.lit(-1)).otherwise(F.lit(1))
+    return _line_select(
+        j, "journal_entry", sign=sign, total_sign=F.lit(1), rate=_at_rate("exchange_rate"),
+        doc_number=F.col("doc_number"), account_id=F.col("account_id"), class_id=F.col("_l_class"),
+        department_id=F.col("_l_department"), customer_id=F.col("_l_customer"), vendor_id=F.col("_l_vendor"),
+        billable_status=F.col("billable_status"), description=F.col("description"),
+    )
+
+
+def deposit_lines(deposits: DataFrame, deposit_lines_df: DataFrame) -> DataFrame:
+    """Deposit lines at the deposit's implied rate (home total / total)."""
+    j = _line_rows(deposits, "deposit_id", ["transaction_date", "department_id", "total_amount",
+                                            "home_total_amount"], deposit_lines_df)
+
+    def implied(c):
+        return F.coalesce(F.try_divide(c * F.col("home_total_amount"), F.col("total_amount")), c).cast(CONVERTED)
+
+    return _line_select(
+        j, "deposit", sign=F.lit(1), total_sign=F.lit(1), rate=implied,
+        account_id=F.col("deposit_account_id"), class_id=F.col("deposit_class_id"),
+        department_id=F.col("department_id"), customer_id=F.col("deposit_customer_id"),
+        description=F.col("description"),
+    )
+
+
+def vendor_credit_lines(
+    credits: DataFrame, credit_lines: DataFrame, items: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Vendor credit lines, negative, totals too."""
+    j = _line_rows(credits, "vendor_credit_id", ["doc_number", "transaction_date", "department_id", "vendor_id",
+                                                 "exchange_rate", "total_amount"], credit_lines)
+    j = dimension_join(j, _item_lookup(items), ["source_relation", "item_expense_item_id"],
+                       ["it_company", "it_item_id"], "left", salt_by=LINE_KEY, settings=settings)
+    return _line_select(
+        j, "vendor_credit", sign=F.lit(-1), total_sign=F.lit(-1), rate=_at_rate("exchange_rate"),
+        doc_number=F.col("doc_number"),
+        account_id=F.coalesce("account_expense_account_id", "it_expense"),
+        class_id=F.coalesce("account_expense_class_id", "item_expense_class_id"),
+        department_id=F.col("department_id"),
+        customer_id=F.coalesce("account_expense_customer_id", "item_expense_customer_id"),
+        vendor_id=F.col("vendor_id"),
+        billable_status=F.coalesce("account_expense_billable_status", "item_expense_billable_status"),
+        description=F.coalesce("description", "it_name"),
+    )
+
+
+def _sales_side_lines(header, key, kind, lines_df, items, settings, account, sign):
+    j = _line_rows(header, key, ["doc_number", "transaction_date", "department_id", "customer_id", "class_id",
+                                 "exchange_rate", "total_amount"], lines_df.withColumnRenamed("class_id", "_l_class"))
+    j = dimension_join(j, _item_lookup(items), ["source_relation", "sales_item_item_id"],
+                       ["it_company", "it_item_id"], "left", salt_by=LINE_KEY, settings=settings)
+    return _line_select(
+        j, kind, sign=sign, total_sign=sign, rate=_at_rate("exchange_rate"),
+        doc_number=F.col("doc_number"),
+        item_id=F.col("sales_item_item_id"),
+        item_quantity=F.col("sales_item_quantity").cast(QUANTITY),
+        item_unit_price=F.col("sales_item_unit_price").cast(MONEY),
+        account_id=account,
+        class_id=F.col("class_id"),
+        department_id=F.col("department_id"),
+        customer_id=F.col("customer_id"),
+        description=F.col("description"),
+    )
+
+
+def sales_receipt_lines(
+    receipts: DataFrame, receipt_lines: DataFrame, items: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Sales receipt lines on the item's income, asset or expense account (the line's own account is not used)."""
+    return _sales_side_lines(receipts, "sales_receipt_id", "sales_receipt", receipt_lines, items, settings,
+                             F.coalesce("it_income", "it_asset", "it_expense"), F.lit(1))
+
+
+def refund_receipt_lines(
+    refunds: DataFrame, refund_lines: DataFrame, items: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Refund receipt lines, negative, totals too; quantities keep their sign."""
+    return _sales_side_lines(refunds, "refund_receipt_id", "refund_receipt", refund_lines, items, settings,
+                             F.coalesce("sales_item_account_id", "it_asset", "it_income", "it_expense"), F.lit(-1))
+
+
+def credit_memo_lines(
+    memos: DataFrame, memo_lines: DataFrame, items: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Credit memo lines, negative, totals too; quantities keep their sign."""
+    return _sales_side_lines(memos, "credit_memo_id", "credit_memo", memo_lines, items, settings,
+                             F.coalesce("sales_item_account_id", "it_income", "it_asset", "it_expense"), F.lit(-1))

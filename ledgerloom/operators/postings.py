@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
 from ledgerloom.functions.joins import dimension_join
 from ledgerloom.functions.legs import conform_postings, emit_legs
-from ledgerloom.functions.money import convert_with_home
+from ledgerloom.functions.money import CONVERTED, convert_with_home
 from ledgerloom.operators.accounts import control_lookup
+from ledgerloom.sources.staging import latest_versions
 
 ITEM_FIELDS = [
     "income_account_id",
@@ -229,3 +230,278 @@ def union_postings(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(conform_postings(p))
     return out
+
+
+# Document kinds that are off by default ---------------------------------------
+
+def _sales_line_filter() -> Column:
+    """Sales-side lines that carry a discount account, a sales account or an item."""
+    return (
+        F.col("discount_account_id").isNotNull()
+        | F.col("sales_item_account_id").isNotNull()
+        | F.col("sales_item_item_id").isNotNull()
+    )
+
+
+def _joined(header: DataFrame, key: str, fields: list[str], lines: DataFrame) -> DataFrame:
+    return lines.withColumnRenamed(key, "_doc_id").join(_header(header, key, fields), ["source_relation", "_doc_id"],
+                                                        "inner")
+
+
+def credit_card_payment_postings(
+    payments: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Card payments: debit the card account, credit the paying bank account.
+
+    Each payment's latest version (by ``updated_at``) is posted unless it is
+    deleted; older versions never post.  The window is partitioned by company
+    and payment, so a partition holds the versions of one payment.
+    """
+    latest = latest_versions(payments, ["source_relation", "credit_card_payment_id"], ["updated_at", "_synced"])
+    latest = latest.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
+    return emit_legs(
+        latest,
+        transaction_id=F.col("credit_card_payment_id"),
+        index=F.lit(0),
+        transaction_date=F.col("transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=convert_with_home("amount", "exchange_rate", "currency_id", settings.home_currency),
+        debit_account=F.col("credit_card_account_id"),
+        credit_account=F.col("bank_account_id"),
+        transaction_source=F.lit("credit card payment"),
+        created_at=F.col("created_at"),
+        updated_at=F.col("updated_at"),
+    )
+
+
+def credit_memo_postings(
+    memos: DataFrame, memo_lines: DataFrame, items_pa: DataFrame, control: DataFrame,
+    settings: LedgerSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Credit memos reverse a sale: both legs are negated (receivables against the sales account)."""
+    j = _joined(memos, "credit_memo_id", ["transaction_date", "currency_id", "exchange_rate", "customer_id",
+                                          "class_id", "department_id", "created_at", "updated_at"], memo_lines)
+    j = j.where(_sales_line_filter())
+    j = _with_item(j, items_pa, F.col("sales_item_item_id"), settings)
+    j = _with_control(j, control, "AR", "h_currency_id")
+    conv = convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency)
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index"),
+        transaction_date=F.col("h_transaction_date"),
+        amount=-F.col("amount"),
+        converted_amount=-conv,
+        debit_account=F.col("_ar_account_id"),
+        # Sales account, item income, item expense.
+        credit_account=F.coalesce("sales_item_account_id", "it_income_account_id", "it_expense_account_id"),
+        transaction_source=F.lit("credit_memo"),
+        customer_id=F.col("h_customer_id"),
+        class_id=F.coalesce("sales_item_class_id", "discount_class_id", "h_class_id"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )
+
+
+def deposit_implied_conversion(amount: Column, total: Column, home_total: Column, currency: Column,
+                               home_currency: str | None) -> Column:
+    """Deposits carry no rate: convert at home_total / total, or 1 when that is missing or the total is 0."""
+    scaled = F.try_divide(amount * home_total, total)
+    plain = F.coalesce(scaled, amount).cast(CONVERTED)
+    if home_currency is None:
+        return plain
+    return F.when(currency == F.lit(home_currency), amount.cast(CONVERTED)).otherwise(plain)
+
+
+def deposit_postings(
+    deposits: DataFrame, deposit_lines: DataFrame, control: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Deposits: debit the bank account, credit the line's account or undeposited funds."""
+    j = _joined(deposits, "deposit_id", ["transaction_date", "currency_id", "total_amount", "home_total_amount",
+                                         "account_id", "department_id", "created_at", "updated_at"], deposit_lines)
+    uf = control.where(F.col("role") == "UF").select(
+        F.col("source_relation").alias("_u_company"), F.col("account_id").alias("_uf_account_id")
+    )
+    j = j.join(F.broadcast(uf), j["source_relation"] == uf["_u_company"], "left").drop("_u_company")
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index"),
+        transaction_date=F.col("h_transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=deposit_implied_conversion(
+            F.col("amount"), F.col("h_total_amount"), F.col("h_home_total_amount"), F.col("h_currency_id"),
+            settings.home_currency,
+        ),
+        debit_account=F.col("h_account_id"),
+        credit_account=F.coalesce("deposit_account_id", "_uf_account_id"),
+        transaction_source=F.lit("deposit"),
+        customer_id=F.col("deposit_customer_id"),
+        class_id=F.col("deposit_class_id"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )
+
+
+def journal_entry_postings(
+    entries: DataFrame, entry_lines: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Journal entries: one leg per line, on the line's own side; lines without an amount drop."""
+    j = _joined(entries, "journal_entry_id", ["transaction_date", "currency_id", "exchange_rate", "created_at",
+                                              "updated_at"], entry_lines).where(F.col("amount").isNotNull())
+    side = F.lower(F.col("posting_type"))
+    legs = j.select(
+        F.col("_doc_id").alias("transaction_id"),
+        "source_relation",
+        "index",
+        F.col("h_transaction_date").alias("transaction_date"),
+        "customer_id",
+        "vendor_id",
+        "amount",
+        convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency)
+        .alias("converted_amount"),
+        "account_id",
+        "class_id",
+        "department_id",
+        F.when(side == "debit", F.lit("debit")).when(side == "credit", F.lit("credit")).alias("transaction_type"),
+        F.lit("journal_entry").alias("transaction_source"),
+        F.col("h_created_at").alias("created_at"),
+        F.col("h_updated_at").alias("updated_at"),
+    )
+    return conform_postings(legs)
+
+
+def purchase_postings(
+    purchases: DataFrame, purchase_lines: DataFrame, items_pa: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Purchases: expense against the paying account; a credit (refund) swaps the sides."""
+    j = _joined(purchases, "purchase_id", ["transaction_date", "currency_id", "exchange_rate", "account_id", "credit",
+                                           "customer_id", "vendor_id", "department_id", "created_at", "updated_at"],
+                purchase_lines)
+    j = _with_item(j, items_pa, F.col("item_expense_item_id"), settings)
+    # Expense side: line account, parent item expense, item expense.
+    expense = F.coalesce("account_expense_account_id", "it_parent_expense_account_id", "it_expense_account_id")
+    refund = F.coalesce(F.col("h_credit"), F.lit(False))
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index"),
+        transaction_date=F.col("h_transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency),
+        debit_account=F.when(refund, F.col("h_account_id")).otherwise(expense),
+        credit_account=F.when(refund, expense).otherwise(F.col("h_account_id")),
+        transaction_source=F.lit("purchase"),
+        customer_id=F.col("h_customer_id"),
+        vendor_id=F.col("h_vendor_id"),
+        class_id=F.coalesce("item_expense_class_id", "account_expense_class_id"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )
+
+
+RECEIPT_FIELDS = ["transaction_date", "currency_id", "exchange_rate", "deposit_to_account_id", "customer_id",
+                  "class_id", "department_id", "created_at", "updated_at"]
+
+
+def refund_receipt_postings(
+    refunds: DataFrame, refund_lines: DataFrame, items_pa: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Refund receipts: debit the sales side, credit the account the refund was paid from."""
+    j = _joined(refunds, "refund_receipt_id", RECEIPT_FIELDS, refund_lines).where(_sales_line_filter())
+    j = _with_item(j, items_pa, F.col("sales_item_item_id"), settings)
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index"),
+        transaction_date=F.col("h_transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency),
+        # Discount account, sales account, parent item income, item income.
+        debit_account=F.coalesce("discount_account_id", "sales_item_account_id", "it_parent_income_account_id",
+                                 "it_income_account_id"),
+        credit_account=F.col("h_deposit_to_account_id"),
+        transaction_source=F.lit("refund_receipt"),
+        customer_id=F.col("h_customer_id"),
+        class_id=F.coalesce("sales_item_class_id", "discount_class_id", "h_class_id"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )
+
+
+def sales_receipt_postings(
+    receipts: DataFrame, receipt_lines: DataFrame, items_pa: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Sales receipts: debit the deposit account, credit the sales side; discount lines are negated."""
+    j = _joined(receipts, "sales_receipt_id", RECEIPT_FIELDS, receipt_lines).where(_sales_line_filter())
+    j = _with_item(j, items_pa, F.col("sales_item_item_id"), settings)
+    sign = F.when(F.col("discount_account_id").isNotNull(), F.lit(-1)).otherwise(F.lit(1))
+    conv = convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency)
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index"),
+        transaction_date=F.col("h_transaction_date"),
+        amount=F.col("amount") * sign,
+        converted_amount=conv * sign,
+        debit_account=F.col("h_deposit_to_account_id"),
+        # Discount account, sales account, parent item income, item income.
+        credit_account=F.coalesce("discount_account_id", "sales_item_account_id", "it_parent_income_account_id",
+                                  "it_income_account_id"),
+        transaction_source=F.lit("sales_receipt"),
+        customer_id=F.col("h_customer_id"),
+        class_id=F.coalesce("sales_item_class_id", "discount_class_id", "h_class_id"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )
+
+
+def transfer_postings(transfers: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Transfers: debit the receiving account, credit the sending account."""
+    return emit_legs(
+        transfers,
+        transaction_id=F.col("transfer_id"),
+        index=F.lit(0),
+        transaction_date=F.col("transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=convert_with_home("amount", "exchange_rate", "currency_id", settings.home_currency),
+        debit_account=F.col("to_account_id"),
+        credit_account=F.col("from_account_id"),
+        transaction_source=F.lit("transfer"),
+        created_at=F.col("created_at"),
+        updated_at=F.col("updated_at"),
+    )
+
+
+def vendor_credit_postings(
+    credits: DataFrame, credit_lines: DataFrame, items_pa: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Vendor credits: debit payables, credit the expense side."""
+    j = _joined(credits, "vendor_credit_id", ["transaction_date", "currency_id", "exchange_rate", "vendor_id",
+                                              "payable_account_id", "department_id", "created_at", "updated_at"],
+                credit_lines)
+    j = _with_item(j, items_pa, F.col("item_expense_item_id"), settings)
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index"),
+        transaction_date=F.col("h_transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency),
+        debit_account=F.col("h_payable_account_id"),
+        # Line account, parent item income, item income, item expense.
+        credit_account=F.coalesce("account_expense_account_id", "it_parent_income_account_id",
+                                  "it_income_account_id", "it_expense_account_id"),
+        transaction_source=F.lit("vendor_credit"),
+        customer_id=F.coalesce("account_expense_customer_id", "item_expense_customer_id"),
+        vendor_id=F.col("h_vendor_id"),
+        class_id=F.coalesce("item_expense_class_id", "account_expense_class_id"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )

@@ -20,6 +20,11 @@ from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.staging import Sources
 
 
+# Document kinds whose lines feed the expense report and the sales report.
+EXPENSE_KINDS = ("bill", "purchase", "journal_entry", "deposit", "vendor_credit")
+SALES_KINDS = ("invoice", "sales_receipt", "refund_receipt", "credit_memo")
+
+
 class LedgerBuild:
     def __init__(self, sources: Sources, settings: LedgerSettings = DEFAULT_SETTINGS):
         self.sources = sources
@@ -59,15 +64,62 @@ class LedgerBuild:
     def bill_payment_postings(self) -> DataFrame:
         return postings.bill_payment_postings(self.sources["bill_payments"], self.control_accounts, self.settings)
 
+    # Kinds that are off by default; each reads its own raw tables.
+    @cached_property
+    def purchase_postings(self) -> DataFrame:
+        s = self.sources
+        return postings.purchase_postings(s["purchases"], s["purchase_lines"], self.item_parent_accounts,
+                                          self.settings)
+
+    @cached_property
+    def credit_memo_postings(self) -> DataFrame:
+        s = self.sources
+        return postings.credit_memo_postings(s["credit_memos"], s["credit_memo_lines"], self.item_parent_accounts,
+                                             self.control_accounts, self.settings)
+
+    @cached_property
+    def deposit_postings(self) -> DataFrame:
+        s = self.sources
+        return postings.deposit_postings(s["deposits"], s["deposit_lines"], self.control_accounts, self.settings)
+
+    @cached_property
+    def journal_entry_postings(self) -> DataFrame:
+        s = self.sources
+        return postings.journal_entry_postings(s["journal_entries"], s["journal_entry_lines"], self.settings)
+
+    @cached_property
+    def refund_receipt_postings(self) -> DataFrame:
+        s = self.sources
+        return postings.refund_receipt_postings(s["refund_receipts"], s["refund_receipt_lines"],
+                                                self.item_parent_accounts, self.settings)
+
+    @cached_property
+    def sales_receipt_postings(self) -> DataFrame:
+        s = self.sources
+        return postings.sales_receipt_postings(s["sales_receipts"], s["sales_receipt_lines"],
+                                               self.item_parent_accounts, self.settings)
+
+    @cached_property
+    def transfer_postings(self) -> DataFrame:
+        return postings.transfer_postings(self.sources["transfers"], self.settings)
+
+    @cached_property
+    def vendor_credit_postings(self) -> DataFrame:
+        s = self.sources
+        return postings.vendor_credit_postings(s["vendor_credits"], s["vendor_credit_lines"],
+                                               self.item_parent_accounts, self.settings)
+
+    @cached_property
+    def credit_card_payment_postings(self) -> DataFrame:
+        return postings.credit_card_payment_postings(self.sources["credit_card_payments"], self.settings)
+
+    def postings_of(self, kind: str) -> DataFrame:
+        """Posting legs of one document kind, by its name in ``LedgerSettings.posting_sources``."""
+        return getattr(self, f"{kind}_postings")
+
     @cached_property
     def all_postings(self) -> DataFrame:
-        parts = {
-            "invoice": lambda: self.invoice_postings,
-            "payment": lambda: self.payment_postings,
-            "bill": lambda: self.bill_postings,
-            "bill_payment": lambda: self.bill_payment_postings,
-        }
-        return postings.union_postings([parts[k]() for k in self.settings.posting_sources])
+        return postings.union_postings([self.postings_of(k) for k in self.settings.posting_sources])
 
     # ledger ---------------------------------------------------------------
     @cached_property
@@ -135,18 +187,45 @@ class LedgerBuild:
         s = self.sources
         return lines.invoice_sales_lines(s["invoices"], s["invoice_lines"], s["catalog_items"], self.settings)
 
+    def _line_view(self, kind: str) -> DataFrame:
+        s, st = self.sources, self.settings
+        views = {
+            "bill": lambda: self.bill_expense_lines,
+            "invoice": lambda: self.invoice_sales_lines,
+            "purchase": lambda: lines.purchase_lines(s["purchases"], s["purchase_lines"], s["catalog_items"], st),
+            "journal_entry": lambda: lines.journal_entry_lines(s["journal_entries"], s["journal_entry_lines"]),
+            "deposit": lambda: lines.deposit_lines(s["deposits"], s["deposit_lines"]),
+            "vendor_credit": lambda: lines.vendor_credit_lines(s["vendor_credits"], s["vendor_credit_lines"],
+                                                               s["catalog_items"], st),
+            "sales_receipt": lambda: lines.sales_receipt_lines(s["sales_receipts"], s["sales_receipt_lines"],
+                                                               s["catalog_items"], st),
+            "refund_receipt": lambda: lines.refund_receipt_lines(s["refund_receipts"], s["refund_receipt_lines"],
+                                                                 s["catalog_items"], st),
+            "credit_memo": lambda: lines.credit_memo_lines(s["credit_memos"], s["credit_memo_lines"],
+                                                           s["catalog_items"], st),
+        }
+        return views[kind]()
+
+    def _stack_lines(self, kinds: tuple[str, ...]) -> DataFrame:
+        enabled = [k for k in kinds if k in self.settings.posting_sources]
+        out = self._line_view(enabled[0])
+        for k in enabled[1:]:
+            out = out.unionByName(self._line_view(k))
+        return out
+
     @cached_property
     def expense_lines(self) -> DataFrame:
         s = self.sources
         return lines.expense_lines(
-            self.bill_expense_lines, self.account_classifications, s["customer_list"], s["vendor_list"],
+            self._stack_lines(EXPENSE_KINDS), self.account_classifications, s["customer_list"], s["vendor_list"],
             self.settings,
         )
 
     @cached_property
     def sales_lines(self) -> DataFrame:
         return lines.sales_lines(
-            self.invoice_sales_lines, self.account_classifications, self.sources["customer_list"], self.settings
+            self._stack_lines(SALES_KINDS), self.account_classifications, self.sources["customer_list"],
+            self.settings,
         )
 
     @cached_property

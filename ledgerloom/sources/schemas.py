@@ -104,6 +104,97 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Raw tables of the document kinds that are off by default (see
+# LedgerSettings.posting_sources); they are read only when their kind is on.
+OPTIONAL_SCHEMAS: dict[str, StructType] = {
+    "purchases": _schema(
+        ("id", L), ("source_relation", S), ("doc_number", S), ("transaction_date", DT), ("currency_id", S),
+        ("exchange_rate", D), ("total_amount", D), ("account_id", L), ("payment_type", S), ("credit", B),
+        ("customer_id", L), ("vendor_id", L), ("department_id", L), ("created_at", TS), ("updated_at", TS),
+        *COMMON_TAIL,
+    ),
+    "purchase_lines": _schema(
+        ("purchase_id", L), ("index", L), ("source_relation", S), ("amount", D), ("description", S),
+        ("account_expense_account_id", L), ("account_expense_class_id", L), ("account_expense_customer_id", L),
+        ("account_expense_billable_status", S), ("item_expense_item_id", L), ("item_expense_class_id", L),
+        ("item_expense_customer_id", L), ("item_expense_billable_status", S), ("_synced", TS),
+    ),
+    "credit_memos": _schema(
+        ("id", L), ("source_relation", S), ("doc_number", S), ("transaction_date", DT), ("currency_id", S),
+        ("exchange_rate", D), ("total_amount", D), ("balance", D), ("class_id", L), ("department_id", L),
+        ("customer_id", L), ("created_at", TS), ("updated_at", TS), *COMMON_TAIL,
+    ),
+    "credit_memo_lines": _schema(
+        ("credit_memo_id", L), ("index", L), ("source_relation", S), ("amount", D), ("description", S),
+        ("sales_item_account_id", L), ("sales_item_class_id", L), ("sales_item_item_id", L),
+        ("sales_item_quantity", D), ("sales_item_unit_price", D), ("discount_account_id", L),
+        ("discount_class_id", L), ("_synced", TS),
+    ),
+    "deposits": _schema(
+        ("id", L), ("source_relation", S), ("transaction_date", DT), ("currency_id", S), ("total_amount", D),
+        ("home_total_amount", D), ("account_id", L), ("department_id", L), ("created_at", TS), ("updated_at", TS),
+        *COMMON_TAIL,
+    ),
+    "deposit_lines": _schema(
+        ("deposit_id", L), ("index", L), ("source_relation", S), ("amount", D), ("description", S),
+        ("deposit_account_id", L), ("deposit_class_id", L), ("deposit_customer_id", L), ("_synced", TS),
+    ),
+    "journal_entries": _schema(
+        ("id", L), ("source_relation", S), ("doc_number", S), ("transaction_date", DT), ("currency_id", S),
+        ("exchange_rate", D), ("total_amount", D), ("adjustment", B), ("private_note", S), ("created_at", TS),
+        ("updated_at", TS), *COMMON_TAIL,
+    ),
+    "journal_entry_lines": _schema(
+        ("journal_entry_id", L), ("index", L), ("source_relation", S), ("amount", D), ("description", S),
+        ("account_id", L), ("customer_id", L), ("vendor_id", L), ("class_id", L), ("department_id", L),
+        ("billable_status", S), ("posting_type", S), ("_synced", TS),
+    ),
+    "refund_receipts": _schema(
+        ("id", L), ("source_relation", S), ("doc_number", S), ("transaction_date", DT), ("currency_id", S),
+        ("exchange_rate", D), ("total_amount", D), ("balance", D), ("class_id", L), ("deposit_to_account_id", L),
+        ("department_id", L), ("customer_id", L), ("created_at", TS), ("updated_at", TS), *COMMON_TAIL,
+    ),
+    "refund_receipt_lines": _schema(
+        ("refund_receipt_id", L), ("index", L), ("source_relation", S), ("amount", D), ("description", S),
+        ("discount_account_id", L), ("discount_class_id", L), ("sales_item_account_id", L),
+        ("sales_item_class_id", L), ("sales_item_item_id", L), ("sales_item_quantity", D),
+        ("sales_item_unit_price", D), ("_synced", TS),
+    ),
+    "sales_receipts": _schema(
+        ("id", L), ("source_relation", S), ("doc_number", S), ("transaction_date", DT), ("currency_id", S),
+        ("exchange_rate", D), ("total_amount", D), ("balance", D), ("class_id", L), ("deposit_to_account_id", L),
+        ("department_id", L), ("customer_id", L), ("created_at", TS), ("updated_at", TS), *COMMON_TAIL,
+    ),
+    "sales_receipt_lines": _schema(
+        ("sales_receipt_id", L), ("index", L), ("source_relation", S), ("amount", D), ("description", S),
+        ("discount_account_id", L), ("discount_class_id", L), ("sales_item_account_id", L),
+        ("sales_item_class_id", L), ("sales_item_item_id", L), ("sales_item_quantity", D),
+        ("sales_item_unit_price", D), ("_synced", TS),
+    ),
+    "transfers": _schema(
+        ("id", L), ("source_relation", S), ("transaction_date", DT), ("currency_id", S), ("exchange_rate", D),
+        ("amount", D), ("from_account_id", L), ("to_account_id", L), ("created_at", TS), ("updated_at", TS),
+        *COMMON_TAIL,
+    ),
+    "vendor_credits": _schema(
+        ("id", L), ("source_relation", S), ("doc_number", S), ("transaction_date", DT), ("currency_id", S),
+        ("exchange_rate", D), ("total_amount", D), ("balance", D), ("payable_account_id", L), ("vendor_id", L),
+        ("department_id", L), ("private_note", S), ("created_at", TS), ("updated_at", TS), *COMMON_TAIL,
+    ),
+    "vendor_credit_lines": _schema(
+        ("vendor_credit_id", L), ("index", L), ("source_relation", S), ("amount", D), ("description", S),
+        ("account_expense_account_id", L), ("account_expense_class_id", L), ("account_expense_customer_id", L),
+        ("account_expense_billable_status", S), ("item_expense_item_id", L), ("item_expense_class_id", L),
+        ("item_expense_customer_id", L), ("item_expense_billable_status", S), ("_synced", TS),
+    ),
+    "credit_card_payments": _schema(
+        ("id", L), ("source_relation", S), ("transaction_date", DT), ("currency_id", S), ("exchange_rate", D),
+        ("amount", D), ("bank_account_id", L), ("credit_card_account_id", L), ("created_at", TS),
+        ("updated_at", TS), *COMMON_TAIL,
+    ),
+}
+
+
 @dataclass(frozen=True)
 class EntitySpec:
     """How one raw table is staged."""
@@ -129,7 +220,30 @@ ENTITIES: dict[str, EntitySpec] = {
     "bill_payment_lines": EntitySpec("bill_payment_lines", None, False, ("bill_payment_id", "index")),
 }
 
+# The landed tables every build reads; optional ones are added to the
+# schema registry below so that staging treats them alike.
 RAW_TABLES = tuple(RAW_SCHEMAS)
+OPTIONAL_TABLES = tuple(OPTIONAL_SCHEMAS)
+RAW_SCHEMAS.update(OPTIONAL_SCHEMAS)
+ENTITIES.update({
+    "purchases": EntitySpec("purchases", "purchase_id", True, ("purchase_id",)),
+    "purchase_lines": EntitySpec("purchase_lines", None, False, ("purchase_id", "index")),
+    "credit_memos": EntitySpec("credit_memos", "credit_memo_id", True, ("credit_memo_id",)),
+    "credit_memo_lines": EntitySpec("credit_memo_lines", None, False, ("credit_memo_id", "index")),
+    "deposits": EntitySpec("deposits", "deposit_id", True, ("deposit_id",)),
+    "deposit_lines": EntitySpec("deposit_lines", None, False, ("deposit_id", "index")),
+    "journal_entries": EntitySpec("journal_entries", "journal_entry_id", True, ("journal_entry_id",)),
+    "journal_entry_lines": EntitySpec("journal_entry_lines", None, False, ("journal_entry_id", "index")),
+    "refund_receipts": EntitySpec("refund_receipts", "refund_receipt_id", True, ("refund_receipt_id",)),
+    "refund_receipt_lines": EntitySpec("refund_receipt_lines", None, False, ("refund_receipt_id", "index")),
+    "sales_receipts": EntitySpec("sales_receipts", "sales_receipt_id", True, ("sales_receipt_id",)),
+    "sales_receipt_lines": EntitySpec("sales_receipt_lines", None, False, ("sales_receipt_id", "index")),
+    "transfers": EntitySpec("transfers", "transfer_id", True, ("transfer_id",)),
+    "vendor_credits": EntitySpec("vendor_credits", "vendor_credit_id", True, ("vendor_credit_id",)),
+    "vendor_credit_lines": EntitySpec("vendor_credit_lines", None, False, ("vendor_credit_id", "index")),
+    "credit_card_payments": EntitySpec("credit_card_payments", "credit_card_payment_id", False,
+                                       ("credit_card_payment_id",)),
+})
 
 # Columns holding exchange rates; every other double column is money or quantity.
 RATE_COLUMNS = frozenset({"exchange_rate"})

@@ -102,6 +102,19 @@ def live(df: DataFrame) -> DataFrame:
     return df.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
 
 
+def latest_versions(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keep one row per key: the latest by ``order`` (descending, NULLs last).
+
+    For sources that deliver several versions of a record.  The window is
+    partitioned by the record key, so a partition holds the versions of one
+    record.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
+
+
 def stage(df: DataFrame, table: str) -> DataFrame:
     """Staged form of a conformed raw table: key renamed, deletes dropped."""
     spec = ENTITIES[table]

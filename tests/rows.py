@@ -1,7 +1,7 @@
 """Build raw tables from a few hand-written rows (all values made up for tests)."""
 
 from ledgerloom.plans.build import LedgerBuild
-from ledgerloom.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from ledgerloom.sources.schemas import OPTIONAL_TABLES, RAW_SCHEMAS, RAW_TABLES
 from ledgerloom.sources.staging import conform, stage_all
 
 
@@ -22,7 +22,7 @@ def raw_frame(spark, table, rows):
 
 def build(spark, tables, settings=None):
     """LedgerBuild over the given {table: rows}; tables not given are empty."""
-    raw = {t: raw_frame(spark, t, tables.get(t, [])) for t in RAW_TABLES}
+    raw = {t: raw_frame(spark, t, tables.get(t, [])) for t in (*RAW_TABLES, *OPTIONAL_TABLES)}
     if settings is None:
         return LedgerBuild(stage_all(raw))
     return LedgerBuild(stage_all(raw), settings)
