@@ -27,6 +27,15 @@ class LedgerSettings:
     posting_sources: tuple[str, ...] = field(
         default=("invoice", "payment", "bill", "bill_payment")
     )
+    # Document kinds whose tax lines post ("invoice", "journal_entry",
+    # "purchase", "refund_receipt", "sales_receipt"); none by default.
+    tax_posting_sources: tuple[str, ...] = ()
+    # Resolve tax accounts through tax rates and agencies ("<agency> Payable")
+    # rather than by company only.
+    use_tax_agencies: bool = False
+    # Names of the fallback tax liability accounts.
+    sales_tax_account_name: str = "Sales Tax Payable"
+    global_tax_account_name: str = "Global Tax Payable"
     # Dimensions with at most this many rows are broadcast; larger ones are
     # joined by shuffle with deterministic salting of hot keys.
     broadcast_row_limit: int = 2_000_000

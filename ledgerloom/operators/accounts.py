@@ -199,3 +199,49 @@ def first_ordinal(account_class: F.Column) -> F.Column:
     for cls, o in ORDINAL_BY_CLASS.items():
         chain = F.when(account_class == cls, F.lit(o)) if chain is None else chain.when(account_class == cls, F.lit(o))
     return chain.otherwise(F.lit(None)).cast("int")
+
+
+def _lowest_account(df: DataFrame, keys: list[str], alias: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.min_by(F.col("account_id"), numeric_order(F.col("account_id"))).alias(alias))
+
+
+def tax_accounts(
+    accounts: DataFrame,
+    tax_rates: DataFrame | None = None,
+    tax_agencies: DataFrame | None = None,
+    settings: LedgerSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Liability account that receives each tax line's amount.
+
+    With rates and agencies: keyed by (source_relation, tax_rate_id); the
+    active liability account named "<agency display name> Payable", else the
+    sales-tax account, else the global-tax account of the company; an unknown
+    rate or agency gives no row (so the leg's account is NULL).  Without them:
+    keyed by company, the sales-tax account, else the global-tax account.
+    Fallback accounts are matched by exact name and must be active; several
+    matches resolve to the lowest id.
+    """
+    active = accounts.where(F.col("active").eqNullSafe(True))
+    sales = _lowest_account(active.where(F.col("name") == settings.sales_tax_account_name), ["source_relation"],
+                            "_sales_tax")
+    glob = _lowest_account(active.where(F.col("name") == settings.global_tax_account_name), ["source_relation"],
+                           "_global_tax")
+    if tax_rates is None or tax_agencies is None:
+        both = sales.join(glob, "source_relation", "full_outer")
+        return both.select("source_relation", F.coalesce("_sales_tax", "_global_tax").alias("tax_account_id"))
+    liability = _lowest_account(active.where(F.col("classification") == "Liability"), ["source_relation", "name"],
+                                "_agency_tax")
+    agencies = tax_agencies.select(
+        "source_relation", "tax_agency_id", F.concat(F.col("display_name"), F.lit(" Payable")).alias("name")
+    )
+    agency_accounts = (
+        agencies.join(F.broadcast(liability), ["source_relation", "name"], "left")
+        .join(F.broadcast(sales), "source_relation", "left")
+        .join(F.broadcast(glob), "source_relation", "left")
+        .select("source_relation", "tax_agency_id",
+                F.coalesce("_agency_tax", "_sales_tax", "_global_tax").alias("tax_account_id"))
+    )
+    rates = tax_rates.select("source_relation", "tax_rate_id", "tax_agency_id")
+    return rates.join(agency_accounts, ["source_relation", "tax_agency_id"], "inner").select(
+        "source_relation", "tax_rate_id", "tax_account_id"
+    )

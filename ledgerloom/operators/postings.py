@@ -505,3 +505,153 @@ def vendor_credit_postings(
         created_at=F.col("h_created_at"),
         updated_at=F.col("h_updated_at"),
     )
+
+
+# Tax lines --------------------------------------------------------------------
+# Tax lines post at index + 10000 so their legs never share a key with the
+# document's ordinary lines, and keep the document's label.
+
+TAX_INDEX_OFFSET = 10000
+
+
+def _with_tax_account(tax_lines: DataFrame, tax_map: DataFrame) -> DataFrame:
+    """Attach ``_tax_account_id`` from ``accounts.tax_accounts`` (keyed by rate, or by company)."""
+    if "tax_rate_id" in tax_map.columns:
+        look = tax_map.select(F.col("source_relation").alias("_t_company"), F.col("tax_rate_id").alias("_t_rate"),
+                              F.col("tax_account_id").alias("_tax_account_id"))
+        cond = (tax_lines["source_relation"] == look["_t_company"]) & (tax_lines["tax_rate_id"] == look["_t_rate"])
+        return tax_lines.join(F.broadcast(look), cond, "left").drop("_t_company", "_t_rate")
+    look = tax_map.select(F.col("source_relation").alias("_t_company"), F.col("tax_account_id").alias("_tax_account_id"))
+    return tax_lines.join(F.broadcast(look), tax_lines["source_relation"] == look["_t_company"], "left").drop(
+        "_t_company"
+    )
+
+
+def invoice_tax_postings(
+    invoices: DataFrame, tax_lines: DataFrame, tax_map: DataFrame, control: DataFrame,
+    settings: LedgerSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Invoice tax: debit receivables, credit the tax liability account."""
+    j = _with_tax_account(_joined(invoices, "invoice_id", INVOICE_HEADER_FIELDS, tax_lines), tax_map)
+    j = _with_control(j, control, "AR", "h_currency_id")
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index") + TAX_INDEX_OFFSET,
+        transaction_date=F.col("h_transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency),
+        debit_account=F.col("_ar_account_id"),
+        credit_account=F.col("_tax_account_id"),
+        transaction_source=F.lit("invoice"),
+        customer_id=F.col("h_customer_id"),
+        class_id=F.col("h_class_id"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )
+
+
+def journal_entry_tax_postings(
+    entries: DataFrame, tax_lines: DataFrame, tax_map: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Journal tax: a single leg on the tax account with no side, no opposite leg and no dimensions."""
+    j = _with_tax_account(
+        _joined(entries, "journal_entry_id", ["transaction_date", "currency_id", "exchange_rate", "created_at",
+                                              "updated_at"], tax_lines),
+        tax_map,
+    ).where(F.col("amount").isNotNull())
+    null = F.lit(None).cast("string")
+    return conform_postings(j.select(
+        F.col("_doc_id").alias("transaction_id"),
+        "source_relation",
+        (F.col("index") + TAX_INDEX_OFFSET).alias("index"),
+        F.col("h_transaction_date").alias("transaction_date"),
+        null.alias("customer_id"),
+        null.alias("vendor_id"),
+        "amount",
+        convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency)
+        .alias("converted_amount"),
+        F.col("_tax_account_id").alias("account_id"),
+        null.alias("class_id"),
+        null.alias("department_id"),
+        null.alias("transaction_type"),
+        F.lit("journal_entry").alias("transaction_source"),
+        F.col("h_created_at").alias("created_at"),
+        F.col("h_updated_at").alias("updated_at"),
+    ))
+
+
+def purchase_tax_postings(
+    purchases: DataFrame, tax_lines: DataFrame, purchase_lines: DataFrame, items_pa: DataFrame,
+    settings: LedgerSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Purchase tax posts to the expense account of the purchase's first line, once per tax line."""
+    first = _with_item(
+        purchase_lines.withColumnRenamed("purchase_id", "_doc_id"), items_pa, F.col("item_expense_item_id"), settings
+    ).select(
+        "source_relation", "_doc_id", "index",
+        F.coalesce("account_expense_account_id", "it_parent_expense_account_id", "it_expense_account_id")
+        .alias("_expense"),
+        F.coalesce("item_expense_class_id", "account_expense_class_id").alias("_class"),
+    )
+    first = first.groupBy("source_relation", "_doc_id").agg(
+        F.min_by(F.struct("_expense", "_class"), F.col("index")).alias("_first")
+    )
+    j = _joined(purchases, "purchase_id", ["transaction_date", "currency_id", "exchange_rate", "account_id", "credit",
+                                           "customer_id", "vendor_id", "department_id", "created_at", "updated_at"],
+                tax_lines)
+    j = j.join(first, ["source_relation", "_doc_id"], "left")
+    expense = F.col("_first._expense")
+    refund = F.coalesce(F.col("h_credit"), F.lit(False))
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index") + TAX_INDEX_OFFSET,
+        transaction_date=F.col("h_transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency),
+        debit_account=F.when(refund, F.col("h_account_id")).otherwise(expense),
+        credit_account=F.when(refund, expense).otherwise(F.col("h_account_id")),
+        transaction_source=F.lit("purchase"),
+        customer_id=F.col("h_customer_id"),
+        vendor_id=F.col("h_vendor_id"),
+        class_id=F.col("_first._class"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )
+
+
+def _receipt_tax(header, key, tax_lines, tax_map, settings, label, tax_is_debit):
+    j = _with_tax_account(_joined(header, key, RECEIPT_FIELDS, tax_lines), tax_map)
+    tax, deposit = F.col("_tax_account_id"), F.col("h_deposit_to_account_id")
+    return emit_legs(
+        j,
+        transaction_id=F.col("_doc_id"),
+        index=F.col("index") + TAX_INDEX_OFFSET,
+        transaction_date=F.col("h_transaction_date"),
+        amount=F.col("amount"),
+        converted_amount=convert_with_home("amount", "h_exchange_rate", "h_currency_id", settings.home_currency),
+        debit_account=tax if tax_is_debit else deposit,
+        credit_account=deposit if tax_is_debit else tax,
+        transaction_source=F.lit(label),
+        customer_id=F.col("h_customer_id"),
+        department_id=F.col("h_department_id"),
+        created_at=F.col("h_created_at"),
+        updated_at=F.col("h_updated_at"),
+    )
+
+
+def refund_receipt_tax_postings(
+    refunds: DataFrame, tax_lines: DataFrame, tax_map: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Refund tax: debit the tax account, credit the account the refund was paid from."""
+    return _receipt_tax(refunds, "refund_receipt_id", tax_lines, tax_map, settings, "refund_receipt", True)
+
+
+def sales_receipt_tax_postings(
+    receipts: DataFrame, tax_lines: DataFrame, tax_map: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Sales receipt tax: debit the deposit account, credit the tax account."""
+    return _receipt_tax(receipts, "sales_receipt_id", tax_lines, tax_map, settings, "sales_receipt", False)

@@ -113,13 +113,39 @@ class LedgerBuild:
     def credit_card_payment_postings(self) -> DataFrame:
         return postings.credit_card_payment_postings(self.sources["credit_card_payments"], self.settings)
 
+    @cached_property
+    def tax_accounts(self) -> DataFrame:
+        s = self.sources
+        if self.settings.use_tax_agencies:
+            return accounts.tax_accounts(s["accounts"], s["tax_rates"], s["tax_agencies"], self.settings)
+        return accounts.tax_accounts(s["accounts"], settings=self.settings)
+
+    def tax_postings_of(self, kind: str) -> DataFrame:
+        """Tax legs of one document kind, by its name in ``LedgerSettings.tax_posting_sources``."""
+        s, st, tm = self.sources, self.settings, self.tax_accounts
+        rules = {
+            "invoice": lambda: postings.invoice_tax_postings(s["invoices"], s["invoice_tax_lines"], tm,
+                                                             self.control_accounts, st),
+            "journal_entry": lambda: postings.journal_entry_tax_postings(s["journal_entries"],
+                                                                         s["journal_entry_tax_lines"], tm, st),
+            "purchase": lambda: postings.purchase_tax_postings(s["purchases"], s["purchase_tax_lines"],
+                                                               s["purchase_lines"], self.item_parent_accounts, st),
+            "refund_receipt": lambda: postings.refund_receipt_tax_postings(s["refund_receipts"],
+                                                                           s["refund_receipt_tax_lines"], tm, st),
+            "sales_receipt": lambda: postings.sales_receipt_tax_postings(s["sales_receipts"],
+                                                                         s["sales_receipt_tax_lines"], tm, st),
+        }
+        return rules[kind]()
+
     def postings_of(self, kind: str) -> DataFrame:
         """Posting legs of one document kind, by its name in ``LedgerSettings.posting_sources``."""
         return getattr(self, f"{kind}_postings")
 
     @cached_property
     def all_postings(self) -> DataFrame:
-        return postings.union_postings([self.postings_of(k) for k in self.settings.posting_sources])
+        parts = [self.postings_of(k) for k in self.settings.posting_sources]
+        parts += [self.tax_postings_of(k) for k in self.settings.tax_posting_sources]
+        return postings.union_postings(parts)
 
     # ledger ---------------------------------------------------------------
     @cached_property

@@ -187,6 +187,34 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
         ("account_expense_billable_status", S), ("item_expense_item_id", L), ("item_expense_class_id", L),
         ("item_expense_customer_id", L), ("item_expense_billable_status", S), ("_synced", TS),
     ),
+    "invoice_tax_lines": _schema(
+        ("invoice_id", L), ("index", L), ("source_relation", S), ("tax_rate_id", L), ("amount", D),
+        ("net_amount_taxable", D), ("tax_percent", D), ("percent_based", B), *COMMON_TAIL,
+    ),
+    "journal_entry_tax_lines": _schema(
+        ("journal_entry_id", L), ("index", L), ("source_relation", S), ("tax_rate_id", L), ("amount", D),
+        ("net_amount_taxable", D), ("tax_percent", D), ("percent_based", B), ("_synced", TS),
+    ),
+    "purchase_tax_lines": _schema(
+        ("purchase_id", L), ("index", L), ("source_relation", S), ("tax_rate_id", L), ("amount", D),
+        ("net_amount_taxable", D), ("tax_percent", D), ("percent_based", B), *COMMON_TAIL,
+    ),
+    "refund_receipt_tax_lines": _schema(
+        ("refund_receipt_id", L), ("index", L), ("source_relation", S), ("tax_rate_id", L), ("amount", D),
+        ("net_amount_taxable", D), ("tax_percent", D), ("percent_based", B), ("_synced", TS),
+    ),
+    "sales_receipt_tax_lines": _schema(
+        ("sales_receipt_id", L), ("index", L), ("source_relation", S), ("tax_rate_id", L), ("amount", D),
+        ("net_amount_taxable", D), ("tax_percent", D), ("percent_based", B), *COMMON_TAIL,
+    ),
+    "tax_rates": _schema(
+        ("id", L), ("source_relation", S), ("name", S), ("description", S), ("tax_agency_id", L),
+        ("rate_value", D), ("active", B), ("created_at", TS), ("_synced", TS),
+    ),
+    "tax_agencies": _schema(
+        ("id", L), ("source_relation", S), ("display_name", S), ("tax_registration_number", S),
+        ("created_at", TS), ("updated_at", TS), ("_synced", TS),
+    ),
     "credit_card_payments": _schema(
         ("id", L), ("source_relation", S), ("transaction_date", DT), ("currency_id", S), ("exchange_rate", D),
         ("amount", D), ("bank_account_id", L), ("credit_card_account_id", L), ("created_at", TS),
@@ -241,6 +269,13 @@ ENTITIES.update({
     "transfers": EntitySpec("transfers", "transfer_id", True, ("transfer_id",)),
     "vendor_credits": EntitySpec("vendor_credits", "vendor_credit_id", True, ("vendor_credit_id",)),
     "vendor_credit_lines": EntitySpec("vendor_credit_lines", None, False, ("vendor_credit_id", "index")),
+    "invoice_tax_lines": EntitySpec("invoice_tax_lines", None, True, ("invoice_id", "index")),
+    "journal_entry_tax_lines": EntitySpec("journal_entry_tax_lines", None, False, ("journal_entry_id", "index")),
+    "purchase_tax_lines": EntitySpec("purchase_tax_lines", None, True, ("purchase_id", "index")),
+    "refund_receipt_tax_lines": EntitySpec("refund_receipt_tax_lines", None, False, ("refund_receipt_id", "index")),
+    "sales_receipt_tax_lines": EntitySpec("sales_receipt_tax_lines", None, True, ("sales_receipt_id", "index")),
+    "tax_rates": EntitySpec("tax_rates", "tax_rate_id", False, ("tax_rate_id",)),
+    "tax_agencies": EntitySpec("tax_agencies", "tax_agency_id", False, ("tax_agency_id",)),
     "credit_card_payments": EntitySpec("credit_card_payments", "credit_card_payment_id", False,
                                        ("credit_card_payment_id",)),
 })
