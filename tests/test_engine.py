@@ -114,7 +114,13 @@ def test_invariants_on_sample(spark, small_dir):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_plans_stay_in_the_jvm_and_partitioned(spark, small_dir):
