@@ -1,8 +1,9 @@
 """Chart of accounts, items and control accounts.
 
-All three inputs are reference tables of bounded size (a chart of accounts
-has hundreds of rows per company), so their self joins are broadcast and the
-results are broadcast again wherever postings look them up.
+The chart of accounts is a reference table of bounded size (hundreds of rows
+per company), so its self join and the control-account lookups are broadcast.
+The item list grows with the business and goes through the size-checked
+dimension join.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
+from ledgerloom.functions.joins import dimension_join
 from ledgerloom.functions.money import MONEY
 
 # Account class derived from account_type when the source leaves
@@ -123,19 +125,20 @@ def account_classifications(accounts: DataFrame) -> DataFrame:
     )
 
 
-def item_parent_accounts(items: DataFrame) -> DataFrame:
-    """Live items with their own accounts and their live parent's income and expense accounts."""
+def item_parent_accounts(items: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Live items with their own accounts and their live parent's income and expense accounts.
+
+    The item list grows with the business, so the parent lookup goes through
+    the size-checked dimension join.
+    """
     parents = items.select(
         F.col("source_relation").alias("_p_company"),
         F.col("item_id").alias("_p_id"),
         F.col("income_account_id").alias("parent_income_account_id"),
         F.col("expense_account_id").alias("parent_expense_account_id"),
     )
-    joined = items.join(
-        F.broadcast(parents),
-        (items["source_relation"] == parents["_p_company"]) & (items["parent_item_id"] == parents["_p_id"]),
-        "left",
-    )
+    joined = dimension_join(items, parents, ["source_relation", "parent_item_id"], ["_p_company", "_p_id"], "left",
+                            salt_by=["source_relation", "item_id"], settings=settings)
     return joined.select(
         "source_relation",
         "item_id",

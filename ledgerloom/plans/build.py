@@ -37,7 +37,7 @@ class LedgerBuild:
 
     @cached_property
     def item_parent_accounts(self) -> DataFrame:
-        return accounts.item_parent_accounts(self.sources["catalog_items"])
+        return accounts.item_parent_accounts(self.sources["catalog_items"], self.settings)
 
     @cached_property
     def control_accounts(self) -> DataFrame:
