@@ -27,6 +27,10 @@ class LedgerSettings:
     posting_sources: tuple[str, ...] = field(
         default=("invoice", "payment", "bill", "bill_payment")
     )
+    # Expand invoice lines into their bundle components when posting invoices.
+    expand_invoice_bundles: bool = False
+    # account_sub_type of product sales income, used to find a bundle's income account
+    product_income_sub_type: str = "SalesOfProductIncome"
     # Document kinds whose tax lines post ("invoice", "journal_entry",
     # "purchase", "refund_receipt", "sales_receipt"); none by default.
     tax_posting_sources: tuple[str, ...] = ()

@@ -68,8 +68,13 @@ def emit_legs(
     department_id: Column | None = None,
     created_at: Column | None = None,
     updated_at: Column | None = None,
+    parent_index: Column | None = None,
 ) -> DataFrame:
-    """Two legs per input row, in the shared posting schema."""
+    """Two legs per input row, in the shared posting schema.
+
+    ``parent_index`` (expanded bundle components only) is carried as an extra
+    ``_parent_index`` column for the ledger's key rule.
+    """
     null = F.lit(None)
     common = {
         "transaction_id": transaction_id,
@@ -90,15 +95,21 @@ def emit_legs(
         F.struct(debit_account.cast("string").alias("account_id"), F.lit("debit").alias("transaction_type")),
         F.struct(credit_account.cast("string").alias("account_id"), F.lit("credit").alias("transaction_type")),
     )
-    staged = df.select(*[c.alias(f"_leg_{n}") for n, c in common.items()], F.inline(sides))
+    extra = [parent_index.cast("bigint").alias("_parent_index")] if parent_index is not None else []
+    staged = df.select(*[c.alias(f"_leg_{n}") for n, c in common.items()], *extra, F.inline(sides))
     return staged.select(
         *[
             (F.col(f"_leg_{n}") if n in common else F.col(n)).cast(POSTING_TYPES[n]).alias(n)
             for n in POSTING_COLUMNS
-        ]
+        ],
+        *(["_parent_index"] if parent_index is not None else []),
     )
 
 
-def conform_postings(df: DataFrame) -> DataFrame:
+def conform_postings(df: DataFrame, keep_parent_index: bool = False) -> DataFrame:
     """Project any leg set onto the shared posting schema."""
-    return df.select(*[F.col(n).cast(POSTING_TYPES[n]).alias(n) for n in POSTING_COLUMNS])
+    cols = [F.col(n).cast(POSTING_TYPES[n]).alias(n) for n in POSTING_COLUMNS]
+    if keep_parent_index:
+        parent = F.col("_parent_index") if "_parent_index" in df.columns else F.lit(None)
+        cols.append(parent.cast("bigint").alias("_parent_index"))
+    return df.select(*cols)

@@ -248,3 +248,26 @@ def tax_accounts(
     return rates.join(agency_accounts, ["source_relation", "tax_agency_id"], "inner").select(
         "source_relation", "tax_rate_id", "tax_account_id"
     )
+
+
+def bundle_income_accounts(
+    bundle_items: DataFrame, items: DataFrame, accounts: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """One income account per (company, bundle): from member items that sell products.
+
+    Members whose income account has the product-income sub-type contribute
+    their parent item's income account, else that account; when members
+    disagree the lowest account id is taken.
+    """
+    income = accounts.where(F.col("account_sub_type") == settings.product_income_sub_type).select(
+        "source_relation", F.col("account_id").alias("income_account_id")
+    )
+    pa = item_parent_accounts(items, settings).select(
+        "source_relation", "item_id", "income_account_id", "parent_income_account_id"
+    )
+    selling = pa.join(F.broadcast(income), ["source_relation", "income_account_id"], "inner")
+    members = bundle_items.select("source_relation", "bundle_id", "item_id").join(
+        selling, ["source_relation", "item_id"], "inner"
+    )
+    members = members.withColumn("account_id", F.coalesce("parent_income_account_id", "income_account_id"))
+    return _lowest_account(members, ["source_relation", "bundle_id"], "bundle_account_id")

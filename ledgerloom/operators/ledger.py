@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
@@ -73,11 +73,18 @@ def ledger_entries(
         settings=settings,
     )
     same = F.col("transaction_type") == F.col("_normal_side")
+    key_cols = ["transaction_id", "source_relation", "transaction_index", "account_id", "transaction_type",
+                "transaction_source"]
+    unique_id = surrogate_key(*key_cols)
+    if "_parent_index" in j.columns:
+        # Expanded bundle components take their component's index, which can
+        # equal another line's; such colliding legs add their line's index to
+        # the key.  The window holds the legs of one key, so it stays small.
+        w = Window.partitionBy(*key_cols)
+        collides = (F.count(F.lit(1)).over(w) > 1) & F.col("_parent_index").isNotNull()
+        unique_id = F.when(collides, surrogate_key(*key_cols, "_parent_index")).otherwise(unique_id)
     return j.select(
-        surrogate_key(
-            "transaction_id", "source_relation", "transaction_index", "account_id", "transaction_type",
-            "transaction_source",
-        ).alias("unique_id"),
+        unique_id.alias("unique_id"),
         "source_relation",
         "transaction_id",
         "transaction_index",

@@ -71,7 +71,7 @@ def _header(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 INVOICE_HEADER_FIELDS = [
     "transaction_date", "currency_id", "exchange_rate", "customer_id", "class_id", "department_id", "created_at",
-    "updated_at",
+    "updated_at", "total_amount",
 ]
 
 
@@ -86,6 +86,7 @@ def invoice_postings(
     items_pa: DataFrame,
     control: DataFrame,
     settings: LedgerSettings = DEFAULT_SETTINGS,
+    bundles: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Legs of every posting line of every live invoice.
 
@@ -93,22 +94,68 @@ def invoice_postings(
     reversed (debit the line account, credit receivables) and labelled
     'invoice discount'.  Subtotal lines and lines with no resolvable kind post
     nothing.
+
+    With ``bundles`` = (bundle components, bundle income accounts) each line
+    is expanded into its components (matched on the line's index); see
+    ``expand_bundles``.
     """
     lines = invoice_lines.withColumnRenamed("invoice_id", "_doc_id")
     j = lines.join(invoice_headers(invoices), ["source_relation", "_doc_id"], "inner")
+    if bundles is not None:
+        return post_invoice_lines(expand_bundles(j, *bundles), items_pa, control, settings, bundled=True)
     return post_invoice_lines(j, items_pa, control, settings)
 
 
+def expand_bundles(j: DataFrame, components: DataFrame, bundle_accounts: DataFrame) -> DataFrame:
+    """Invoice lines (joined to headers) expanded into their bundle components.
+
+    A component's index, amount, account and class win over its line's; a
+    bundle line of an invoice whose total is 0 posts 0.  ``_parent_index``
+    keeps the line's own index so that keys stay unique when a component's
+    index equals another line's.  Components join on the document key and
+    line index, a key without hot values; bundle accounts (one row per
+    bundle) are broadcast after a size check.
+    """
+    comp = components.select(
+        F.col("source_relation").alias("_b_company"), F.col("invoice_id").alias("_b_doc"),
+        F.col("invoice_line_index").alias("_b_line"), F.col("index").alias("_b_index"),
+        F.col("amount").alias("_b_amount"), F.col("account_id").alias("_b_account"),
+        F.col("class_id").alias("_b_class"),
+    )
+    cond = (
+        (j["source_relation"] == comp["_b_company"]) & (j["_doc_id"] == comp["_b_doc"])
+        & (j["index"] == comp["_b_line"])
+    )
+    x = j.join(comp, cond, "left").drop("_b_company", "_b_doc", "_b_line")
+    x = dimension_join(x, bundle_accounts.select("source_relation", "bundle_id", "bundle_account_id"),
+                       ["source_relation", "bundle_id"], how="left", salt_by=["source_relation", "_doc_id", "index"])
+    zero_total = F.col("bundle_id").isNotNull() & (F.col("h_total_amount") == 0)
+    return (
+        x.withColumn("_parent_index", F.when(F.col("_b_index").isNotNull(), F.col("index")))
+        .withColumn("amount", F.when(zero_total, F.col("h_total_amount")).otherwise(
+            F.coalesce("_b_amount", "amount")))
+        .withColumn("index", F.coalesce("_b_index", "index"))
+    )
+
+
 def post_invoice_lines(
-    j: DataFrame, items_pa: DataFrame, control: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+    j: DataFrame, items_pa: DataFrame, control: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS,
+    bundled: bool = False,
 ) -> DataFrame:
-    """Posting rules for invoice lines already joined to their header (``h_*`` columns)."""
+    """Posting rules for invoice lines already joined to their header (``h_*`` columns).
+
+    ``bundled`` lines come from ``expand_bundles`` and use the longer account
+    chain (component account first, bundle income account before the
+    discount account).
+    """
     j = _with_item(j, items_pa, F.coalesce(F.col("sales_item_item_id"), F.col("item_id")), settings)
 
     # A line without detail_type is a sale when any income-side account
     # resolves, else a discount when it names a discount account.
     sale_chain = [F.col("account_id"), F.col("sales_item_account_id"), F.col("it_parent_income_account_id"),
                   F.col("it_income_account_id")]
+    if bundled:
+        sale_chain = [F.col("_b_account"), *sale_chain, F.col("bundle_account_id")]
     kind = (
         F.when(F.col("detail_type").isNotNull(), F.col("detail_type"))
         .when(F.coalesce(*sale_chain).isNotNull(), F.lit("sale"))
@@ -124,8 +171,18 @@ def post_invoice_lines(
         F.col("account_id"), F.col("sales_item_account_id"), F.col("it_income_account_id"),
         F.col("discount_account_id"),
     )
+    class_id = F.coalesce(F.col("sales_item_class_id"), F.col("discount_class_id"), F.col("h_class_id"))
+    if bundled:
+        # Component account, own account, sales-item account, parent item
+        # income, item income, bundle income account, discount account.
+        line_account = F.coalesce(
+            F.col("_b_account"), F.col("account_id"), F.col("sales_item_account_id"),
+            F.col("it_parent_income_account_id"), F.col("it_income_account_id"), F.col("bundle_account_id"),
+            F.col("discount_account_id"),
+        )
+        class_id = F.coalesce(F.col("_b_class"), class_id)
     ar = F.col("_ar_account_id")
-    return emit_legs(
+    legs = emit_legs(
         j,
         transaction_id=F.col("_doc_id"),
         index=F.col("index"),
@@ -136,11 +193,13 @@ def post_invoice_lines(
         credit_account=F.when(is_discount, ar).otherwise(line_account),
         transaction_source=F.when(is_discount, F.lit("invoice discount")).otherwise(F.lit("invoice")),
         customer_id=F.col("h_customer_id"),
-        class_id=F.coalesce(F.col("sales_item_class_id"), F.col("discount_class_id"), F.col("h_class_id")),
+        class_id=class_id,
         department_id=F.col("h_department_id"),
         created_at=F.col("h_created_at"),
         updated_at=F.col("h_updated_at"),
+        parent_index=F.col("_parent_index") if bundled else None,
     )
+    return legs
 
 
 def payment_postings(
@@ -225,10 +284,15 @@ def bill_payment_postings(
 
 
 def union_postings(parts: list[DataFrame]) -> DataFrame:
-    """Bag union of posting sets, nothing removed or added."""
-    out = conform_postings(parts[0])
+    """Bag union of posting sets, nothing removed or added.
+
+    When any set carries ``_parent_index`` (expanded bundle components), the
+    union keeps it, NULL for the other sets.
+    """
+    keep = any("_parent_index" in p.columns for p in parts)
+    out = conform_postings(parts[0], keep)
     for p in parts[1:]:
-        out = out.unionByName(conform_postings(p))
+        out = out.unionByName(conform_postings(p, keep))
     return out
 
 

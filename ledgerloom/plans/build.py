@@ -44,11 +44,20 @@ class LedgerBuild:
         return accounts.control_accounts(self.sources["accounts"], self.settings)
 
     # postings -------------------------------------------------------------
+    @cached_property
+    def bundle_income_accounts(self) -> DataFrame:
+        s = self.sources
+        return accounts.bundle_income_accounts(s["bundle_items"], s["catalog_items"], s["accounts"], self.settings)
+
     @cached_property
     def invoice_postings(self) -> DataFrame:
         s = self.sources
+        bundles = None
+        if self.settings.expand_invoice_bundles:
+            bundles = (s["invoice_line_bundles"], self.bundle_income_accounts)
         return postings.invoice_postings(
-            s["invoices"], s["invoice_lines"], self.item_parent_accounts, self.control_accounts, self.settings
+            s["invoices"], s["invoice_lines"], self.item_parent_accounts, self.control_accounts, self.settings,
+            bundles,
         )
 
     @cached_property

@@ -68,7 +68,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("invoice_id", L), ("index", L), ("source_relation", S), ("detail_type", S), ("amount", D),
         ("description", S), ("sales_item_item_id", L), ("sales_item_account_id", L), ("sales_item_class_id", L),
         ("sales_item_quantity", D), ("sales_item_unit_price", D), ("discount_account_id", L),
-        ("discount_class_id", L), ("account_id", L), ("item_id", L), ("quantity", D), ("_synced", TS),
+        ("discount_class_id", L), ("account_id", L), ("item_id", L), ("quantity", D), ("bundle_id", L),
+        ("_synced", TS),
     ),
     "payments": _schema(
         ("id", L), ("source_relation", S), ("transaction_date", DT), ("currency_id", S), ("exchange_rate", D),
@@ -215,6 +216,14 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
         ("id", L), ("source_relation", S), ("display_name", S), ("tax_registration_number", S),
         ("created_at", TS), ("updated_at", TS), ("_synced", TS),
     ),
+    "bundle_items": _schema(
+        ("bundle_id", L), ("item_id", L), ("source_relation", S), ("item_quantity", D), ("_synced", TS),
+    ),
+    "invoice_line_bundles": _schema(
+        ("invoice_id", L), ("index", L), ("source_relation", S), ("invoice_line_index", L), ("class_id", L),
+        ("description", S), ("sales_item_item_id", L), ("item_id", L), ("account_id", L), ("amount", D),
+        ("quantity", D), ("unit_price", D), ("_synced", TS),
+    ),
     "credit_card_payments": _schema(
         ("id", L), ("source_relation", S), ("transaction_date", DT), ("currency_id", S), ("exchange_rate", D),
         ("amount", D), ("bank_account_id", L), ("credit_card_account_id", L), ("created_at", TS),
@@ -276,6 +285,8 @@ ENTITIES.update({
     "sales_receipt_tax_lines": EntitySpec("sales_receipt_tax_lines", None, True, ("sales_receipt_id", "index")),
     "tax_rates": EntitySpec("tax_rates", "tax_rate_id", False, ("tax_rate_id",)),
     "tax_agencies": EntitySpec("tax_agencies", "tax_agency_id", False, ("tax_agency_id",)),
+    "bundle_items": EntitySpec("bundle_items", None, False, ("bundle_id", "item_id")),
+    "invoice_line_bundles": EntitySpec("invoice_line_bundles", None, False, ("invoice_id", "index")),
     "credit_card_payments": EntitySpec("credit_card_payments", "credit_card_payment_id", False,
                                        ("credit_card_payment_id",)),
 })

@@ -145,3 +145,41 @@ def test_receipts_transfers_vendor_credits_and_card_payments(spark):
     assert unbalanced_documents(b.all_postings).count() == 0
     kinds = {r.transaction_type for r in b.expenses_sales_enhanced.collect()}
     assert {"sales_receipt", "refund_receipt"} <= kinds
+
+
+def test_bundle_lines_expand_into_components(spark):
+    from dataclasses import replace
+
+    items = [
+        {"id": 1, "source_relation": "c1", "name": "kit parent", "type": "Category", "income_account_id": 57},
+        {"id": 2, "source_relation": "c1", "name": "kit part", "type": "Inventory", "parent_item_id": 1,
+         "income_account_id": 56},
+    ]
+    accounts = chart() + [account(56, "Income", sub_type="SalesOfProductIncome"), account(57, "Income")]
+    b = build(spark, {
+        "accounts": accounts, "catalog_items": items,
+        "bundle_items": [{"bundle_id": 7, "item_id": 2, "source_relation": "c1"}],
+        "invoices": [head(1, total_amount=120.0, customer_id=3), head(2, total_amount=0.0, customer_id=3)],
+        "invoice_lines": [
+            {"invoice_id": 1, "index": 0, "source_relation": "c1", "amount": 100.0, "bundle_id": 7},
+            {"invoice_id": 1, "index": 1, "source_relation": "c1", "amount": 20.0, "account_id": 44},
+            {"invoice_id": 2, "index": 0, "source_relation": "c1", "amount": 30.0, "bundle_id": 7},
+        ],
+        "invoice_line_bundles": [
+            {"invoice_id": 1, "index": 5, "source_relation": "c1", "invoice_line_index": 0, "amount": 60.0,
+             "account_id": 55, "class_id": 3},
+            {"invoice_id": 1, "index": 6, "source_relation": "c1", "invoice_line_index": 0, "amount": 20.0},
+            # a component whose index equals the plain line's index 1
+            {"invoice_id": 1, "index": 1, "source_relation": "c1", "invoice_line_index": 0, "amount": 20.0,
+             "account_id": 44},
+        ],
+    }, replace(ALL_KINDS, expand_invoice_bundles=True))
+    assert legs(b.invoice_postings) == [
+        ("1", 1, "credit", "44", D("20.0000")), ("1", 1, "credit", "44", D("20.0000")),
+        ("1", 1, "debit", "10", D("20.0000")), ("1", 1, "debit", "10", D("20.0000")),
+        ("1", 5, "credit", "55", D("60.0000")), ("1", 5, "debit", "10", D("60.0000")),
+        ("1", 6, "credit", "57", D("20.0000")), ("1", 6, "debit", "10", D("20.0000")),
+        ("2", 0, "credit", "57", D("0.0000")), ("2", 0, "debit", "10", D("0.0000")),
+    ]
+    gl = b.general_ledger
+    assert gl.select("unique_id").distinct().count() == gl.count() == 10
