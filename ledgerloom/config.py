@@ -27,6 +27,11 @@ class LedgerSettings:
     posting_sources: tuple[str, ...] = field(
         default=("invoice", "payment", "bill", "bill_payment")
     )
+    # Extra columns of the payables and receivables report: linked estimates
+    # (one row per invoice and estimate), department names, billing addresses.
+    use_estimates: bool = False
+    use_departments: bool = False
+    use_addresses: bool = False
     # Expand invoice lines into their bundle components when posting invoices.
     expand_invoice_bundles: bool = False
     # account_sub_type of product sales income, used to find a bundle's income account

@@ -65,6 +65,7 @@ def _settlement(
     payment_key: str,
     payment_lines: DataFrame,
     line_doc_key: str,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     # Exact copies of a line are delivered now and then; keep one.  The
     # repartition on the payment key serves both the de-duplication and the
@@ -95,6 +96,7 @@ def _settlement(
         F.col("total_amount").cast(MONEY).alias("total_amount"),
         convert("total_amount", "exchange_rate").alias("total_converted_amount"),
         F.col("balance").cast(MONEY).alias("current_balance"),
+        *[F.col(c).alias(f"_x_{c}") for c in extra],
     )
     out = h.join(
         per_doc.withColumnRenamed("_doc", "transaction_id"), ["source_relation", "transaction_id"], "left"
@@ -103,18 +105,55 @@ def _settlement(
         *[c for c in SETTLEMENT_COLUMNS if c not in ("total_current_payment", "total_current_converted_payment")],
         F.coalesce("_paid", F.lit(0).cast(MONEY)).alias("total_current_payment"),
         F.coalesce("_paid_conv", F.lit(0).cast(CONVERTED)).alias("total_current_converted_payment"),
+        *[f"_x_{c}" for c in extra],
     )
 
 
-def bill_settlement(bills: DataFrame, bill_payments: DataFrame, bill_payment_lines: DataFrame) -> DataFrame:
-    """One row per live bill with payments made on it, when and at which rates."""
+def bill_settlement(
+    bills: DataFrame, bill_payments: DataFrame, bill_payment_lines: DataFrame, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per live bill with payments made on it, when and at which rates.
+
+    ``extra`` header columns are carried as ``_x_<name>`` for the report.
+    """
     return _settlement(bills, "bill_id", "vendor_id", bill_payments, "bill_payment_id", bill_payment_lines,
-                       "bill_id")
+                       "bill_id", extra)
 
 
-def invoice_settlement(invoices: DataFrame, payments: DataFrame, payment_lines: DataFrame) -> DataFrame:
-    """One row per live invoice with payments received on it, when and at which rates."""
-    return _settlement(invoices, "invoice_id", "customer_id", payments, "payment_id", payment_lines, "invoice_id")
+def invoice_settlement(
+    invoices: DataFrame,
+    payments: DataFrame,
+    payment_lines: DataFrame,
+    extra: tuple[str, ...] = (),
+    estimates: DataFrame | None = None,
+    links: DataFrame | None = None,
+) -> DataFrame:
+    """One row per live invoice with payments received on it, when and at which rates.
+
+    With ``estimates`` and ``links`` (invoice-to-estimate link rows) there is
+    one row per invoice and linked estimate, the invoice's figures repeated on
+    each, plus the estimate's status and total (0 without an estimate),
+    converted at the estimate's rate.  Repeated link rows count once.
+    """
+    out = _settlement(invoices, "invoice_id", "customer_id", payments, "payment_id", payment_lines, "invoice_id",
+                      extra)
+    if estimates is None or links is None:
+        return out
+    linked = links.where(F.col("estimate_id").isNotNull()).select(
+        "source_relation", F.col("invoice_id").alias("transaction_id"), "estimate_id"
+    ).distinct()
+    est = estimates.select(
+        "source_relation", "estimate_id", F.col("transaction_status").alias("estimate_status"),
+        F.col("total_amount").alias("_e_total"), F.col("exchange_rate").alias("_e_rate"),
+    )
+    total = F.coalesce(F.col("_e_total"), F.lit(0)).cast(MONEY)
+    return (
+        out.join(linked, ["source_relation", "transaction_id"], "left")
+        .join(est, ["source_relation", "estimate_id"], "left")
+        .withColumn("estimate_total_amount", total)
+        .withColumn("estimate_total_converted_amount", convert(total, "_e_rate"))
+        .drop("_e_total", "_e_rate")
+    )
 
 
 def ap_ar_enhanced(
@@ -124,11 +163,17 @@ def ap_ar_enhanced(
     customers: DataFrame,
     as_of: dt.date | str | None = None,
     settings: LedgerSettings = DEFAULT_SETTINGS,
+    departments: DataFrame | None = None,
+    addresses: DataFrame | None = None,
 ) -> DataFrame:
     """Bills and invoices with party details, payments and overdue status as of a date.
 
     Overdue means a non-zero balance (negative included) and a due date
-    before ``as_of`` (today when not given).
+    before ``as_of`` (today when not given).  Optional columns follow the
+    fixed ones: estimate columns and delivery type when the invoice rows
+    carry estimates, ``department_name`` with ``departments``, and the
+    billing address (the vendor's for bills, the invoice's for invoices; the
+    two address lines joined without a separator) with ``addresses``.
     """
     vend = vendors.select(
         F.col("source_relation").alias("_p_company"),
@@ -151,13 +196,47 @@ def ap_ar_enhanced(
     i = dimension_join(invoice_rows, cust, ["source_relation", "party_id"], ["_p_company", "_p_id"], "left",
                        salt_by=key, settings=settings)
     i = i.withColumn("transaction_type", F.lit("invoice")).withColumn("transaction_with", F.lit("customer"))
-    both = b.unionByName(i)
+    extra_cols: list[str] = []
+    if "estimate_id" in invoice_rows.columns:
+        null = F.lit(None)
+        b = (b.withColumn("estimate_id", null.cast("string")).withColumn("estimate_status", null.cast("string"))
+             .withColumn("estimate_total_amount", null.cast(MONEY))
+             .withColumn("estimate_total_converted_amount", null.cast(CONVERTED))
+             .withColumn("delivery_type", null.cast("string")))
+        i = i.withColumn("delivery_type", F.col("_x_delivery_type"))
+        extra_cols += ["estimate_id", "estimate_status", "estimate_total_amount", "estimate_total_converted_amount",
+                       "delivery_type"]
+    if departments is not None:
+        dept = departments.select(F.col("source_relation").alias("_d_company"), F.col("department_id").alias("_d_id"),
+                                  F.col("fully_qualified_name").alias("department_name"))
+        b = dimension_join(b, dept, ["source_relation", "_x_department_id"], ["_d_company", "_d_id"], "left",
+                           salt_by=key, settings=settings)
+        i = dimension_join(i, dept, ["source_relation", "_x_department_id"], ["_d_company", "_d_id"], "left",
+                           salt_by=key, settings=settings)
+        extra_cols.append("department_name")
+    if addresses is not None:
+        addr = addresses.select(
+            F.col("source_relation").alias("_a_company"), F.col("address_id").alias("_a_id"),
+            F.col("city").alias("customer_vendor_address_city"),
+            F.col("country").alias("customer_vendor_address_country"),
+            F.concat(F.col("line_1"), F.col("line_2")).alias("customer_vendor_address_line"),
+        )
+        vend_addr = vendors.select(F.col("source_relation").alias("_va_company"), F.col("vendor_id").alias("_va_id"),
+                                   F.col("billing_address_id").alias("_x_billing_address_id"))
+        b = dimension_join(b, vend_addr, ["source_relation", "party_id"], ["_va_company", "_va_id"], "left",
+                           salt_by=key, settings=settings)
+        b = dimension_join(b, addr, ["source_relation", "_x_billing_address_id"], ["_a_company", "_a_id"], "left",
+                           salt_by=key, settings=settings)
+        i = dimension_join(i, addr, ["source_relation", "_x_billing_address_id"], ["_a_company", "_a_id"], "left",
+                           salt_by=key, settings=settings)
+        extra_cols += ["customer_vendor_address_city", "customer_vendor_address_country", "customer_vendor_address_line"]
+    both = b.unionByName(i, allowMissingColumns=True)
     as_of_col = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     overdue = F.coalesce((F.col("current_balance") != 0) & (F.col("due_date") < as_of_col), F.lit(False))
     both = both.withColumn("is_overdue", overdue).withColumn(
         "days_overdue", F.when(overdue, F.datediff(as_of_col, F.col("due_date"))).otherwise(F.lit(0)).cast("int")
     )
-    return both.select(*AP_AR_COLUMNS)
+    return both.select(*AP_AR_COLUMNS, *extra_cols)
 
 
 def document_conversion(

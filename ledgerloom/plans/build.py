@@ -271,18 +271,24 @@ class LedgerBuild:
     @cached_property
     def bill_settlement(self) -> DataFrame:
         s = self.sources
-        return settlement.bill_settlement(s["bills"], s["bill_payments"], s["bill_payment_lines"])
+        extra = ("department_id",) if self.settings.use_departments else ()
+        return settlement.bill_settlement(s["bills"], s["bill_payments"], s["bill_payment_lines"], extra)
 
     @cached_property
     def invoice_settlement(self) -> DataFrame:
-        s = self.sources
-        return settlement.invoice_settlement(s["invoices"], s["payments"], s["payment_lines"])
+        s, st = self.sources, self.settings
+        wanted = (("department_id", st.use_departments), ("billing_address_id", st.use_addresses),
+                  ("delivery_type", st.use_estimates))
+        extra = tuple(c for c, on in wanted if on)
+        estimates = (s["estimates"], s["invoice_linked_txns"]) if st.use_estimates else (None, None)
+        return settlement.invoice_settlement(s["invoices"], s["payments"], s["payment_lines"], extra, *estimates)
 
     def ap_ar_enhanced(self, as_of: dt.date | str | None = None) -> DataFrame:
-        s = self.sources
+        s, st = self.sources, self.settings
         return settlement.ap_ar_enhanced(
-            self.bill_settlement, self.invoice_settlement, s["vendor_list"], s["customer_list"], as_of,
-            self.settings,
+            self.bill_settlement, self.invoice_settlement, s["vendor_list"], s["customer_list"], as_of, st,
+            s["departments"] if st.use_departments else None,
+            s["addresses"] if st.use_addresses else None,
         )
 
     @cached_property

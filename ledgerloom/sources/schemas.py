@@ -56,13 +56,14 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "vendor_list": _schema(
         ("id", L), ("source_relation", S), ("display_name", S), ("company_name", S), ("account_number", S),
         ("currency_id", S), ("web_url", S), ("balance", D), ("active", B), ("vendor_1099", B),
-        ("created_at", TS), *COMMON_TAIL,
+        ("billing_address_id", L), ("created_at", TS), *COMMON_TAIL,
     ),
     "invoices": _schema(
         ("id", L), ("source_relation", S), ("doc_number", S), ("transaction_date", DT), ("due_date", DT),
         ("currency_id", S), ("exchange_rate", D), ("total_amount", D), ("balance", D), ("customer_id", L),
         ("class_id", L), ("department_id", L), ("deposit_to_account_id", L), ("delivery_type", S),
-        ("private_note", S), ("created_at", TS), ("updated_at", TS), *COMMON_TAIL,
+        ("private_note", S), ("billing_address_id", L), ("shipping_address_id", L), ("created_at", TS),
+        ("updated_at", TS), *COMMON_TAIL,
     ),
     "invoice_lines": _schema(
         ("invoice_id", L), ("index", L), ("source_relation", S), ("detail_type", S), ("amount", D),
@@ -224,6 +225,23 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
         ("description", S), ("sales_item_item_id", L), ("item_id", L), ("account_id", L), ("amount", D),
         ("quantity", D), ("unit_price", D), ("_synced", TS),
     ),
+    "estimates": _schema(
+        ("id", L), ("source_relation", S), ("transaction_date", DT), ("due_date", DT), ("currency_id", S),
+        ("exchange_rate", D), ("total_amount", D), ("transaction_status", S), ("customer_id", L), ("class_id", L),
+        ("department_id", L), ("created_at", TS), *COMMON_TAIL,
+    ),
+    "invoice_linked_txns": _schema(
+        ("invoice_id", L), ("index", L), ("source_relation", S), ("payment_id", L), ("estimate_id", L),
+        ("_synced", TS),
+    ),
+    "addresses": _schema(
+        ("id", L), ("source_relation", S), ("city", S), ("country", S), ("line_1", S), ("line_2", S),
+        ("postal_code", S), ("_synced", TS),
+    ),
+    "departments": _schema(
+        ("id", L), ("source_relation", S), ("name", S), ("fully_qualified_name", S), ("parent_department_id", L),
+        ("active", B), ("sub_department", B), ("created_at", TS), ("updated_at", TS), *COMMON_TAIL,
+    ),
     "credit_card_payments": _schema(
         ("id", L), ("source_relation", S), ("transaction_date", DT), ("currency_id", S), ("exchange_rate", D),
         ("amount", D), ("bank_account_id", L), ("credit_card_account_id", L), ("created_at", TS),
@@ -287,6 +305,10 @@ ENTITIES.update({
     "tax_agencies": EntitySpec("tax_agencies", "tax_agency_id", False, ("tax_agency_id",)),
     "bundle_items": EntitySpec("bundle_items", None, False, ("bundle_id", "item_id")),
     "invoice_line_bundles": EntitySpec("invoice_line_bundles", None, False, ("invoice_id", "index")),
+    "estimates": EntitySpec("estimates", "estimate_id", True, ("estimate_id",)),
+    "invoice_linked_txns": EntitySpec("invoice_linked_txns", None, False, ("invoice_id", "index")),
+    "addresses": EntitySpec("addresses", "address_id", False, ("address_id",)),
+    "departments": EntitySpec("departments", "department_id", True, ("department_id",)),
     "credit_card_payments": EntitySpec("credit_card_payments", "credit_card_payment_id", False,
                                        ("credit_card_payment_id",)),
 })

@@ -114,3 +114,44 @@ def test_settlement_counts_repeated_lines_once(spark):
         False, D("0"), None)
     assert rows["3"].is_overdue is False  # no due date
     assert rows["4"].is_overdue is False  # due exactly on the report date
+
+
+def test_report_options_estimates_departments_addresses(spark):
+    from ledgerloom.config import LedgerSettings
+
+    b = build(spark, {
+        "customer_list": [{"id": 1, "source_relation": "c1", "display_name": "C", "fully_qualified_name": "C"}],
+        "vendor_list": [{"id": 1, "source_relation": "c1", "display_name": "V", "billing_address_id": 8}],
+        "addresses": [{"id": 8, "source_relation": "c1", "city": "Oslo", "country": "NO", "line_1": "Gate 1",
+                       "line_2": " B"},
+                      {"id": 9, "source_relation": "c1", "city": "Bergen", "country": "NO", "line_1": "Vei 2"}],
+        "departments": [{"id": 4, "source_relation": "c1", "name": "Ops", "fully_qualified_name": "Ops"}],
+        "bills": [{"id": 1, "source_relation": "c1", "transaction_date": dt.date(2025, 1, 1), "currency_id": "USD",
+                   "total_amount": 10.0, "balance": 10.0, "vendor_id": 1, "department_id": 4}],
+        "invoices": [{"id": 1, "source_relation": "c1", "transaction_date": dt.date(2025, 1, 1),
+                      "currency_id": "EUR", "total_amount": 10.0, "balance": 0.0, "customer_id": 1,
+                      "billing_address_id": 9, "delivery_type": "Email"},
+                     {"id": 2, "source_relation": "c1", "transaction_date": dt.date(2025, 1, 1),
+                      "currency_id": "EUR", "total_amount": 5.0, "balance": 5.0, "customer_id": 1}],
+        "estimates": [{"id": 5, "source_relation": "c1", "transaction_date": dt.date(2024, 12, 1),
+                       "currency_id": "EUR", "exchange_rate": 2.0, "total_amount": 7.0,
+                       "transaction_status": "Closed"},
+                      {"id": 6, "source_relation": "c1", "transaction_date": dt.date(2024, 12, 2),
+                       "currency_id": "EUR", "total_amount": 3.0, "transaction_status": "Accepted"}],
+        # two estimates for invoice 1, one link delivered twice
+        "invoice_linked_txns": [{"invoice_id": 1, "index": 0, "source_relation": "c1", "estimate_id": 5},
+                                {"invoice_id": 1, "index": 0, "source_relation": "c1", "estimate_id": 5},
+                                {"invoice_id": 1, "index": 1, "source_relation": "c1", "estimate_id": 6}],
+    }, LedgerSettings(use_estimates=True, use_departments=True, use_addresses=True))
+    rows = b.ap_ar_enhanced("2025-06-30").collect()
+    assert len(rows) == 4
+    inv = {r.estimate_id: r for r in rows if r.transaction_type == "invoice" and r.transaction_id == "1"}
+    assert set(inv) == {"5", "6"}
+    assert (inv["5"].estimate_status, inv["5"].estimate_total_amount, inv["5"].estimate_total_converted_amount) == (
+        "Closed", D("7"), D("14"))
+    assert (inv["6"].customer_vendor_address_city, inv["6"].delivery_type) == ("Bergen", "Email")
+    lone = [r for r in rows if r.transaction_id == "2" and r.transaction_type == "invoice"][0]
+    assert (lone.estimate_id, lone.estimate_total_amount) == (None, D("0"))
+    bill = [r for r in rows if r.transaction_type == "bill"][0]
+    assert (bill.department_name, bill.customer_vendor_address_line, bill.estimate_total_amount) == (
+        "Ops", "Gate 1 B", None)
