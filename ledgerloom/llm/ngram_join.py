@@ -4,8 +4,9 @@ All n-grams have one global order: common ones last, by a count over the
 corpus, the rest by hash.  A document is the ordered set of its n-grams.
 
 Two sets can only be similar enough if they share one of their first n-grams,
-and early enough, so documents meet at those.  Documents that may be similar
-form clusters.  Within a cluster the n-gram order is cut into fragments: each
+and early enough, so documents meet at those.  Each brings its marks, the parity
+of its n-grams in many small fragments of their hashes; sets differ in at least
+as many n-grams as in marks.  Documents that may still be similar form clusters.  Within a cluster the n-gram order is cut into fragments: each
 fragment counts the partial overlaps of all pairs by itself, and their sums
 give the exact similarities.  Sizes decide which documents are compared at all.
 
@@ -33,7 +34,7 @@ SLOT_BITS = 20
 RANGES = 64
 PART_DOCUMENTS = 20_000
 CLUSTER_GRAMS = 2_000_000
-EXACT_GROUP = 1024
+EXACT_GROUP = 2048
 ROWS, COLUMNS = 256, 4096
 
 
@@ -95,35 +96,54 @@ def _gram_sets(texts: pa.Array, length: int, levels: np.ndarray) -> Iterator[tup
         yield np.searchsorted(owner, np.arange(len(bounds))), codes
 
 
+def _mark_bits(size: np.ndarray) -> np.ndarray:
+    """Marks of a set: a power of two, at least half its size."""
+    return 1 << np.ceil(np.log2(np.maximum(size, 128) / 2)).astype(np.int64)
+
+
+def _marks(bounds: np.ndarray, codes: np.ndarray) -> list[bytes]:
+    bits = _mark_bits(np.diff(bounds))
+    begin = np.cumsum(bits) - bits
+    owner = np.repeat(np.arange(len(bits)), np.diff(bounds))
+    place = begin[owner] + (codes.astype(np.int64) & (bits[owner] - 1))
+    packed = np.packbits(np.bincount(place, minlength=int(bits.sum())).astype(np.uint8) & 1, bitorder="little").tobytes()
+    return [packed[a : a + n] for a, n in zip((begin // 8).tolist(), (bits // 8).tolist())]
+
+
 def _describe(rule: Similarity, levels: np.ndarray):
-    """Size, a key that equal sets share, and the first n-grams of every text."""
+    """Size, a key that equal sets share, the marks and the first n-grams of every text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, firsts = [], [], []
+            sizes, keys, marks, firsts = [], [], [], []
             for bounds, codes in _gram_sets(batch.column(1), rule.length, levels):
                 size = np.diff(bounds)
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes))])
                 sizes.append(size)
                 keys.append(mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64)).view(np.int64))
+                marks += _marks(bounds, codes)
                 take = np.where(size > 0, rule.first_grams(size), 0)
                 firsts += [codes[a : a + n].tobytes() for a, n in zip(bounds[:-1].tolist(), take.tolist())]
-            columns = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (sizes, keys)]
+            numbers = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (sizes, keys)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(firsts, pa.binary())],
-                names=["doc_id", "n_shingles", "set_key", "first"],
+                [batch.column(0), *numbers, pa.array(marks, pa.binary()), pa.array(firsts, pa.binary())],
+                names=["doc_id", "n_shingles", "set_key", "marks", "first"],
             )
 
     return describe
 
 
+_DEALT = {"gram": "<u8", "holder": "<i4", "place": "<i4", "doc": "<i8", "size": "<i4"}
+
+
 def _deal(parts: int):
-    """Send the first n-grams of each batch of sets to their parts, many in a row."""
+    """Send the first n-grams of each batch of sets to their parts, many in a row, with the documents they are of."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            grams = [np.frombuffer(x, dtype="<u8") for x in batch.column(2).to_pylist()]
+            marks = batch.column(2).to_pylist()
+            grams = [np.frombuffer(x, dtype="<u8") for x in batch.column(3).to_pylist()]
             if not grams:
                 continue
             n = np.fromiter(map(len, grams), dtype=np.int64, count=len(grams))
@@ -132,12 +152,16 @@ def _deal(parts: int):
             part = (mix(gram) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            fields = [gram.astype("<u8"), doc[owner].astype("<i8"), size[owner].astype("<i4"), place.astype("<i4")]
-            rows = [[f[order[a:b]].tobytes() for f in fields] for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
-            used = [p for p in range(parts) if cuts[p + 1] > cuts[p]]
-            columns = [pa.array(used, pa.int32())] + [pa.array(c, pa.binary()) for c in zip(*rows)]
-            if used:
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "gram", "doc", "size", "place"])
+            rows = []
+            for p in np.flatnonzero(np.diff(cuts)).tolist():
+                own = order[cuts[p] : cuts[p + 1]]
+                held, holder = np.unique(owner[own], return_inverse=True)
+                fields = zip(_DEALT.values(), (gram[own], holder, place[own], doc[held], size[held]))
+                joined = b"".join([marks[i] for i in held.tolist()])
+                rows.append((p, *(x.astype(kind).tobytes() for kind, x in fields), joined))
+            if rows:
+                columns = [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*rows))]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", *_DEALT, "marks"])
 
     return deal
 
@@ -150,8 +174,38 @@ def _links(pairs: list[tuple[int, int]]) -> pa.Table:
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=_LINKS)
 
 
+class _Marks:
+    """Marks of the documents of a part, to compare many pairs at once."""
+
+    def __init__(self, size: np.ndarray, marks: bytes):
+        self.bits = _mark_bits(size)
+        begin = (np.cumsum(self.bits) - self.bits) // 8
+        self.row = np.zeros(len(size), dtype=np.int64)
+        self.tables = {}
+        data = np.frombuffer(marks, dtype=np.uint8)
+        for bits in np.unique(self.bits).tolist():
+            own = np.flatnonzero(self.bits == bits)
+            self.row[own] = np.arange(len(own))
+            self.tables[bits] = data[begin[own][:, None] + np.arange(bits // 8)]
+
+    def least_difference(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """In how many marks two documents differ; the finer marks of the larger one are folded."""
+        found = np.zeros(len(i), dtype=np.int64)
+        i, j = np.where(self.bits[i] <= self.bits[j], i, j), np.where(self.bits[i] <= self.bits[j], j, i)
+        for bits in np.unique(self.bits[i]).tolist():
+            for times in (1, 2):
+                own = np.flatnonzero((self.bits[i] == bits) & (self.bits[j] == bits * times))
+                for some in np.array_split(own, len(own) * bits // (1 << 27) + 1):
+                    other = self.tables[bits * times][self.row[j[some]]] if len(some) else np.zeros((0, bits * times // 8), np.uint8)
+                    if times == 2:
+                        other = other[:, : bits // 8] ^ other[:, bits // 8 :]
+                    differ = self.tables[bits][self.row[i[some]]] ^ other
+                    found[some] = np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
+        return found
+
+
 def _may_be_similar(rule: Similarity):
-    """Links between documents of one part that share a first n-gram and can be similar by size and place.
+    """Links between documents of one part that share a first n-gram and can be similar by size, place and marks.
 
     Only the components of these links matter.  In a group of more than
     ``EXACT_GROUP`` documents, neighbours by size are linked instead of the
@@ -159,32 +213,39 @@ def _may_be_similar(rule: Similarity):
     """
 
     def link(table: pa.Table) -> pa.Table:
-        kinds = {"gram": "<u8", "doc": "<i8", "size": "<i4", "place": "<i4"}
-        gram, doc, size, place = (
-            np.concatenate([np.frombuffer(x, dtype=kind) for x in table[name].to_pylist()]) for name, kind in kinds.items()
-        )
-        order = np.lexsort((size, gram))
+        joined = {
+            name: [np.frombuffer(x, dtype=kind) for x in table[name].to_pylist()] for name, kind in _DEALT.items()
+        }
+        before = np.cumsum([0, *map(len, joined["doc"])])
+        holder = np.concatenate([h + b for h, b in zip(joined["holder"], before)])
+        gram, place, doc, size = (np.concatenate(joined[name]) for name in ("gram", "place", "doc", "size"))
+        marks, size = _Marks(size, b"".join(table["marks"].to_pylist())), size.astype(np.int64)
+        order = np.lexsort((size[holder], gram))
         new = np.append(True, gram[order][1:] != gram[order][:-1])
-        begin = np.flatnonzero(new)
-        n = np.diff(np.append(begin, len(order)))
-        shared = np.repeat(n > 1, n)
-        order, n = order[shared], np.repeat(n, n)[shared]
-        gram, doc, size, place = gram[order], doc[order], size[order].astype(np.int64), place[order]
-        found: list[tuple[int, int]] = []
+        n = np.diff(np.append(np.flatnonzero(new), len(order)))
+        n = np.repeat(n, n)
+        order, n = order[n > 1], n[n > 1]
+        gram, holder, place = gram[order], holder[order], place[order]
+        left = size[holder] - place
+        pairs, chained = [np.zeros(0, dtype=np.int64)], np.zeros((0, 2), dtype=np.int64)
         for step in range(1, EXACT_GROUP + 1):
             i = np.flatnonzero(gram[step:] == gram[:-step]) if step < len(gram) else np.zeros(0, np.int64)
             if not len(i):
                 break
-            large = n[i] > EXACT_GROUP
-            i = i if step == 1 else i[~large]
-            j = i + step
-            least = rule.least_shared(size[i], size[j])
-            near = (100 * size[i] >= rule.percent * size[j]) & (np.minimum(size[i] - place[i], size[j] - place[j]) >= least)
+            i = i if step == 1 else i[n[i] <= EXACT_GROUP]
+            a, b = holder[i], holder[i + step]
+            near = 100 * size[a] >= rule.percent * size[b]
             if step == 1:
-                near |= large & (100 * size[i] >= rule.percent * size[j])
-            pairs = np.unique(np.stack([doc[i[near]], doc[j[near]]], axis=1), axis=0)
-            found = forest(found + list(map(tuple, pairs.tolist()))) if len(pairs) else found
-        return _links(found)
+                large = near & (n[i] > EXACT_GROUP)
+                chained = np.unique(np.stack([doc[a[large]], doc[b[large]]], axis=1), axis=0)
+            near &= np.minimum(left[i], left[i + step]) >= rule.least_shared(size[a], size[b])
+            pairs.append(np.unique(a[near] * len(doc) + b[near]))
+            if step % 64 == 0:
+                pairs = [np.unique(np.concatenate(pairs))]
+        pairs = np.unique(np.concatenate(pairs))
+        a, b = pairs // len(doc), pairs % len(doc)
+        near = marks.least_difference(a, b) <= size[a] + size[b] - 2 * rule.least_shared(size[a], size[b])
+        return _links(forest([*zip(doc[a[near]].tolist(), doc[b[near]].tolist()), *map(tuple, chained.tolist())]))
 
     return link
 
@@ -256,16 +317,16 @@ def link_similar(documents: DataFrame, length: int = 5, percent: int = 80) -> Da
     documents = documents.select("doc_id", "text")
     levels = common_levels(documents, length)
     described = stored(
-        documents.mapInArrow(_describe(rule, levels), "doc_id long, n_shingles long, set_key long, first binary"),
+        documents.mapInArrow(_describe(rule, levels), "doc_id long, n_shingles long, set_key long, marks binary, first binary"),
         "gram-sets",
     )
     full = described.where("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("holder")), "gram-classes")
     holders = full.join(
         classes.select("set_key", F.col("holder").alias("doc_id")), ["set_key", "doc_id"], "left_semi"
-    ).select("doc_id", "n_shingles", "first")
+    ).select("doc_id", "n_shingles", "marks", "first")
     parts = math.ceil(described.count() / PART_DOCUMENTS) or 1
-    dealt = holders.mapInArrow(_deal(parts), "part int, gram binary, doc binary, size binary, place binary")
+    dealt = holders.mapInArrow(_deal(parts), "part int, " + ", ".join(f"{name} binary" for name in [*_DEALT, "marks"]))
     clusters = connected_components(dealt.groupBy("part").applyInArrow(_may_be_similar(rule), "a long, b long"))
 
     # clusters with many n-grams are cut into blocks, and every two blocks meet
