@@ -20,14 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import stored
 from ledgerloom.llm.text import byte_blocks, mix, sequences, split_words, whole_runs
 
 SEED = 4
-GROUP_CHARS = 24_000_000
+GROUP_CHARS = 12_000_000
+SLICE_BYTES = 6_000_000
 
 
 def row_key() -> Column:
@@ -90,16 +91,23 @@ def _batch_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of whole rows with a bounded size of text."""
+    for batch in batches:
+        for row, end, _, _ in byte_blocks(batch.column(2), SLICE_BYTES):
+            yield batch.slice(row, end - row)
+
+
 _ROWS = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("runs", pa.binary()), ("hashes", pa.binary())])
 
 
 def _settle_batch(length: int, parts: int):
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             doc, key = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             row, start, window, anchor = _batch_windows(batch.column(2), length)
             first = _firsts(window, [doc[row], key[row], start])
-            rows = [(-1, int(key[r]), spans, None) for r, spans in _intervals(row[~first], start[~first])]
+            rows = [(r % parts, int(key[r]), spans, None) for r, spans in _intervals(row[~first], start[~first])]
             row, start, window, anchor = row[first], start[first], window[first], anchor[first]
             # consecutive windows with one anchor form a run
             new = np.ones(len(row), dtype=bool)
@@ -139,7 +147,11 @@ _REMOVED = pa.schema([("key", pa.int64()), ("spans", pa.binary())])
 
 
 def _settle_part(table: pa.Table) -> pa.Table:
-    """Repeats among the windows of all tasks whose anchors belong to one part."""
+    """Repeats among the windows of all tasks whose anchors belong to one part; settled ones pass through."""
+    settled = table.filter(pc.is_null(table["hashes"])).select(["key", "runs"]).rename_columns(_REMOVED.names)
+    table = table.filter(pc.is_valid(table["hashes"]))
+    if not len(table):
+        return settled
     runs = np.concatenate([_runs(x) for x in table["runs"].to_pylist()])
     hashes = np.concatenate([np.frombuffer(x, dtype="<u4") for x in table["hashes"].to_pylist()])
     # an anchor that one run holds has no partner
@@ -152,7 +164,7 @@ def _settle_part(table: pa.Table) -> pa.Table:
     window = mix(runs["anchor"][of] + mix(hashes.astype(np.uint64) + np.uint64(1)))
     first = _firsts(window, [runs["doc"][of], runs["key"][of], start])
     rows = list(_intervals(runs["key"][of][~first], start[~first]))
-    return pa.Table.from_pylist([dict(zip(_REMOVED.names, r)) for r in rows], schema=_REMOVED)
+    return pa.concat_tables([settled, pa.Table.from_pylist([dict(zip(_REMOVED.names, r)) for r in rows], schema=_REMOVED)])
 
 
 def _remove(length: int):
@@ -200,12 +212,8 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
     settled = documents.select(order.alias("doc"), row_key().alias("key"), "text").mapInArrow(
         _settle_batch(length, parts), "part int, key long, runs binary, hashes binary"
     )
-    settled = stored(settled, "window-runs")
-    across = (
-        settled.where("part >= 0").groupBy("part").applyInArrow(_settle_part, "key long, spans binary")
-    )
-    within = settled.where("part < 0").select("key", F.col("runs").alias("spans"))
-    spans = across.union(within).groupBy("key").agg(F.collect_list("spans").alias("spans"))
+    removed = settled.groupBy("part").applyInArrow(_settle_part, "key long, spans binary")
+    spans = removed.groupBy("key").agg(F.collect_list("spans").alias("spans"))
     marked = documents.withColumn("key", row_key()).join(spans, "key", "left")
     return marked.select("doc_id", "text", "spans").mapInArrow(
         _remove(length), "doc_id long, text string, n_words long, n_removed long"
