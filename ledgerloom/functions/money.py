@@ -36,6 +36,16 @@ def convert(amount: Column | str, rate: Column | str) -> Column:
     )
 
 
+def convert_implied(amount: Column | str, total: Column | str, home_total: Column | str) -> Column:
+    """``amount x home_total / total``, rounded to 8 places; the amount itself if that is missing.
+
+    The operands are narrowed first: a quotient of wider decimals would keep
+    only 6 places.
+    """
+    a, t, h = (_col(c).cast(DecimalType(16, 4)) for c in (amount, total, home_total))
+    return F.coalesce(F.try_divide(a * h, t).cast(CONVERTED), _col(amount).cast(CONVERTED))
+
+
 def convert_with_home(
     amount: Column | str, rate: Column | str, currency: Column | str, home_currency: str | None
 ) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
 from ledgerloom.functions.joins import dimension_join
-from ledgerloom.functions.money import CONVERTED, MONEY, QUANTITY, convert
+from ledgerloom.functions.money import CONVERTED, MONEY, QUANTITY, convert, convert_implied
 
 LINE_COLUMNS = [
     "source_relation",
@@ -326,7 +326,7 @@ def deposit_lines(deposits: DataFrame, deposit_lines_df: DataFrame) -> DataFrame
                                             "home_total_amount"], deposit_lines_df)
 
     def implied(c):
-        return F.coalesce(F.try_divide(c * F.col("home_total_amount"), F.col("total_amount")), c).cast(CONVERTED)
+        return convert_implied(c, "total_amount", "home_total_amount")
 
     return _line_select(
         j, "deposit", sign=F.lit(1), total_sign=F.lit(1), rate=implied,

@@ -147,10 +147,10 @@ def ledger_period_balances(entries: DataFrame, classifications: DataFrame) -> Da
         ending_conv.alias("period_ending_converted_balance"),
     )
     computed = {
-        "period_beginning_balance": (F.col("period_ending_balance") - F.col("period_net_change")).cast(MONEY),
-        "period_beginning_converted_balance": (
-            F.col("period_ending_converted_balance") - F.col("period_net_converted_change")
-        ).cast(CONVERTED),
+        # income-statement accounts carry no balance from month to month
+        "period_beginning_balance": F.when(is_bs, F.col("_cum") - net).otherwise(F.lit(0)).cast(MONEY),
+        "period_beginning_converted_balance": F.when(is_bs, F.col("_cum_conv") - net_conv)
+        .otherwise(F.lit(0)).cast(CONVERTED),
         "account_ordinal": first_ordinal(F.col("account_class")),
     }
     return out.select(*[(computed[c] if c in computed else F.col(c)).alias(c) for c in PERIOD_COLUMNS])

@@ -48,13 +48,13 @@ cum as (
 select source_relation, account_id, account_number, account_name, is_sub_account, parent_account_number,
        parent_account_name, account_type, account_sub_type, account_class, class_id, financial_statement_helper,
        date_year, period_first_day, period_last_day, period_net_change,
-       cast(case when financial_statement_helper = 'balance_sheet' then c else 0 end - period_net_change
+       cast(case when financial_statement_helper = 'balance_sheet' then c - period_net_change else 0 end
             as decimal(19,4)) as period_beginning_balance,
        cast(case when financial_statement_helper = 'balance_sheet' then c else 0 end as decimal(19,4))
            as period_ending_balance,
        period_net_converted_change,
-       cast(case when financial_statement_helper = 'balance_sheet' then c_conv else 0 end
-            - period_net_converted_change as decimal(26,8)) as period_beginning_converted_balance,
+       cast(case when financial_statement_helper = 'balance_sheet' then c_conv - period_net_converted_change
+            else 0 end as decimal(26,8)) as period_beginning_converted_balance,
        cast(case when financial_statement_helper = 'balance_sheet' then c_conv else 0 end as decimal(26,8))
            as period_ending_converted_balance,
        cast(case account_class when 'Asset' then 1 when 'Liability' then 2 when 'Equity' then 3

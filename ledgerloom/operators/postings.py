@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
 from ledgerloom.functions.joins import dimension_join
 from ledgerloom.functions.legs import conform_postings, emit_legs
-from ledgerloom.functions.money import CONVERTED, convert_with_home
+from ledgerloom.functions.money import CONVERTED, convert_with_home, convert_implied
 from ledgerloom.operators.accounts import control_lookup
 from ledgerloom.sources.staging import latest_versions
 
@@ -371,8 +371,7 @@ def credit_memo_postings(
 def deposit_implied_conversion(amount: Column, total: Column, home_total: Column, currency: Column,
                                home_currency: str | None) -> Column:
     """Deposits carry no rate: convert at home_total / total, or 1 when that is missing or the total is 0."""
-    scaled = F.try_divide(amount * home_total, total)
-    plain = F.coalesce(scaled, amount).cast(CONVERTED)
+    plain = convert_implied(amount, total, home_total)
     if home_currency is None:
         return plain
     return F.when(currency == F.lit(home_currency), amount.cast(CONVERTED)).otherwise(plain)

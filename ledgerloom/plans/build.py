@@ -243,6 +243,8 @@ class LedgerBuild:
 
     def _stack_lines(self, kinds: tuple[str, ...]) -> DataFrame:
         enabled = [k for k in kinds if k in self.settings.posting_sources]
+        if not enabled:
+            return self._line_view(kinds[0]).limit(0)
         out = self._line_view(enabled[0])
         for k in enabled[1:]:
             out = out.unionByName(self._line_view(k))

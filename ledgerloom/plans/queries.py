@@ -1,9 +1,9 @@
 """Named jobs: each reads the raw tables under a folder and returns one report.
 
 Every function takes ``(spark, source_dir)`` where ``source_dir`` holds one
-``<table>.parquet`` per raw table, builds the report lazily and returns the
-DataFrame; nothing runs until the caller acts on it.  Optional keyword
-parameters (report dates, settings) follow.
+``<table>.parquet`` per raw table.  The seven published reports are written as
+tables and returned read back; all others are lazy.  Optional keyword
+parameters (report dates, target folder) follow.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
 from ledgerloom.operators import checks
 from ledgerloom.plans import refresh
 from ledgerloom.plans.build import LedgerBuild
+from ledgerloom.sources import sinks
 from ledgerloom.sources.staging import load_raw, load_sources, stage_all, staging_summary
 
 
@@ -23,6 +24,13 @@ def _build(spark: SparkSession, source_dir: str, settings: LedgerSettings = DEFA
     return LedgerBuild(load_sources(spark, source_dir), settings)
 
 
+def _written(report: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Write a report as a table of a run of its own under ``target`` and return it read back."""
+    spark = report.sparkSession
+    path = sinks.write_report(report, target or refresh.default_target(spark), name, sinks.new_run_id())
+    return spark.read.schema(report.schema).parquet(path)
+
+
 # Dimensions -------------------------------------------------------------------
 
 def account_classifications(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,14 +75,69 @@ def bill_payment_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir).bill_payment_postings
 
 
+def purchase_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debit and credit legs of every line of every live purchase, expense against the paying account."""
+    return _build(spark, source_dir).purchase_postings
+
+
+def journal_entry_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One leg per journal entry line, on its own side."""
+    return _build(spark, source_dir).journal_entry_postings
+
+
+def deposit_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debit and credit legs of every deposit line, from undeposited funds or a named account to the bank."""
+    return _build(spark, source_dir).deposit_postings
+
+
+def credit_memo_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reversed sales legs of every credit memo line, income against receivables."""
+    return _build(spark, source_dir).credit_memo_postings
+
+
+def sales_receipt_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debit and credit legs of every sales receipt line, income against the deposit account."""
+    return _build(spark, source_dir).sales_receipt_postings
+
+
+def refund_receipt_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debit and credit legs of every refund receipt line, income against the account that pays the refund."""
+    return _build(spark, source_dir).refund_receipt_postings
+
+
+def vendor_credit_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debit and credit legs of every vendor credit line, payables against the credited expense."""
+    return _build(spark, source_dir).vendor_credit_postings
+
+
+def transfer_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One debit and one credit leg per live transfer between two balance-sheet accounts."""
+    return _build(spark, source_dir).transfer_postings
+
+
+def credit_card_payment_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One debit and one credit leg per card payment, from its latest version only."""
+    return _build(spark, source_dir).credit_card_payment_postings
+
+
+def invoice_tax_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debit and credit legs of every invoice tax line, receivables against the tax agency's liability account."""
+    return _build(spark, source_dir, LedgerSettings(use_tax_agencies=True)).tax_postings_of("invoice")
+
+
+def bundled_invoice_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice legs with every line that sells a bundle expanded into its components."""
+    return _build(spark, source_dir, LedgerSettings(expand_invoice_bundles=True)).invoice_postings.drop("_parent_index")
+
+
 def all_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """All posting legs of the enabled document kinds."""
     return _build(spark, source_dir).all_postings
 
 
-def general_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def general_ledger(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Double-entry general ledger with account details, signed amounts and running balances."""
-    return _build(spark, source_dir).general_ledger
+    return _written(_build(spark, source_dir).general_ledger, "general_ledger", target)
 
 
 def month_spine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,26 +155,26 @@ def retained_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir).retained_earnings
 
 
-def general_ledger_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+def general_ledger_by_period(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly beginning, net and ending balances per series plus retained earnings."""
-    return _build(spark, source_dir).general_ledger_by_period
+    return _written(_build(spark, source_dir).general_ledger_by_period, "general_ledger_by_period", target)
 
 
 # Statements ---------------------------------------------------------------------
 
-def profit_and_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+def profit_and_loss(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly profit and loss per income-statement series."""
-    return _build(spark, source_dir).profit_and_loss
+    return _written(_build(spark, source_dir).profit_and_loss, "profit_and_loss", target)
 
 
-def balance_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
+def balance_sheet(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly balance sheet per balance-sheet series, net income adjustment included."""
-    return _build(spark, source_dir).balance_sheet
+    return _written(_build(spark, source_dir).balance_sheet, "balance_sheet", target)
 
 
-def cash_flow_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+def cash_flow_statement(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly cash flow per balance-sheet series."""
-    return _build(spark, source_dir).cash_flow_statement
+    return _written(_build(spark, source_dir).cash_flow_statement, "cash_flow_statement", target)
 
 
 def balance_sheet_totals(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -148,9 +211,9 @@ def sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir).sales_lines
 
 
-def expenses_sales_enhanced(spark: SparkSession, source_dir: str) -> DataFrame:
+def expenses_sales_enhanced(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Expense lines and sales lines in one report."""
-    return _build(spark, source_dir).expenses_sales_enhanced
+    return _written(_build(spark, source_dir).expenses_sales_enhanced, "expenses_sales_enhanced", target)
 
 
 # Payables and receivables -------------------------------------------------------
@@ -165,9 +228,11 @@ def invoice_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir).invoice_settlement
 
 
-def ap_ar_enhanced(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def ap_ar_enhanced(
+    spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None, target: str | None = None
+) -> DataFrame:
     """Payables and receivables with party details and overdue status as of a date (today by default)."""
-    return _build(spark, source_dir).ap_ar_enhanced(as_of)
+    return _written(_build(spark, source_dir).ap_ar_enhanced(as_of), "ap_ar_enhanced", target)
 
 
 # Checks --------------------------------------------------------------------------

@@ -23,8 +23,10 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set what a running session can still change; the rest belongs in the session's builder."""
     for k, v in RECOMMENDED_CONF.items():
-        spark.conf.set(k, v)
+        if spark.conf.isModifiable(k):
+            spark.conf.set(k, v)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -329,3 +329,32 @@ def staged_type(name: str, declared: DataType) -> DataType:
             return QUANTITY
         return MONEY
     return declared
+
+
+# Document kinds without a table of their own are landed together: table ->
+# (landed table, column that tells the kind, kind, what its ``document_id`` is called here).
+SHARED_TABLES: dict[str, tuple[str, str, str, str | None]] = {
+    "purchases": ("other_documents", "document_type", "purchase", None),
+    "credit_memos": ("other_documents", "document_type", "credit_memo", None),
+    "deposits": ("other_documents", "document_type", "deposit", None),
+    "journal_entries": ("other_documents", "document_type", "journal_entry", None),
+    "refund_receipts": ("other_documents", "document_type", "refund_receipt", None),
+    "sales_receipts": ("other_documents", "document_type", "sales_receipt", None),
+    "transfers": ("other_documents", "document_type", "transfer", None),
+    "vendor_credits": ("other_documents", "document_type", "vendor_credit", None),
+    "estimates": ("other_documents", "document_type", "estimate", None),
+    "purchase_lines": ("other_document_lines", "line_type", "purchase", "purchase_id"),
+    "credit_memo_lines": ("other_document_lines", "line_type", "credit_memo", "credit_memo_id"),
+    "deposit_lines": ("other_document_lines", "line_type", "deposit", "deposit_id"),
+    "journal_entry_lines": ("other_document_lines", "line_type", "journal_entry", "journal_entry_id"),
+    "refund_receipt_lines": ("other_document_lines", "line_type", "refund_receipt", "refund_receipt_id"),
+    "sales_receipt_lines": ("other_document_lines", "line_type", "sales_receipt", "sales_receipt_id"),
+    "vendor_credit_lines": ("other_document_lines", "line_type", "vendor_credit", "vendor_credit_id"),
+    "invoice_tax_lines": ("other_document_lines", "line_type", "invoice_tax", "invoice_id"),
+    "invoice_line_bundles": ("other_document_lines", "line_type", "invoice_bundle", "invoice_id"),
+    "invoice_linked_txns": ("other_document_lines", "line_type", "invoice_estimate", "invoice_id"),
+    "departments": ("list_entries", "list_type", "department", None),
+    "tax_rates": ("list_entries", "list_type", "tax_rate", None),
+    "tax_agencies": ("list_entries", "list_type", "tax_agency", None),
+    "bundle_items": ("list_entries", "list_type", "bundle_item", None),
+}

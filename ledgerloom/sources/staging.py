@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ledgerloom.sources.schemas import ENTITIES, RAW_SCHEMAS, RAW_TABLES, staged_type
+from ledgerloom.sources.schemas import ENTITIES, RAW_SCHEMAS, RAW_TABLES, SHARED_TABLES, staged_type
 
 
 class SchemaMismatch(ValueError):
@@ -38,6 +38,17 @@ def raw_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
+def _landed(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The landed rows of a table; a kind that shares a table is filtered from it in the scan."""
+    if table not in SHARED_TABLES:
+        return spark.read.parquet(raw_path(location, table))
+    landed, column, kind, document_id = SHARED_TABLES[table]
+    rows = spark.read.parquet(raw_path(location, landed)).where(F.col(column) == kind)
+    if table == "transfers":
+        return rows.withColumnRenamed("total_amount", "amount")
+    return live(rows).withColumnRenamed("document_id", document_id) if document_id else rows
+
+
 def read_raw(spark: SparkSession, location: Location, table: str) -> DataFrame:
     """Read one raw table, conformed to its declared schema.
 
@@ -46,10 +57,10 @@ def read_raw(spark: SparkSession, location: Location, table: str) -> DataFrame:
     tagged with their company and the folders are stacked by column name.
     """
     if isinstance(location, str):
-        return conform(spark.read.parquet(raw_path(location, table)), table)
+        return conform(_landed(spark, location, table), table)
     parts = []
     for company, path in location.items():
-        df = spark.read.parquet(raw_path(path, table)).withColumn("source_relation", F.lit(company))
+        df = _landed(spark, path, table).withColumn("source_relation", F.lit(company))
         parts.append(conform(df, table))
     out = parts[0]
     for p in parts[1:]:

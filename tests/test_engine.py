@@ -96,9 +96,12 @@ def test_invariants_on_sample(spark, small_dir):
     bad = unbalanced_documents(legs).join(complete.where("ok"), ["source_relation", "transaction_source",
                                                                  "transaction_id"])
     assert bad.count() == 0
-    # ending = beginning + net in every period row
+    # ending = beginning + net in every balance-sheet row; other accounts carry no balance
     bp = b.general_ledger_by_period
-    assert bp.where("period_beginning_balance + period_net_change != period_ending_balance").count() == 0
+    sheet = bp.where("financial_statement_helper = 'balance_sheet'")
+    assert sheet.where("period_beginning_balance + period_net_change != period_ending_balance").count() == 0
+    assert bp.where("financial_statement_helper <> 'balance_sheet' and (period_beginning_balance <> 0 "
+                    "or period_beginning_converted_balance <> 0 or period_ending_balance <> 0)").count() == 0
     # the last running balance of a balance-sheet series equals its last period ending balance
     gl = b.general_ledger.where("financial_statement_helper = 'balance_sheet'")
     w = Window.partitionBy("source_relation", "account_id", "class_id").orderBy(

@@ -89,6 +89,16 @@ def test_deposit_converts_at_implied_rate_and_falls_back_to_undeposited_funds(sp
     assert got[("2", "credit")] == ("80", D("2.00000000"))
 
 
+def test_implied_rate_keeps_eight_places(spark):
+    b = build(spark, {
+        "accounts": chart(),
+        "deposits": [head(1, currency_id="EUR", total_amount=300.0, home_total_amount=100.01, account_id=70)],
+        "deposit_lines": [{"deposit_id": 1, "index": 0, "source_relation": "c1", "amount": 100.0, "deposit_account_id": 55}],
+    }, ALL_KINDS)
+    assert {r.converted_amount for r in b.deposit_postings.collect()} == {D("33.33666667")}
+    assert [r.converted_amount for r in b._line_view("deposit").collect()] == [D("33.33666667")]
+
+
 def test_journal_entries_post_one_leg_per_line(spark):
     b = build(spark, {
         "accounts": chart(),

@@ -155,3 +155,16 @@ def test_report_options_estimates_departments_addresses(spark):
     bill = [r for r in rows if r.transaction_type == "bill"][0]
     assert (bill.department_name, bill.customer_vendor_address_line, bill.estimate_total_amount) == (
         "Ops", "Gate 1 B", None)
+
+
+def test_legs_without_date_or_document_stay_in_the_running_balances(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DecimalType
+
+    from ledgerloom.functions.running import running_totals
+
+    rows = [("a", None, "1", 1), ("a", dt.date(2026, 1, 1), None, 2), ("a", dt.date(2026, 1, 1), "1", 4), (None, None, None, 8)]
+    df = spark.createDataFrame(rows, "account string, day date, doc string, amount long")
+    out = running_totals(df, series=["account"], day="day", document=F.col("doc"), within_order=[F.col("amount")],
+                         values={"total": ("amount", DecimalType(19, 4))})
+    assert sorted((r.amount, int(r.total)) for r in out.collect()) == [(1, 1), (2, 3), (4, 7), (8, 8)]
