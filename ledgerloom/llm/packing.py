@@ -51,7 +51,7 @@ class WordTokenizer:
     and forgotten once there are more than ``most_words``.
     """
 
-    def __init__(self, path: str, most_words: int = 1 << 21, most_parts: int = 1 << 18):
+    def __init__(self, path: str, most_words: int = 1 << 20, most_parts: int = 1 << 17):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.most_words, self.most_parts = most_words, most_parts
@@ -103,7 +103,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of every text, in order; null is empty."""
-        for _, _, data, bounds in byte_blocks(texts, 4 * BLOCK_BYTES):
+        for _, _, data, bounds in byte_blocks(texts, 2 * BLOCK_BYTES):
             words = split_words(data, bounds, lower=False)
             distinct, where, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             new = ~self._knows(distinct)

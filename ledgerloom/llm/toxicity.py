@@ -108,7 +108,9 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon, least: float = 0.5) -> Da
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
-            yield batch.filter(pa.array(_scores(batch.column(place), automaton, lexicon.half_score) < least))
+            for low in range(0, len(batch), 1000):  # bounds what waits on both sides of the pipe
+                rows = batch.slice(low, 1000)
+                yield rows.filter(pa.array(_scores(rows.column(place), automaton, lexicon.half_score) < least))
 
     return documents.mapInArrow(keep, documents.schema)
 
