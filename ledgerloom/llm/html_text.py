@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import stored
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -186,8 +188,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html").withColumn(
         "host", F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1)), F.lit(""))
     )
-    # Spark broadcasts the templates if they are small and splits large hosts if not
-    known = pages.join(host_templates(pages), "host", "left")
+    # stored, so that Spark knows their size: it broadcasts small templates and else splits large hosts
+    known = pages.join(stored(host_templates(pages), "templates"), "host", "left")
     return known.select("page_id", "url", "html", "template").mapInArrow(
         _extract, "page_id long, url string, text string, n_chars long"
     )
