@@ -48,6 +48,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of training sequences with their token ids; the vocabulary lies in the folder TOKENIZER_DIR."""
+    # Whole texts are long: fewer of them at a time bound what waits between Spark and its Python workers.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

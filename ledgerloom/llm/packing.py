@@ -24,11 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.text import BLOCK_BYTES, byte_blocks, split_words
+from ledgerloom.llm.text import byte_blocks, split_words
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
+# Pieces that wait to be handed over, each of up to a full sequence of ids.
+ROWS = 512
 # The vocabulary's split of a lower-case word into parts, for ASCII and the small Latin letters of code page 1.
 _PARTS = re.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\n a-z0-9ß-öø-ÿ]+")
 _PLAIN = re.compile(r"[\x21-\x7Eß-öø-ÿ]+")
@@ -51,7 +53,7 @@ class WordTokenizer:
     and forgotten once there are more than ``most_words``.
     """
 
-    def __init__(self, path: str, most_words: int = 1 << 20, most_parts: int = 1 << 17):
+    def __init__(self, path: str, most_words: int = 1 << 18, most_parts: int = 1 << 16):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.most_words, self.most_parts = most_words, most_parts
@@ -103,7 +105,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of every text, in order; null is empty."""
-        for _, _, data, bounds in byte_blocks(texts, 2 * BLOCK_BYTES):
+        for _, _, data, bounds in byte_blocks(texts):
             words = split_words(data, bounds, lower=False)
             distinct, where, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             new = ~self._knows(distinct)
@@ -235,7 +237,7 @@ def pack_sequences(
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
                 packer.add(doc_id, np.concatenate([ids, end]))
-                if len(packer.rows) >= 4096:
+                if len(packer.rows) >= ROWS:
                     yield _rows(packer)
         packer.finish()
         yield _rows(packer)
