@@ -21,8 +21,14 @@ from ledgerloom.llm.tables import read, stored
 from ledgerloom.llm.toxicity import drop_toxic, learn_lexicon
 
 
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Whole texts are long: 1,000 rows at a time bound what waits between Spark and its Python workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon learned from the labels does not find toxic."""
+    hand_over_few_texts(spark)
     return drop_toxic(docs, learn_lexicon(docs, read(spark, sf_dir, "labels")))
 
 
@@ -48,8 +54,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of training sequences with their token ids; the vocabulary lies in the folder TOKENIZER_DIR."""
-    # Whole texts are long: fewer of them at a time bound what waits between Spark and its Python workers.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    hand_over_few_texts(spark)
     return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
