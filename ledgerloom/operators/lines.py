@@ -151,9 +151,7 @@ def invoice_sales_lines(
         salt_by=LINE_KEY, settings=settings,
     )
     # The line's own account, else the item's income, expense, asset account.
-    account = F.when(F.col("account_id").isNull(), F.coalesce("it_income", "it_expense", "it_asset")).otherwise(
-        F.col("account_id")
-    )
+    account = F.coalesce("account_id", "it_income", "it_expense", "it_asset")
     return j.select(
         "source_relation",
         "transaction_id",

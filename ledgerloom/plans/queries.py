@@ -250,13 +250,13 @@ def accounting_equation_check(spark: SparkSession, source_dir: str) -> DataFrame
 def key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing entity keys in staged tables and missing or repeated report keys."""
     b = _build(spark, source_dir)
-    return checks.key_checks(b.sources.all_tables(), b.general_ledger, b.cash_flow_statement)
+    return checks.key_checks(b.sources.all_tables(), b.ledger_entries, b.cash_flow_statement)
 
 
 def ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger amounts that disagree with amounts re-derived from the postings."""
     b = _build(spark, source_dir)
-    return checks.ledger_reconciliation(b.all_postings, b.general_ledger, b.account_classifications)
+    return checks.ledger_reconciliation(b.all_postings, b.ledger_entries, b.account_classifications)
 
 
 def statement_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
