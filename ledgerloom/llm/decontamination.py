@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import byte_blocks, mix, sequences, split_words
+from ledgerloom.llm.workers import frees_memory
 
 BITS = 128
 BLOCK = 8
@@ -132,6 +133,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, length: int = 5, leas
     """
 
     def search(items: list[tuple[int, str]]):
+        @frees_memory
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(items, length)
             for batch in batches:

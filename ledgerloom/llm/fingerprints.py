@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgerloom.llm.text import byte_blocks, span_hashes
+from ledgerloom.llm.workers import frees_memory
 
 WINDOW = 32
 OFTEN = 8
@@ -67,6 +68,7 @@ def _windows(bounds: np.ndarray, n: int) -> np.ndarray:
 def entropy_ranks(documents: DataFrame) -> np.ndarray:
     """Rank of every entropy level over all windows of all texts; the rarest level has rank 0."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS + 1, dtype=np.int64)
         for batch in batches:
@@ -177,6 +179,7 @@ def fingerprint(documents: DataFrame, ranks: np.ndarray, versions: list[str] | N
     for name in texts[1:]:
         schema = schema.add(f"{name}_fingerprint", StringType()).add(f"near_{name}", DoubleType())
 
+    @frees_memory
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, *rest = (digests(batch.column(i), ranks) for i in range(len(texts)))

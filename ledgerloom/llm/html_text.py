@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import stored
+from ledgerloom.llm.workers import frees_memory
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -110,6 +111,7 @@ def _token(path: str, text: str) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
+@frees_memory
 def _template_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokens of each page outside its article, with their number; a page in the article alone has none."""
     for batch in batches:
@@ -158,6 +160,7 @@ def host_templates(pages: DataFrame, least_pages: int = 3, least_share: float =
     )
 
 
+@frees_memory
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []

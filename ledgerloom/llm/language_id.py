@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.workers import frees_memory
+
 STRETCH = 64
 BLOCK_CHARS = 1 << 20
 UNKNOWN = "und"
@@ -172,6 +174,7 @@ def identify_language(documents: DataFrame, samples: dict[str, str]) -> DataFram
     are ignored; without samples every text is ``und``.
     """
 
+    @frees_memory
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _parser(samples)
         for batch in batches:

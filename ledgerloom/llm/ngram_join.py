@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.components import connected_components, forest
 from ledgerloom.llm.tables import stored
 from ledgerloom.llm.text import byte_blocks, distinct_per_text, mix, shingles, split_words
+from ledgerloom.llm.workers import frees_memory
 
 SLOT_BITS = 20
 RANGES = 64
@@ -59,6 +60,7 @@ class Similarity:
 def common_levels(documents: DataFrame, length: int) -> np.ndarray:
     """How common the n-grams of each hash slot are, as powers of two beyond the usual count; most are 0."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
         for batch in batches:
@@ -113,6 +115,7 @@ def _marks(bounds: np.ndarray, codes: np.ndarray) -> list[bytes]:
 def _describe(rule: Similarity, levels: np.ndarray):
     """Size, a key that equal sets share, the marks and the first n-grams of every text."""
 
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, marks, firsts = [], [], [], []
@@ -139,6 +142,7 @@ _DEALT = {"gram": "<u8", "holder": "<i4", "place": "<i4", "doc": "<i8", "size":
 def _deal(parts: int):
     """Send the first n-grams of each batch of sets to their parts, many in a row, with the documents they are of."""
 
+    @frees_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
@@ -336,6 +340,7 @@ def link_similar(documents: DataFrame, length: int = 5, percent: int = 80) -> Da
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks"
     ), "gram-clusters")
 
+    @frees_memory
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = []

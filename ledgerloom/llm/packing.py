@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.text import byte_blocks, split_words
+from ledgerloom.llm.workers import frees_memory
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -230,6 +231,7 @@ def pack_sequences(
     rows.  Other columns are ignored.
     """
 
+    @frees_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
         packer = Packer(capacity, pool, TaskContext.get().partitionId() << 40)

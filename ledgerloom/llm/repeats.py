@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import byte_blocks, mix, sequences, split_words, whole_runs
+from ledgerloom.llm.workers import frees_memory
 
 SEED = 4
 GROUP_CHARS = 12_000_000
@@ -102,6 +103,7 @@ _ROWS = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("runs", pa.binary
 
 
 def _settle_batch(length: int, parts: int):
+    @frees_memory
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             doc, key = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
@@ -168,6 +170,7 @@ def _settle_part(table: pa.Table) -> pa.Table:
 
 
 def _remove(length: int):
+    @frees_memory
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, texts, before, removed = batch.column(2).to_pylist(), [], [], []

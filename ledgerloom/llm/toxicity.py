@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.workers import frees_memory
+
 # Digits and signs that are written for letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "|": "l"}
 # Cyrillic and Greek letters that look like Latin ones.
@@ -92,6 +94,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     columns are ignored.
     """
 
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
@@ -105,6 +108,7 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon, least: float = 0.5) -> Da
     """The rows, with all their columns, whose ``text`` scores less than ``least``."""
     place = documents.columns.index("text")
 
+    @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
@@ -115,6 +119,7 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon, least: float = 0.5) -> Da
     return documents.mapInArrow(keep, documents.schema)
 
 
+@frees_memory
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and clean documents per term of a batch: whole words end in a space, beginnings do not."""
     for batch in batches:
