@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY
+from ledgerloom.functions.money import CONVERTED, MONEY
 from ledgerloom.sources.schemas import ENTITIES
 
 TOLERANCE = "0.01"
@@ -248,6 +248,60 @@ def amount_drift(old: Mapping[str, tuple[DataFrame, str, str]], new: Mapping[str
     return out
 
 
+def _settled(rows: DataFrame, day: str, exclude_types: Sequence[str], ignore_from: dt.date | str | None) -> DataFrame:
+    """Rows of a known account type that is not excluded, dated before ``ignore_from``."""
+    kept = rows.where(F.col("account_type").isNotNull() & ~F.col("account_type").isin(*exclude_types))
+    if ignore_from is None:
+        return kept
+    return kept.where(F.coalesce(F.col(day) < F.lit(ignore_from).cast("date"), F.lit(True)))
+
+
+def _drifted(old: DataFrame, new: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Keys in one side only, or with a measure that differs by a cent or more; ``old_`` and ``new_`` values side by side."""
+    o = old.select(*[F.col(k).alias(f"_o_{k}") for k in keys], *[F.col(m).alias(f"old_{m}") for m in measures],
+                   F.lit(True).alias("_old"))
+    n = new.select(*[F.col(k).alias(f"_n_{k}") for k in keys], *[F.col(m).alias(f"new_{m}") for m in measures],
+                   F.lit(True).alias("_new"))
+    same = [F.col(f"_o_{k}").eqNullSafe(F.col(f"_n_{k}")) for k in keys]
+    differs = F.col("_old").isNull() | F.col("_new").isNull()
+    for m in measures:
+        differs = differs | (F.abs(F.col(f"old_{m}") - F.col(f"new_{m}")) >= _tol())
+    return o.join(n, same, "full_outer").where(differs).select(
+        *[F.coalesce(f"_o_{k}", f"_n_{k}").alias(k) for k in keys],
+        *[f"{side}_{m}" for m in measures for side in ("old", "new")],
+    )
+
+
+def ledger_transaction_drift(
+    old: DataFrame, new: DataFrame, exclude_types: Sequence[str] = (), ignore_from: dt.date | str | None = None
+) -> DataFrame:
+    """Documents whose signed ledger amounts differ between two builds."""
+    keys = ["source_relation", "transaction_source", "transaction_id"]
+
+    def totals(entries: DataFrame) -> DataFrame:
+        return _settled(entries, "transaction_date", exclude_types, ignore_from).groupBy(*keys).agg(
+            F.coalesce(F.sum("adjusted_amount"), F.lit(0)).cast(MONEY).alias("amount"),
+            F.coalesce(F.sum("adjusted_converted_amount"), F.lit(0)).cast(CONVERTED).alias("converted_amount"),
+        )
+
+    return _drifted(totals(old), totals(new), keys, ["amount", "converted_amount"])
+
+
+def period_balance_drift(
+    old: DataFrame, new: DataFrame, exclude_types: Sequence[str] = (), ignore_from: dt.date | str | None = None
+) -> DataFrame:
+    """Account series and months whose net change differs between two builds of the ledger by period."""
+    keys = ["source_relation", "account_id", "class_id", "period_first_day"]
+
+    def changes(by_period: DataFrame) -> DataFrame:
+        return _settled(by_period, "period_first_day", exclude_types, ignore_from).select(
+            *keys, F.col("period_net_change").alias("net_change"),
+            F.col("period_net_converted_change").alias("net_converted_change"),
+        )
+
+    return _drifted(changes(old), changes(new), keys, ["net_change", "net_converted_change"])
+
+
 def row_counts(reports: Mapping[str, DataFrame], alias: str) -> DataFrame:
     """One row per report with its row count, as a DataFrame (nothing collected)."""
     out = None
@@ -293,7 +347,9 @@ __all__ = [
     "amount_drift",
     "key_checks",
     "ledger_reconciliation",
+    "ledger_transaction_drift",
     "line_key_reconciliation",
+    "period_balance_drift",
     "row_count_drift",
     "snapshot_diff",
     "source_freshness",

@@ -396,3 +396,25 @@ def credit_memo_lines(
     """Credit memo lines, negative, totals too; quantities keep their sign."""
     return _sales_side_lines(memos, "credit_memo_id", "credit_memo", memo_lines, items, settings,
                              F.coalesce("sales_item_account_id", "it_income", "it_asset", "it_expense"), F.lit(-1))
+
+
+def with_department_names(
+    rows: DataFrame, departments: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Add ``department_name``, the full name of the row's live department."""
+    names = departments.select("source_relation", "department_id", F.col("fully_qualified_name").alias("department_name"))
+    return dimension_join(rows, names, ["source_relation", "department_id"], settings=settings)
+
+
+def department_totals(
+    enhanced: DataFrame, departments: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Monthly expenses and sales per department and document kind."""
+    key = ["source_relation", "department_id", "transaction_source", "transaction_type", "period_first_day"]
+    totals = enhanced.withColumn("period_first_day", F.trunc("transaction_date", "month").cast("date")).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("amount"),
+        F.coalesce(F.sum("converted_amount"), F.lit(0)).cast(CONVERTED).alias("converted_amount"),
+    )
+    named = with_department_names(totals, departments, settings)
+    return named.select(*key[:2], "department_name", *key[2:], "line_count", "amount", "converted_amount")

@@ -63,6 +63,16 @@ def monthly_totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def stored_monthly_totals(entries: DataFrame) -> DataFrame:
+    """``monthly_totals``, checkpointed to the shared folder (runs one job).
+
+    The span bounds, the series list and the values all read this small table,
+    so the ledger itself is read a single time.
+    """
+    checkpoint_root(entries.sparkSession)
+    return monthly_totals(entries).checkpoint(eager=True)
+
+
 def month_spine(monthly: DataFrame) -> DataFrame:
     """Every month of the span (all companies together) for every series.
 
@@ -83,15 +93,8 @@ def month_spine(monthly: DataFrame) -> DataFrame:
     )
 
 
-def ledger_period_balances(entries: DataFrame, classifications: DataFrame) -> DataFrame:
-    """Gap-filled monthly balances of the real account series.
-
-    The monthly totals feed three consumers (span bounds, series, values), so
-    they are checkpointed to the shared checkpoint folder once: the ledger is
-    read a single time and the small table is reused.
-    """
-    checkpoint_root(entries.sparkSession)
-    monthly = monthly_totals(entries).checkpoint(eager=True)
+def ledger_period_balances(monthly: DataFrame, classifications: DataFrame) -> DataFrame:
+    """Gap-filled monthly balances of the real account series, from ``stored_monthly_totals`` of the ledger."""
     spine = month_spine(monthly)
     m = monthly.select(
         F.col("source_relation").alias("_m_company"),

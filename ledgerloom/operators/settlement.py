@@ -262,3 +262,84 @@ def document_conversion(
         )
         out = p if out is None else out.unionByName(p)
     return out
+
+
+# First and last day overdue of each column of the aging report.
+AGING_COLUMNS = {
+    "not_due": (None, 0),
+    "overdue_1_30": (1, 30),
+    "overdue_31_60": (31, 60),
+    "overdue_61_90": (61, 90),
+    "overdue_over_90": (91, None),
+}
+
+
+def payables_receivables_aging(
+    bill_rows: DataFrame,
+    invoice_rows: DataFrame,
+    vendors: DataFrame,
+    customers: DataFrame,
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
+    """Open balances per party and currency, split by how long they are overdue on ``as_of`` (today by default).
+
+    Negative balances count; a document without a due date is not due.  Names
+    are joined after the sums, so the join sees one row per party and currency.
+    """
+    documents = bill_rows.withColumn("transaction_with", F.lit("vendor")).unionByName(
+        invoice_rows.withColumn("transaction_with", F.lit("customer"))
+    )
+    as_of_col = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    days = F.coalesce(F.datediff(as_of_col, F.col("due_date")), F.lit(0))
+    sums = []
+    for name, (first, last) in AGING_COLUMNS.items():
+        within = (days >= first if first is not None else F.lit(True)) & (days <= last if last is not None else F.lit(True))
+        sums.append(F.sum(F.when(within, F.col("current_balance")).otherwise(F.lit(0))).cast(MONEY).alias(name))
+    key = ["source_relation", "transaction_with", "party_id", "currency_id"]
+    aged = documents.where(F.col("current_balance") != 0).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("document_count"), *sums, F.sum("current_balance").cast(MONEY).alias("total_balance")
+    )
+    parties = vendors.select(
+        "source_relation", F.lit("vendor").alias("transaction_with"), F.col("vendor_id").alias("party_id"),
+        F.col("display_name").alias("party_name"),
+    ).unionByName(customers.select(
+        "source_relation", F.lit("customer").alias("transaction_with"), F.col("customer_id").alias("party_id"),
+        F.col("fully_qualified_name").alias("party_name"),
+    ))
+    return aged.join(parties, key[:3], "left").select(
+        *key, "party_name", "document_count", *AGING_COLUMNS, "total_balance"
+    )
+
+
+def estimate_billing(estimates: DataFrame, links: DataFrame, invoice_rows: DataFrame) -> DataFrame:
+    """One row per live estimate with what its linked invoices billed and received.
+
+    Repeated links count once.  An invoice linked to several estimates counts
+    in full for each of them.
+    """
+    key = ["source_relation", "estimate_id"]
+    billed = (
+        links.select(*key, F.col("invoice_id").alias("transaction_id"))
+        .distinct()
+        .join(invoice_rows.withColumnRenamed("transaction_date", "_invoiced_on"), ["source_relation", "transaction_id"])
+        .groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("_invoices"),
+            F.min("_invoiced_on").alias("first_invoice_date"),
+            F.sum("total_converted_amount").cast(CONVERTED).alias("_invoiced"),
+            F.sum("total_current_converted_payment").cast(CONVERTED).alias("_paid"),
+        )
+    )
+    return estimates.join(billed, key, "left").select(
+        *key,
+        "doc_number",
+        "customer_id",
+        "transaction_date",
+        F.col("transaction_status").alias("estimate_status"),
+        F.col("total_amount").cast(MONEY).alias("estimate_total_amount"),
+        convert("total_amount", "exchange_rate").alias("estimate_total_converted_amount"),
+        F.coalesce("_invoices", F.lit(0)).cast("bigint").alias("invoice_count"),
+        "first_invoice_date",
+        F.coalesce("_invoiced", F.lit(0)).cast(CONVERTED).alias("invoiced_converted_amount"),
+        F.coalesce("_paid", F.lit(0)).cast(CONVERTED).alias("paid_converted_amount"),
+    )

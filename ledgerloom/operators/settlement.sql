@@ -84,3 +84,55 @@ union all
 select 'bill_payment', source_relation, bill_payment_id, currency_id, exchange_rate, total_amount,
        cast(total_amount * coalesce(exchange_rate, 1) as decimal(26,8))
 from stg_bill_payments
+
+-- view: payables_receivables_aging
+-- uses: bill_settlement, invoice_settlement, stg_vendor_list, stg_customer_list
+select d.source_relation, d.transaction_with, d.party_id, d.currency_id,
+    any_value(coalesce(v.display_name, c.fully_qualified_name)) as party_name,
+    count(*) as document_count,
+    cast(sum(case when late <= 0 then current_balance else 0 end) as decimal(19, 4)) as not_due,
+    cast(sum(case when late between 1 and 30 then current_balance else 0 end) as decimal(19, 4)) as overdue_1_30,
+    cast(sum(case when late between 31 and 60 then current_balance else 0 end) as decimal(19, 4)) as overdue_31_60,
+    cast(sum(case when late between 61 and 90 then current_balance else 0 end) as decimal(19, 4)) as overdue_61_90,
+    cast(sum(case when late > 90 then current_balance else 0 end) as decimal(19, 4)) as overdue_over_90,
+    cast(sum(current_balance) as decimal(19, 4)) as total_balance
+from (
+    select *, coalesce(date_diff('day', due_date, date '2026-12-31'), 0) as late
+    from (
+        select source_relation, 'vendor' as transaction_with, party_id, currency_id, due_date, current_balance
+        from bill_settlement
+        union all
+        select source_relation, 'customer', party_id, currency_id, due_date, current_balance from invoice_settlement
+    )
+    where current_balance <> 0
+) d
+left join stg_vendor_list v
+    on d.transaction_with = 'vendor' and v.source_relation = d.source_relation and v.vendor_id = d.party_id
+left join stg_customer_list c
+    on d.transaction_with = 'customer' and c.source_relation = d.source_relation and c.customer_id = d.party_id
+group by all
+
+-- view: estimate_billing
+-- uses: invoice_settlement
+select e.source_relation, cast(e.id as varchar) as estimate_id, e.doc_number,
+    cast(e.customer_id as varchar) as customer_id, e.transaction_date, e.transaction_status as estimate_status,
+    cast(e.total_amount as decimal(19, 4)) as estimate_total_amount,
+    cast(cast(e.total_amount as decimal(19, 4)) * cast(coalesce(e.exchange_rate, 1) as decimal(18, 8))
+        as decimal(26, 8)) as estimate_total_converted_amount,
+    coalesce(b.invoices, 0) as invoice_count, b.first_invoice_date,
+    cast(coalesce(b.invoiced, 0) as decimal(26, 8)) as invoiced_converted_amount,
+    cast(coalesce(b.paid, 0) as decimal(26, 8)) as paid_converted_amount
+from other_documents e
+left join (
+    select l.source_relation, l.estimate_id, count(*) as invoices, min(i.transaction_date) as first_invoice_date,
+        sum(i.total_converted_amount) as invoiced, sum(i.total_current_converted_payment) as paid
+    from (
+        select distinct source_relation, estimate_id, document_id
+        from other_document_lines
+        where line_type = 'invoice_estimate' and _deleted is not true
+    ) l
+    join invoice_settlement i
+        on i.source_relation = l.source_relation and i.transaction_id = cast(l.document_id as varchar)
+    group by all
+) b on b.source_relation = e.source_relation and b.estimate_id = e.id
+where e.document_type = 'estimate' and e._deleted is not true

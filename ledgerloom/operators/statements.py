@@ -190,3 +190,26 @@ def income_statement_totals(
             F.sum("period_net_converted_change").cast(CONVERTED).alias("ending_converted_balance"),
         )
     )
+
+
+def trial_balance(postings: DataFrame, classifications: DataFrame) -> DataFrame:
+    """Debit and credit totals of every account that has legs.
+
+    Legs without an account form a row of their own per company.  Sums come
+    first, so account details join one row per account.
+    """
+
+    def total(amount: str, side: str, dtype) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("transaction_type") == side, F.col(amount))), F.lit(0)).cast(dtype)
+
+    totals = postings.groupBy("source_relation", "account_id").agg(
+        total("amount", "debit", MONEY).alias("debit_total"),
+        total("amount", "credit", MONEY).alias("credit_total"),
+        total("converted_amount", "debit", CONVERTED).alias("converted_debit_total"),
+        total("converted_amount", "credit", CONVERTED).alias("converted_credit_total"),
+    )
+    details = ["account_number", "account_name", "account_type", "account_class"]
+    key = ["source_relation", "account_id"]
+    return totals.join(classifications.select(*key, *details), key, "left").select(
+        *key, *details, "debit_total", "credit_total", "converted_debit_total", "converted_credit_total"
+    )

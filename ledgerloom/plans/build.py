@@ -15,8 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
-from ledgerloom.operators import accounts, ledger, lines, periods, postings, settlement, statements
-from ledgerloom.session import checkpoint_root
+from ledgerloom.operators import accounts, ledger, lines, overrides, periods, postings, settlement, statements
+from ledgerloom.session import new_work_folder
 from ledgerloom.sources.staging import Sources
 
 
@@ -26,9 +26,19 @@ SALES_KINDS = ("invoice", "sales_receipt", "refund_receipt", "credit_memo")
 
 
 class LedgerBuild:
-    def __init__(self, sources: Sources, settings: LedgerSettings = DEFAULT_SETTINGS):
+    """``ordinal_overrides`` and ``cash_flow_overrides`` (see ``sources.overrides``) replace the built-in rules."""
+
+    def __init__(
+        self,
+        sources: Sources,
+        settings: LedgerSettings = DEFAULT_SETTINGS,
+        ordinal_overrides: DataFrame | None = None,
+        cash_flow_overrides: DataFrame | None = None,
+    ):
         self.sources = sources
         self.settings = settings
+        self.ordinal_overrides = ordinal_overrides
+        self.cash_flow_overrides = cash_flow_overrides
 
     # dimensions -----------------------------------------------------------
     @cached_property
@@ -163,26 +173,33 @@ class LedgerBuild:
 
     @cached_property
     def stored_entries(self) -> DataFrame:
-        """Ledger entries checkpointed to the shared folder (runs one job).
+        """Ledger entries written to the shared folder and read back (runs one job).
 
         The running balances read the entries twice (windows and per-document
-        totals); reading a checkpoint avoids posting every document twice and
-        cuts the lineage of everything built on the ledger.
+        totals); reading Parquet avoids posting every document twice, skips
+        the columns a reader does not need and cuts the lineage of everything
+        built on the ledger.
         """
-        checkpoint_root(self.ledger_entries.sparkSession)
-        return self.ledger_entries.checkpoint(eager=True)
+        spark = self.ledger_entries.sparkSession
+        folder = new_work_folder(spark, "ledger_entries")
+        self.ledger_entries.write.parquet(folder)
+        return spark.read.schema(self.ledger_entries.schema).parquet(folder)
 
     @cached_property
     def general_ledger(self) -> DataFrame:
         return ledger.with_running_balances(self.stored_entries)
 
+    @cached_property
+    def monthly_totals(self) -> DataFrame:
+        return periods.stored_monthly_totals(self.ledger_entries)
+
     @cached_property
     def month_spine(self) -> DataFrame:
-        return periods.month_spine(periods.monthly_totals(self.ledger_entries))
+        return periods.month_spine(self.monthly_totals)
 
     @cached_property
     def ledger_period_balances(self) -> DataFrame:
-        return periods.ledger_period_balances(self.ledger_entries, self.account_classifications)
+        return periods.ledger_period_balances(self.monthly_totals, self.account_classifications)
 
     @cached_property
     def retained_earnings(self) -> DataFrame:
@@ -190,7 +207,10 @@ class LedgerBuild:
 
     @cached_property
     def general_ledger_by_period(self) -> DataFrame:
-        return periods.general_ledger_by_period(self.ledger_period_balances, self.retained_earnings)
+        by_period = periods.general_ledger_by_period(self.ledger_period_balances, self.retained_earnings)
+        if self.ordinal_overrides is None:
+            return by_period
+        return overrides.statement_ordinals(by_period, self.ordinal_overrides, self.settings)
 
     # statements -----------------------------------------------------------
     @cached_property
@@ -203,7 +223,14 @@ class LedgerBuild:
 
     @cached_property
     def cash_flow_statement(self) -> DataFrame:
-        return statements.cash_flow_statement(self.balance_sheet)
+        if self.cash_flow_overrides is None:
+            return statements.cash_flow_statement(self.balance_sheet)
+        typed = overrides.cash_flow_types(self.balance_sheet, self.cash_flow_overrides, self.settings)
+        return statements.cash_flow_statement(self.balance_sheet, typed)
+
+    @cached_property
+    def trial_balance(self) -> DataFrame:
+        return statements.trial_balance(self.all_postings, self.account_classifications)
 
     def balance_sheet_totals(self, as_of: dt.date | str | None = None) -> DataFrame:
         return statements.balance_sheet_totals(self.general_ledger_by_period, as_of)
@@ -267,7 +294,15 @@ class LedgerBuild:
 
     @cached_property
     def expenses_sales_enhanced(self) -> DataFrame:
-        return lines.expenses_sales_enhanced(self.expense_lines, self.sales_lines)
+        both = lines.expenses_sales_enhanced(self.expense_lines, self.sales_lines)
+        if not self.settings.use_departments:
+            return both
+        return lines.with_department_names(both, self.sources["departments"], self.settings)
+
+    @cached_property
+    def department_expenses_sales(self) -> DataFrame:
+        both = lines.expenses_sales_enhanced(self.expense_lines, self.sales_lines)
+        return lines.department_totals(both, self.sources["departments"], self.settings)
 
     # payables and receivables ---------------------------------------------
     @cached_property
@@ -293,6 +328,17 @@ class LedgerBuild:
             s["addresses"] if st.use_addresses else None,
         )
 
+    def payables_receivables_aging(self, as_of: dt.date | str | None = None) -> DataFrame:
+        s = self.sources
+        return settlement.payables_receivables_aging(
+            self.bill_settlement, self.invoice_settlement, s["vendor_list"], s["customer_list"], as_of
+        )
+
+    @cached_property
+    def estimate_billing(self) -> DataFrame:
+        s = self.sources
+        return settlement.estimate_billing(s["estimates"], s["invoice_linked_txns"], self.invoice_settlement)
+
     @cached_property
     def document_conversion(self) -> DataFrame:
         s = self.sources

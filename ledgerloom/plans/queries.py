@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.config import DEFAULT_SETTINGS, LedgerSettings
+from ledgerloom.config import ALL_KINDS, DEFAULT_SETTINGS, LedgerSettings
 from ledgerloom.operators import checks
 from ledgerloom.plans import refresh
 from ledgerloom.plans.build import LedgerBuild
@@ -189,6 +189,14 @@ def income_statement_totals(
     return _build(spark, source_dir).income_statement_totals(start, end)
 
 
+def trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debit and credit totals of every account over all document kinds, bundles and invoice taxes included."""
+    settings = LedgerSettings(
+        posting_sources=ALL_KINDS, tax_posting_sources=("invoice",), use_tax_agencies=True, expand_invoice_bundles=True
+    )
+    return _build(spark, source_dir, settings).trial_balance
+
+
 # Lines ---------------------------------------------------------------------------
 
 def bill_expense_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,6 +224,11 @@ def expenses_sales_enhanced(spark: SparkSession, source_dir: str, target: str |
     return _written(_build(spark, source_dir).expenses_sales_enhanced, "expenses_sales_enhanced", target)
 
 
+def department_expenses_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly expenses and sales per department, over the lines of every document kind."""
+    return _build(spark, source_dir, LedgerSettings(posting_sources=ALL_KINDS)).department_expenses_sales
+
+
 # Payables and receivables -------------------------------------------------------
 
 def bill_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,6 +248,18 @@ def ap_ar_enhanced(
     return _written(_build(spark, source_dir).ap_ar_enhanced(as_of), "ap_ar_enhanced", target)
 
 
+def payables_receivables_aging(
+    spark: SparkSession, source_dir: str, as_of: dt.date | str = "2026-12-31"
+) -> DataFrame:
+    """What each customer owes and each vendor is owed, by how long it is overdue."""
+    return _build(spark, source_dir).payables_receivables_aging(as_of)
+
+
+def estimate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every estimate with what its invoices billed and received."""
+    return _build(spark, source_dir).estimate_billing
+
+
 # Checks --------------------------------------------------------------------------
 
 def unbalanced_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -226,7 +226,7 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
         ("quantity", D), ("unit_price", D), ("_synced", TS),
     ),
     "estimates": _schema(
-        ("id", L), ("source_relation", S), ("transaction_date", DT), ("due_date", DT), ("currency_id", S),
+        ("id", L), ("source_relation", S), ("doc_number", S), ("transaction_date", DT), ("due_date", DT), ("currency_id", S),
         ("exchange_rate", D), ("total_amount", D), ("transaction_status", S), ("customer_id", L), ("class_id", L),
         ("department_id", L), ("created_at", TS), *COMMON_TAIL,
     ),

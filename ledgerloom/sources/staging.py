@@ -31,19 +31,36 @@ class SchemaMismatch(ValueError):
     """A raw file holds a declared column in a type that cannot be staged."""
 
 
-Location = str | Mapping[str, str]
+@dataclass(frozen=True)
+class CatalogTables:
+    """Raw tables in the session's catalog: ``names`` gives full names, all others are ``prefix`` and the raw name."""
+
+    prefix: str = ""
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def name(self, table: str) -> str:
+        return self.names.get(table, f"{self.prefix}{table}")
+
+
+Location = str | CatalogTables | Mapping[str, str | CatalogTables]
 
 
 def raw_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
-def _landed(spark: SparkSession, location: str, table: str) -> DataFrame:
+def _open(spark: SparkSession, location: str | CatalogTables, table: str) -> DataFrame:
+    if isinstance(location, CatalogTables):
+        return spark.table(location.name(table))
+    return spark.read.parquet(raw_path(location, table))
+
+
+def _landed(spark: SparkSession, location: str | CatalogTables, table: str) -> DataFrame:
     """The landed rows of a table; a kind that shares a table is filtered from it in the scan."""
     if table not in SHARED_TABLES:
-        return spark.read.parquet(raw_path(location, table))
+        return _open(spark, location, table)
     landed, column, kind, document_id = SHARED_TABLES[table]
-    rows = spark.read.parquet(raw_path(location, landed)).where(F.col(column) == kind)
+    rows = _open(spark, location, landed).where(F.col(column) == kind)
     if table == "transfers":
         return rows.withColumnRenamed("total_amount", "amount")
     return live(rows).withColumnRenamed("document_id", document_id) if document_id else rows
@@ -52,11 +69,11 @@ def _landed(spark: SparkSession, location: str, table: str) -> DataFrame:
 def read_raw(spark: SparkSession, location: Location, table: str) -> DataFrame:
     """Read one raw table, conformed to its declared schema.
 
-    ``location`` is a folder holding ``<table>.parquet`` for every company, or
-    a mapping from company tag to such a folder; in the latter case rows are
-    tagged with their company and the folders are stacked by column name.
+    ``location`` is a folder holding ``<table>.parquet`` for every company,
+    ``CatalogTables``, or a mapping from company tag to either; in the last
+    case rows are tagged with their company and stacked by column name.
     """
-    if isinstance(location, str):
+    if not isinstance(location, Mapping):
         return conform(_landed(spark, location, table), table)
     parts = []
     for company, path in location.items():
