@@ -119,12 +119,12 @@ def _settle_batch(length: int, parts: int):
             runs["anchor"], runs["doc"], runs["key"] = anchor[begin], doc[row[begin]], key[row[begin]]
             runs["start"], runs["n"] = start[begin], np.diff(np.append(begin, len(row)))
             part = (mix(runs["anchor"]) % np.uint64(parts)).astype(np.int64)
-            hashes, of_window = (window & np.uint64(0xFFFFFFFF)).astype("<u4"), np.repeat(part, runs["n"])
+            of_window = np.repeat(part, runs["n"])
             by_run, by_window = np.argsort(part, kind="stable"), np.argsort(of_window, kind="stable")
             for p in np.unique(part).tolist():
                 a, b = np.searchsorted(part[by_run], [p, p + 1])
                 c, d = np.searchsorted(of_window[by_window], [p, p + 1])
-                rows.append((p, 0, _columns(runs[by_run[a:b]]), hashes[by_window[c:d]].tobytes()))
+                rows.append((p, 0, _columns(runs[by_run[a:b]]), window[by_window[c:d]].astype("<u8").tobytes()))
             yield pa.RecordBatch.from_pylist([dict(zip(_ROWS.names, r)) for r in rows], schema=_ROWS)
 
     return settle
@@ -155,15 +155,14 @@ def _settle_part(table: pa.Table) -> pa.Table:
     if not len(table):
         return settled
     runs = np.concatenate([_runs(x) for x in table["runs"].to_pylist()])
-    hashes = np.concatenate([np.frombuffer(x, dtype="<u4") for x in table["hashes"].to_pylist()])
+    window = np.concatenate([np.frombuffer(x, dtype="<u8") for x in table["hashes"].to_pylist()])
     # an anchor that one run holds has no partner
     _, which, times = np.unique(runs["anchor"], return_inverse=True, return_counts=True)
     seen = times[which] > 1
-    hashes = hashes[np.repeat(seen, runs["n"])]
+    window = window[np.repeat(seen, runs["n"])]
     runs = runs[seen]
     of = np.repeat(np.arange(len(runs)), runs["n"])
     start = runs["start"][of] + np.arange(len(of)) - np.repeat(np.cumsum(runs["n"]) - runs["n"], runs["n"])
-    window = mix(runs["anchor"][of] + mix(hashes.astype(np.uint64) + np.uint64(1)))
     first = _firsts(window, [runs["doc"][of], runs["key"][of], start])
     rows = list(_intervals(runs["key"][of][~first], start[~first]))
     return pa.concat_tables([settled, pa.Table.from_pylist([dict(zip(_REMOVED.names, r)) for r in rows], schema=_REMOVED)])

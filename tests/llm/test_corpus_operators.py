@@ -88,6 +88,13 @@ def test_repeated_passages_keep_their_first_place(documents, corpus):
     assert got == expected
 
 
+def test_passages_are_repeats_only_if_all_words_agree(spark):
+    # the hashes of these two passages of 20 words agree in their low 32 bits
+    start = "the terms of this notice apply to every copy of the work and to all parts of it under "
+    rows = spark.createDataFrame([(1, start + "92990"), (2, start + "118125")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(rows).collect()} == {1: 0, 2: 0}
+
+
 @pytest.mark.parametrize("fan_in", [2, 4])
 def test_repeated_lines_stay_in_the_smallest_document(spark, documents, corpus, monkeypatch, fan_in):
     monkeypatch.setattr(line_dedup.LineIndex.__init__, "__defaults__", (fan_in,))
