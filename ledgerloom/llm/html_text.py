@@ -18,6 +18,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,7 +36,6 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
 # Elements that run inside a line of text; all others begin a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -44,33 +44,68 @@ INLINE = frozenset(
 # Elements without an end tag, or whose end tag is often left out; they hold no other containers.
 LOOSE = frozenset("p li dt dd br hr img input meta link base col source track wbr area embed param tr td th option".split())
 ARTICLE = frozenset(["article", "main"])
-ASIDE_TAGS = frozenset(["head", "nav", "footer", "aside", "form", "button", "menu", "dialog"])
-# Words in class names, ids and roles of containers that hold no article text.
-ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo "
-    "cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices popup promo "
-    "promoted related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+ASIDE_TAGS = frozenset(["head", "nav", "footer", "aside", "button", "menu", "dialog"])
+COMMENT_NAMES = frozenset("comment comments comment-list comments-area comments-section disqus disqus_thread replies respond".split())
+# Class names, ids and roles of containers that hold no article text, unless they hold the article itself.
+ASIDE_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent contentinfo cookie cookies "
+    "cookie-banner cookie-consent cookie-notice footer login masthead menu modal nav navbar navigation newsletter notice "
+    "notices popup promo promoted related related-articles related-posts search share share-buttons sharing sidebar "
+    "site-footer site-header social social-share sponsor sponsored subscribe toolbar widget widget-area".split()
 )
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
+@dataclass
+class _Container:
+    tag: str
+    path: str
+    parent: _Container | None
+    #: The closest article that this is or lies in.
+    article: _Container | None = None
+    aside: bool = False
+    #: Never shown, whatever it holds.
+    closed: bool = False
+    #: Characters of text for which this is the closest article.
+    size: int = 0
+
+
+def _open(tag: str, attributes: str, parent: _Container) -> _Container:
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
+    path = f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}"
+    new = _Container(tag, path, parent)
+    new.article = new if tag in ARTICLE else parent.article
+    if tag not in ("html", "body"):  # themes name the whole page after its parts
+        words = names.split()
+        fixed = tag in ASIDE_TAGS or tag == "header" and not parent.article
+        new.aside = fixed or tag == "form" or not ASIDE_NAMES.isdisjoint(words)
+        new.closed = fixed or tag not in ARTICLE and not COMMENT_NAMES.isdisjoint(words)
+    new.closed = new.closed or parent.closed
+    return new
+
+
+def text_blocks(page: str) -> list[tuple[str, bool, str]]:
     """(container path, whether in an article, text) for each block outside menus, forms, adverts and the like.
 
-    Containers without text directly in them are given with an empty text.
+    Containers without text directly in them are given with an empty text.  The
+    article with the most text is never set aside for the names of the
+    containers around it.
     """
-    open_tags: list[tuple[str, str, bool]] = []
-    articles = hidden = 0
+    top = here = _Container("", "", None)
+    blocks: list[tuple[_Container, str]] = []
+    articles: list[_Container] = []
     parts: list[str] = []
-    path = ""
 
-    def block() -> list[tuple[str, bool, str]]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        return [(path, articles > 0, text)] if text else []
+        if text:
+            blocks.append((here, text))
+            if here.article:
+                here.article.size += len(text)
 
     at = 0
     for found in _MARKUP.finditer(page):
-        if found.start() > at and not hidden:
+        if found.start() > at and not here.closed:
             parts.append(page[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
@@ -78,32 +113,33 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
             parts.append(" ")
         if not tag or tag == "br" or tag in INLINE:
             continue
-        yield from block()
+        end_block()
         if tag in LOOSE:
             continue
         if found["end"]:
-            if any(tag == name for name, _, _ in open_tags):
-                while True:
-                    name, path, aside = open_tags.pop()
-                    articles -= name in ARTICLE
-                    hidden -= aside
-                    if name == tag:
-                        break
+            match = here
+            while match is not top and match.tag != tag:
+                match = match.parent
+            here = match.parent or here
             continue
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(found["attributes"] or "")).lower()
-        aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(_WORD.findall(names))
-        aside = aside or tag == "header" and not articles
-        if tag in ("html", "body"):
-            aside = False  # themes name the whole page after its parts
-        open_tags.append((tag, path, aside))
-        articles += tag in ARTICLE
-        hidden += aside
-        path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-        if not hidden:
-            yield path, articles > 0, ""
-    if not hidden:
+        here = _open(tag, found["attributes"] or "", here)
+        if not here.closed:
+            blocks.append((here, ""))
+            if tag in ARTICLE:
+                articles.append(here)
+    if not here.closed:
         parts.append(page[at:])
-    yield from block()
+    end_block()
+    around = max(articles, key=lambda article: article.size, default=None)
+    while around:
+        around.aside, around = False, around.parent
+    shown = []
+    for of, text in blocks:
+        # a container comes before all that it holds
+        of.aside = of.aside or of.parent is not None and of.parent.aside
+        if not of.aside:
+            shown.append((of.path, of.article is not None, text))
+    return shown
 
 
 def _token(path: str, text: str) -> int:

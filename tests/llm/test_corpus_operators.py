@@ -191,6 +191,15 @@ def test_article_text_of_pages(spark):
     assert got == {k: (t, len(t)) for k, t in expected.items()}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><p>Long story</p></div>", "<article class='post comments-open'>Long story</article>",
+    "<div class='widget'><article>Long story</article></div><div class=widget>Buy</div>", "<form id=f><main>Long story</main></form>",
+    "<article>Long story</article><div id=comments><article>First</article></div>", "<div>Long story</div><div id=comments><article>First</article></div>",
+])
+def test_names_of_containers_do_not_hide_the_article(page):
+    assert [text for _, _, text in html_text.text_blocks(page) if text] == ["Long story"]
+
+
 def test_toxicity_learned_from_labels(spark):
     rows, labels = [], []
     for k in range(400):
