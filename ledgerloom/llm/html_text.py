@@ -3,9 +3,9 @@
 A page is a row of tokens: its containers by path, and its text blocks by
 container and content.  Tokens that share their occurrence vector, so many
 times on this page, so many on that, form an equivalence class.  Classes that
-occur once a page on most pages of a host come from its template, not from its
-articles.  What the template and the page's own markup leave are the slots that
-hold the article.
+occur once a page on most pages of a host, nested in each other in the same way, come
+from its template, not from its articles.  What the template and the page's own
+markup leave are the slots that hold the article.
 
 Occurrence vectors are never built: their hashes add up over pages in a plain
 aggregation, so a host may have any number of pages.
@@ -36,6 +36,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_DIGITS = re.compile(r"\d+")
 # Elements that run inside a line of text; all others begin a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -71,7 +72,8 @@ class _Container:
 
 def _open(tag: str, attributes: str, parent: _Container) -> _Container:
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    path = f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}"
+    # numbers in names often differ by page
+    path = f"{parent.path}/{tag}.{_DIGITS.sub('0', names)}" if names else f"{parent.path}/{tag}"
     new = _Container(tag, path, parent)
     new.article = new if tag in ARTICLE else parent.article
     if tag not in ("html", "body"):  # themes name the whole page after its parts
@@ -147,67 +149,115 @@ def _token(path: str, text: str) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
+def _lists(values: list[list[int]], kind: pa.DataType) -> pa.Array:
+    return pa.array(values, pa.list_(kind))
+
+
+@frees_memory
+def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct tokens of each page in page order, whether they are text (2 in an article), and their number."""
+    for batch in batches:
+        contents, tokens, texts, numbers = [], [], [], []
+        for page in batch.column(1).to_pylist():
+            counts = Counter(text_blocks(page or ""))
+            tokens.append([_token(path, text) for path, _, text in counts])
+            texts.append([(1 + article) if text else 0 for _, article, text in counts])
+            numbers.append(list(counts.values()))
+            contents.append(hash((*tokens[-1], *numbers[-1])))
+        columns = [pa.array(contents, pa.int64()), _lists(tokens, pa.int64()), _lists(texts, pa.int32()), _lists(numbers, pa.int32())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["host", "content", "tokens", "texts", "numbers"])
+
+
 @frees_memory
-def _template_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens of each page outside its article, with their number; a page in the article alone has none."""
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """First and last place, by hash, of every class token on the pages of a batch.
+
+    A place is the slot that a token stands in: before how many tokens of its own
+    class, and after which one of a more frequent class that goes on around it.
+    """
     for batch in batches:
-        hosts, pages, tokens, texts, numbers = [], [], [], [], []
-        for host, page_id, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            counts = Counter((path, text) for path, article, text in text_blocks(page or "") if not article)
-            for (path, text), n in counts.items():
-                hosts.append(host)
-                pages.append(page_id)
-                tokens.append(_token(path, text))
-                texts.append(bool(text))
-                numbers.append(n)
+        found: dict[tuple[str, int], tuple[int, int]] = {}
+        for host, tokens, classes in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            rank = {token: k for k, members in enumerate(classes) for token in members}
+            here = [(token, rank[token]) for token in tokens if token in rank]
+            left = Counter(k for _, k in here)
+            begun: dict[int, int] = {}
+            for i, (token, k) in enumerate(here):
+                around = max((at for other, at in begun.items() if other < k), default=-1)
+                place = hash((left[k], here[around][0] if around >= 0 else 0))
+                low, high = found.get((host, token), (place, place))
+                found[host, token] = min(low, place), max(high, place)
+                begun[k] = i
+                left[k] -= 1
+                if not left[k]:
+                    del begun[k]
         columns = [
-            pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(tokens, pa.int64()),
-            pa.array(texts, pa.bool_()), pa.array(numbers, pa.int64()),
+            pa.array([host for host, _ in found], pa.string()), pa.array([token for _, token in found], pa.int64()),
+            pa.array([low for low, _ in found.values()], pa.int64()), pa.array([high for _, high in found.values()], pa.int64()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, names=["host", "page_id", "token", "is_text", "n"])
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "token", "low", "high"])
 
 
-def host_templates(pages: DataFrame, least_pages: int = 3, least_share: float = 0.5) -> DataFrame:
-    """``template`` per host: the text tokens that its template repeats, from ``(host, page_id, html)``.
+def host_templates(
+    pages: DataFrame, least_pages: int = 3, least_share: float = 0.5, least_article_pages: int = 6
+) -> DataFrame:
+    """``template`` per host: the text tokens that its template repeats, from ``(host, html)``.
 
-    A class of equal occurrence vectors is valid if it has several tokens, each
-    once a page, on at least ``least_pages`` pages and ``least_share`` of the
-    host's pages.  Such classes are few per host, as every page holds them.
+    A class of equal occurrence vectors has several tokens, each once a page, on
+    at least ``least_pages`` pages and ``least_share`` of the host's pages.  Its
+    tokens belong to the template if classes nest there: each stands in the same
+    slot on all pages.  Pages with the same blocks count once.  Text in articles
+    has to recur on ``least_article_pages``, as a few pages may well share a
+    paragraph.
     """
-    rows = pages.select("host", "page_id", "html").mapInArrow(
-        _template_tokens, "host string, page_id long, token long, is_text boolean, n long"
+    rows = pages.select("host", "html").mapInArrow(
+        _page_tokens, "host string, content long, tokens array<long>, texts array<int>, numbers array<int>"
     )
-    tokens = rows.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("occurrences"),
+    rows = stored(rows.dropDuplicates(["host", "content"]), "page-tokens")
+    each = rows.select("host", "content", F.explode(F.arrays_zip("tokens", "texts", "numbers")).alias("at"))
+    tokens = each.groupBy("host", F.col("at.tokens").alias("token")).agg(
+        F.bit_xor("content").alias("occurrences"),
         F.count("*").alias("n_pages"),
-        F.max("n").alias("most"),
-        F.max("is_text").alias("is_text"),
+        F.max("at.numbers").alias("most"),
+        F.max("at.texts").alias("text"),
     )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    sizes = rows.groupBy("host").agg(F.count("*").alias("host_pages"))
     frequent = tokens.where((F.col("n_pages") >= least_pages) & (F.col("most") == 1))
     frequent = frequent.join(sizes, "host").where(F.col("n_pages") >= least_share * F.col("host_pages"))
-    classes = frequent.groupBy("host", "occurrences", "n_pages").agg(
-        F.count("*").alias("n_tokens"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts")
+    is_text = (F.col("text") == 1) | (F.col("text") == 2) & (F.col("n_pages") >= least_article_pages)
+    classes = frequent.groupBy("host", "n_pages", "occurrences").agg(
+        F.sort_array(F.collect_list("token")).alias("members"), F.collect_list(F.when(is_text, F.col("token"))).alias("texts")
     )
-    return (
-        classes.where((F.col("n_tokens") > 1) & (F.size("texts") > 0))
-        .groupBy("host")
-        .agg(F.flatten(F.collect_list("texts")).alias("template"))
+    ranked = F.sort_array(F.collect_list(F.struct("n_pages", F.size("members").alias("size"), "members", "texts")), asc=False)
+    classes = classes.where(F.size("members") > 1).groupBy("host").agg(ranked.alias("classes"))
+    classes = stored(
+        classes.select("host", F.col("classes.members").alias("members"), F.flatten("classes.texts").alias("texts")), "classes"
+    ).where(F.size("texts") > 0)
+    places = rows.join(classes, "host").select("host", "tokens", "members").mapInArrow(
+        _places, "host string, token long, low long, high long"
     )
+    fixed = places.groupBy("host", "token").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low = high")
+    texts = classes.select("host", F.explode("texts").alias("token"))
+    return fixed.join(texts, ["host", "token"]).groupBy("host").agg(F.collect_list("token").alias("template"))
+
+
+def _article(page: str, template: set[int]) -> str:
+    """What stands in the slots of the template."""
+    blocks = [b for b in text_blocks(page) if b[2]]
+    marked = [text for _, article, text in blocks if article]
+    if template:
+        # a page without anything of its own has at least the article that it marks
+        return " ".join([text for path, _, text in blocks if _token(path, text) not in template] or marked)
+    texts = [text for _, _, text in blocks]
+    # without a template the markup decides, if it marks most of the text
+    return " ".join(marked if 2 * sum(map(len, marked)) >= sum(map(len, texts)) else texts)
 
 
 @frees_memory
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, known in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            blocks = [b for b in text_blocks(page or "") if b[2]]
-            if any(article for _, article, _ in blocks):
-                texts.append(" ".join(text for _, article, text in blocks if article))
-            else:
-                known = set(known or ())
-                texts.append(" ".join(text for path, _, text in blocks if _token(path, text) not in known))
-        text = pa.array(texts, pa.string())
+        pages = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+        text = pa.array([_article(page or "", set(template or ())) for page, template in pages], pa.string())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), text, pc.utf8_length(text).cast(pa.int64())],
             names=["page_id", "url", "text", "n_chars"],
@@ -218,9 +268,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``text`` and ``n_chars`` of the article of every page of ``(page_id, url, html)``.
 
     Blocks are in page order, with one space between them and one for any white
-    space within; character references are decoded.  A page that marks no
-    article gives all text that is neither set aside by its markup nor part of
-    its host's template.  Null and empty pages give an empty text; pages without
+    space within; character references are decoded.  A page gives all text that is
+    neither set aside by its markup nor part of its host's template.  If the host
+    has none, an article tag around most of the text decides.  Null and empty pages give an empty text; pages without
     a url share one template.  Repeated rows are each returned and other columns
     are ignored.
     """

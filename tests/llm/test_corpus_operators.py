@@ -200,6 +200,21 @@ def test_names_of_containers_do_not_hide_the_article(page):
     assert [text for _, _, text in html_text.text_blocks(page) if text] == ["Long story"]
 
 
+def test_articles_lie_in_the_slots_of_the_template(spark):
+    page = "<div class=top>Open daily</div><article id=post-{0}><p>Head {0}</p><p>Read our letter</p></article><div>Story {0} goes on</div>{1}"
+    moved = ["<div class=a>North</div><div class=b>South</div>", "<div class=b>South</div><div class=a>North</div>"]
+    pages = [(k, "http://a.example/%d" % k, page.format(k, "")) for k in range(8)]
+    pages += [(k, "http://b.example/%d" % k, page.format(k, moved[k % 2])) for k in range(10, 18)]
+    pages += [(k, "http://c.example/%d" % k, page.format(7, "")) for k in range(20, 28)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in found.collect()}
+    assert [got[k] for k in range(8)] == [f"Head {k} Story {k} goes on" for k in range(8)]
+    # blocks that change places are not part of a template
+    assert got[10] == "Head 10 Story 10 goes on North South" and got[11] == "Head 11 Story 11 goes on South North"
+    # copies of one page tell nothing about a template
+    assert {got[k] for k in range(20, 28)} == {"Open daily Head 7 Read our letter Story 7 goes on"}
+
+
 def test_toxicity_learned_from_labels(spark):
     rows, labels = [], []
     for k in range(400):
