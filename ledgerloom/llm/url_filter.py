@@ -60,7 +60,7 @@ def names(url: Column, path_parts: int) -> Column:
     return F.when(host(url) != "", F.array_distinct(joined)).otherwise(F.array().cast("array<string>"))
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, path_parts: int = 2) -> DataFrame:
+def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each capture ``(page_id, url, fetched_at)`` was listed when it was fetched.
 
     Returns those columns with ``blocked``, the ``categories`` in force, sorted,
@@ -73,6 +73,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, path_parts: int = 2)
     path.  Spark splits what is still uneven.
     """
     captures = captures.select("page_id", "url", "fetched_at")
+    # no look-up goes deeper than the deepest entry
+    depth = F.size(F.split(F.rtrim(F.col("pattern"), F.lit("/")), "/")) - 1
+    path_parts = entries.where("pattern is not null").agg(F.max(depth)).first()[0] or 0
     keyed = captures.withColumn("names", names(F.col("url"), path_parts))
     asked = (
         keyed.where("fetched_at is not null")

@@ -260,6 +260,14 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
     assert sorted(r.page_id for r in rows if r.blocked) == [1, 1, 4, 5] and len(rows) == len(captures)
 
 
+def test_entries_match_at_any_depth_of_path(spark):
+    urls = ["http://x.example/a/b/c/d/e?q", "http://www.x.example/a/b/c/d", "http://x.example/a/b/c", "http://x.example/a/b/c/dd"]
+    captures = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("fetched_at", F.lit("2024-05-01").cast("timestamp"))
+    entries = spark.createDataFrame([("x.example/a/b/c/d/", "spam", True)], "pattern string, category string, listed boolean")
+    rows = url_filter.judge_captures(captures, entries.withColumn("listed_at", F.lit("2024-01-01").cast("timestamp"))).collect()
+    assert {r.page_id for r in rows if r.blocked} == {0, 1}
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     lexicon = toxicity.learn_lexicon(none, spark.createDataFrame([], "doc_id long, toxic int"))
