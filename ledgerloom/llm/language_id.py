@@ -6,8 +6,10 @@ match from each position on as one phrase.  Text in the automaton's language
 is covered by few, long phrases; the language with the fewest phrases per
 letter wins.
 
-Documents are parsed many at a time: all transitions of an automaton lie in one
-table, and numpy follows them for thousands of stretches of text in step.
+Documents are parsed many at a time: numpy follows the transitions for thousands
+of stretches of text in step.  Those of common letters lie in one table with a
+place for each state and letter.  Scripts with thousands of letters would make it
+huge, so the transitions of other letters are a sorted list.
 """
 
 from __future__ import annotations
@@ -65,36 +67,52 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 class CrossParser:
     """Phrase counts of texts under the automata of several languages."""
 
-    def __init__(self, samples: dict[str, str], most_letters: int = 60):
+    def __init__(self, samples: dict[str, str], common_letters: int = 60):
         self.languages = sorted(samples)
         letters = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
         self.letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000)
-        # code of every character: one for each common letter, one for other letters, and the gap for the rest
-        self.code = np.where(self.letter, _OTHER, _GAP).astype(np.uint8)
-        for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:most_letters]):
+        # code of every character: one for each letter of the samples, one for other letters, and the gap for the rest
+        self.code = np.where(self.letter, _OTHER, _GAP).astype(np.int32)
+        for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))):
             self.code[ord(c)] = i + 2
-            if len(c.upper()) == 1:
+            if len(c.upper()) == 1 and c.upper().lower() == c:
                 self.code[ord(c.upper())] = i + 2
-        self.width = 2 + min(len(letters), most_letters)
+        self.codes = 2 + len(letters)
+        self.width = 2 + min(len(letters), common_letters)
         self.tables = [self._table(samples[name]) for name in self.languages]
 
     def _symbols(self, text: str) -> np.ndarray:
         return self.code[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)]
 
-    def _table(self, sample: str) -> np.ndarray:
-        """Next state times two for every state and symbol, plus one if a new phrase begins there."""
+    def _table(self, sample: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Next state times two for every state and common symbol, plus one if a new phrase begins there.
+
+        For the other symbols: the same from the start, and the sorted keys and
+        next states of the transitions from all other states.
+        """
         moves = suffix_automaton(self._symbols(sample).tolist())
-        start = np.ones(self.width, dtype=np.int32)
+        start = np.ones(self.codes, dtype=np.int32)
         for symbol, state in moves[0].items():
             start[symbol] = 2 * state * self.width + 1
         start[_OTHER] = 1
         start[_GAP] = 0
-        table = np.tile(start, len(moves))
+        table = np.tile(start[: self.width], len(moves))
+        rare = {}
         for state, targets in enumerate(moves):
             for symbol, target in targets.items():
-                if state and symbol > _OTHER:
+                if state and symbol >= self.width:
+                    rare[state * self.width * self.codes + symbol] = 2 * target * self.width
+                elif state and symbol > _OTHER:
                     table[state * self.width + symbol] = 2 * target * self.width
-        return table
+        keys = np.array(sorted(rare), dtype=np.int64)
+        return table, start, keys, np.array([rare[key] for key in keys.tolist()], dtype=np.int32)
+
+    def _rare_steps(self, states: np.ndarray, symbols: np.ndarray, start: np.ndarray, keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return start[symbols]
+        wanted = states.astype(np.int64) * self.codes + symbols
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, steps[at], start[symbols])
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases by text and language, and letters by text.
@@ -105,17 +123,22 @@ class CrossParser:
         symbols = self._symbols("".join(texts))
         rows = -(-sizes // STRETCH)
         owner = np.repeat(np.arange(len(texts)), rows)
-        grid = np.zeros(int(rows.sum()) * STRETCH, dtype=np.uint8)
+        grid = np.zeros(int(rows.sum()) * STRETCH, dtype=np.int32)
         shift = (np.cumsum(rows) - rows) * STRETCH - (np.cumsum(sizes) - sizes)
         grid[np.arange(len(symbols)) + np.repeat(shift, sizes)] = symbols
         grid = np.ascontiguousarray(grid.reshape(-1, STRETCH).T)
         letters = np.bincount(owner, (grid != _GAP).sum(axis=0), minlength=len(texts))
         counts = np.zeros((len(texts), len(self.languages)))
-        for k, table in enumerate(self.tables):
+        rare = [np.flatnonzero(column >= self.width) for column in grid]
+        rare_symbols = [column[at] for column, at in zip(grid, rare)]
+        grid = np.where(grid < self.width, grid, _OTHER).astype(np.uint16)
+        for k, (table, *others) in enumerate(self.tables):
             state = np.zeros(grid.shape[1], dtype=np.int32)
             found = np.zeros(grid.shape[1], dtype=np.int32)
-            for column in grid:
+            for column, at, symbols in zip(grid, rare, rare_symbols):
                 step = table[state + column]
+                if len(at):
+                    step[at] = self._rare_steps(state[at], symbols, *others)
                 found += step & 1
                 state = step >> 1
             counts[:, k] = np.bincount(owner, found, minlength=len(texts))

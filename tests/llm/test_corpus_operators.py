@@ -243,6 +243,17 @@ def test_language_by_fewest_phrases(spark):
     assert got[0][1] > 0.5 and got[2][1] == 0
 
 
+def test_languages_with_many_letters():
+    signs = [chr(0x4E00 + k) for k in range(900)]
+    samples = {"aa": "".join(signs[:600]), "bb": "".join(signs[300:][::-1]), "cc": "lorati mena kuvo " * 40}
+    texts = ["".join(signs[400:430]), "".join(signs[400:430][::-1]), "".join(signs[800:820][::-1]), "Mena Kuvo"]
+    parser = language_id.CrossParser(samples)
+    assert parser.predict(texts)[0] == ["aa", "bb", "bb", "cc"]
+    # where a transition is kept makes no difference
+    for got, expected in zip(parser.phrases(texts), language_id.CrossParser(samples, common_letters=2000).phrases(texts)):
+        assert got.tolist() == expected.tolist()
+
+
 def test_captures_are_judged_by_the_list_of_their_time(spark):
     entries = [("bad.example", "spam", "2024-01-10", True), ("bad.example", "spam", "2024-02-10", False),
                ("bad.example", "spam", "2024-03-10", True), ("ok.example/ads/", "adult", "2024-01-01", True),
