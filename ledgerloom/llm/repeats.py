@@ -10,7 +10,8 @@ up to maximal ones.
 
 Every task settles first what repeats within its own documents.  Only the first
 holder of each window goes on, so a passage that a third of all documents share
-sends a row per task, not per document.
+sends a row per task, not per document.  Windows around very frequent anchors are
+dealt out by their own hashes, which brings equal ones together as well.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from ledgerloom.llm.workers import frees_memory
 SEED = 4
 GROUP_CHARS = 12_000_000
 SLICE_BYTES = 6_000_000
+# Anchors with more windows than this are dealt out by window; they are found in one of SAMPLE documents.
+ANCHOR_WINDOWS = 200_000
+SAMPLE = 16
 
 
 def row_key() -> Column:
@@ -102,7 +106,25 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _ROWS = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("runs", pa.binary()), ("hashes", pa.binary())])
 
 
-def _settle_batch(length: int, parts: int):
+def _count_anchors(length: int):
+    @frees_memory
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors, n = np.unique(_batch_windows(batch.column(0), length)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n.astype(np.int64))], names=["anchor", "n"])
+
+    return count
+
+
+def frequent_anchors(documents: DataFrame, length: int) -> np.ndarray:
+    """Anchors, sorted, whose windows would be too many for one group."""
+    sample = documents.where(F.pmod(row_key(), F.lit(SAMPLE)) == 0).select("text")
+    counts = sample.mapInArrow(_count_anchors(length), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("n") * SAMPLE > ANCHOR_WINDOWS).select("anchor").collect()
+    return np.sort(np.array([row.anchor for row in rows], dtype=np.int64).view(np.uint64))
+
+
+def _settle_batch(length: int, parts: int, frequent: np.ndarray):
     @frees_memory
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -111,14 +133,15 @@ def _settle_batch(length: int, parts: int):
             first = _firsts(window, [doc[row], key[row], start])
             rows = [(r % parts, int(key[r]), spans, None) for r, spans in _intervals(row[~first], start[~first])]
             row, start, window, anchor = row[first], start[first], window[first], anchor[first]
-            # consecutive windows with one anchor form a run
+            # consecutive windows with one anchor form a run, those of frequent anchors one each
+            alone = np.isin(anchor, frequent)
             new = np.ones(len(row), dtype=bool)
-            new[1:] = (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
+            new[1:] = (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1) | alone[1:]
             begin = np.flatnonzero(new)
             runs = np.zeros(len(begin), dtype=_WINDOW)
             runs["anchor"], runs["doc"], runs["key"] = anchor[begin], doc[row[begin]], key[row[begin]]
             runs["start"], runs["n"] = start[begin], np.diff(np.append(begin, len(row)))
-            part = (mix(runs["anchor"]) % np.uint64(parts)).astype(np.int64)
+            part = (mix(np.where(alone, window, anchor)[begin]) % np.uint64(parts)).astype(np.int64)
             of_window = np.repeat(part, runs["n"])
             by_run, by_window = np.argsort(part, kind="stable"), np.argsort(of_window, kind="stable")
             for p in np.unique(part).tolist():
@@ -210,9 +233,10 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
     documents = documents.select("doc_id", "text")
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = math.ceil(chars / GROUP_CHARS) or 1
+    frequent = frequent_anchors(documents, length) if parts > 1 else np.zeros(0, np.uint64)
     order = F.coalesce("doc_id", F.lit(-(2**63)))
     settled = documents.select(order.alias("doc"), row_key().alias("key"), "text").mapInArrow(
-        _settle_batch(length, parts), "part int, key long, runs binary, hashes binary"
+        _settle_batch(length, parts, frequent), "part int, key long, runs binary, hashes binary"
     )
     removed = settled.groupBy("part").applyInArrow(_settle_part, "key long, spans binary")
     spans = removed.groupBy("key").agg(F.collect_list("spans").alias("spans"))

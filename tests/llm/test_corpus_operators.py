@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,26 @@ def test_passages_are_repeats_only_if_all_words_agree(spark):
     assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(rows).collect()} == {1: 0, 2: 0}
 
 
+def test_windows_of_a_frequent_phrase_are_dealt_out(spark, monkeypatch):
+    text = prose(5000)
+    _, start, _, anchors = repeats._batch_windows(pa.array([text]), 20)
+    at = start[anchors == anchors.min()].max()
+    phrase = " ".join(text.split(" ")[at : at + 4])
+    texts = [f"{prose(20)} {phrase} {prose(20)}" for _ in range(300)]
+    rows = list(enumerate([*texts, *texts[:50]]))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(repeats, "ANCHOR_WINDOWS", 2000)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    monkeypatch.setattr(repeats, "GROUP_CHARS", 20_000)
+    frequent = repeats.frequent_anchors(table, 20)
+    assert frequent.tolist() == [anchors.min()]
+    batch = pa.RecordBatch.from_pydict({"doc": range(300), "key": range(300), "text": texts})
+    sizes = [len(r["hashes"]) for b in repeats._settle_batch(20, 8, frequent)(iter([batch])) for r in b.to_pylist() if r["hashes"]]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(table).collect()}
+    assert removed == {k: 44 * (k >= 300) for k, _ in rows}
+
+
 @pytest.mark.parametrize("fan_in", [2, 4])
 def test_repeated_lines_stay_in_the_smallest_document(spark, documents, corpus, monkeypatch, fan_in):
     monkeypatch.setattr(line_dedup.LineIndex.__init__, "__defaults__", (fan_in,))
