@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, html_text, language_id, line_dedup, ngram_join, packing, repeats, toxicity
+from ledgerloom.llm import (
+    decontamination, html_text, language_id, line_dedup, ngram_join, packing, repeats, source_mix, token_alignment, toxicity,
+)
 from ledgerloom.llm.tables import read
 
 
@@ -68,3 +70,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links between texts that share 90 per cent of their three-word runs."""
     return ngram_join.link_similar(read(spark, folder, "documents"), length=3, percent=90)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus."""
+    vocabulary = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_documents(
+        read(spark, folder, "documents"), os.path.join(vocabulary, "byte_bpe_50k.json"), os.path.join(vocabulary, "piece_bpe_32k.model")
+    )
+    return token_alignment.score_alignment(aligned, token_alignment.pair_counts(aligned))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of one and a half times the corpus takes of every document, by the weights of the sources."""
+    documents = read(spark, folder, "documents")
+    return source_mix.taken_per_document(documents, weights=(5, 2, 1), share=1.5, most_repeats=2)
