@@ -152,7 +152,7 @@ def _filled(sizes, weights, share, repeats):
 
 def test_sources_reach_their_targets(spark):
     rows = [(i, "w " * RNG.randint(0, 40), RNG.choice(["big"] * 6 + ["a", "B", "é", None])) for i in range(900)]
-    rows += [(900, None, "a"), (901, "", "only empty"), (None, "x y z", None), (5, "twice", "a"), (5, "twice", "a"), (902, "long " * 5000, "a")]
+    rows += [(900, None, "a"), (901, "", "only empty"), (None, "x y z", None), (903, "twice", "a"), (903, "twice", "a"), (902, "long " * 5000, "a")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
     got = source_mix.taken_per_document(documents, (5, 2, 1), 1.5, 2).collect()
     assert len(got) == len(rows)
