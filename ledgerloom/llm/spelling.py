@@ -121,9 +121,13 @@ def _in_parts(rows: DataFrame, crowded: DataFrame, every: bool) -> DataFrame:
 
 def _trie_neighbours(words: DataFrame) -> DataFrame:
     """(word, near, near_n) of all words one edit apart with at most ``LONGEST`` letters each."""
-    edges = stored(trie_edges(words), "edges")
+    edges = stored(trie_edges(words).sortWithinPartitions("depth"), "edges")  # sorted, so that each search reads its own depth only
     total, shortest, longest = words.agg(F.count(F.lit(1)), F.min(F.length("word")), F.max(F.length("word"))).first()
     most = max(int(total * SPLIT_SHARE), 1000)
+    crowded = edges.where(F.col("below") > most).select(
+        (F.col("depth") + 1).alias("depth"), "back", F.col("child").alias("node"), F.ceil(F.col("below") / most).cast("int").alias("parts"))
+    crowded = stored(crowded, "crowded")
+    crowded_depths = {r.depth for r in crowded.select("depth").distinct().collect()}
     half = F.floor(F.length("word") / 2).cast("int")
     begins = words.select("word", F.lit(False).alias("back"), half.alias("at")).unionByName(
         words.select(F.reverse("word").alias("word"), F.lit(True).alias("back"), (F.length("word") - half).alias("at")))
@@ -135,9 +139,12 @@ def _trie_neighbours(words: DataFrame) -> DataFrame:
         here = edges.where(F.col("depth") == depth).select(
             "back", F.substring(F.col("child"), F.lit(1), F.lit(depth)).alias("node"), F.substring(F.col("child"), F.lit(depth + 1), F.lit(1)).alias("letter"),
             "child", "below", "ends", "next", "second", "lengths")
-        crowded = edges.where((F.col("depth") == depth - 1) & (F.col("below") > most)).select(
-            "back", F.col("child").alias("node"), F.ceil(F.col("below") / most).cast("int").alias("parts"))
-        level = stored(_follow(_in_parts(states, crowded, False), _in_parts(here, crowded, True)), "states")
+        if depth in crowded_depths:
+            nodes = crowded.where(F.col("depth") == depth).drop("depth")
+            states, here = _in_parts(states, nodes, False), _in_parts(here, nodes, True)
+        else:
+            states, here = states.withColumn("part", F.lit(0)), here.withColumn("part", F.lit(0))
+        level = stored(_follow(states, here), "states")
         levels.append(level)
         states = level.where("goes_on").select("word", "back", "at", "node", "edits")
         if 2 * depth > longest and states.isEmpty():
