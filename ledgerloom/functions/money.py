@@ -40,10 +40,12 @@ def convert_implied(amount: Column | str, total: Column | str, home_total: Colum
     """``amount x home_total / total``, rounded to 8 places; the amount itself if that is missing.
 
     The operands are narrowed first: a quotient of wider decimals would keep
-    only 6 places.
+    only 6 places, which is what amounts of 10^12 and more get.
     """
-    a, t, h = (_col(c).cast(DecimalType(16, 4)) for c in (amount, total, home_total))
-    return F.coalesce(F.try_divide(a * h, t).cast(CONVERTED), _col(amount).cast(CONVERTED))
+    narrow = [_col(c).try_cast(DecimalType(16, 4)) for c in (amount, total, home_total)]
+    wide = [_col(c).cast(MONEY) for c in (amount, total, home_total)]
+    quotients = [F.try_divide(a * h, t).cast(CONVERTED) for a, t, h in (narrow, wide)]
+    return F.coalesce(*quotients, _col(amount).cast(CONVERTED))
 
 
 def convert_with_home(

@@ -45,7 +45,7 @@ def null_add(a: Column, b: Column) -> Column:
     )
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on equal keys, where NULL equals NULL; keys are kept once."""
     renamed = right.select(*[F.col(k).alias(f"_r{k}") if k in keys else F.col(k) for k in right.columns])
     on = [left[k].eqNullSafe(renamed[f"_r{k}"]) for k in keys]
@@ -102,14 +102,14 @@ def running_totals(
     days = days.select(
         *skey, day, *[F.sum(f"_day_{out}").over(w_series).cast(part[out]).alias(f"_before_day_{out}") for out in values]
     )
-    offsets = _join_null_safe(docs, days, [*skey, day]).select(
+    offsets = join_null_safe(docs, days, [*skey, day]).select(
         *doc_key,
         *[
             null_add(F.col(f"_before_day_{out}"), F.col(f"_before_doc_{out}")).cast(part[out]).alias(f"_off_{out}")
             for out in values
         ],
     )
-    result = _join_null_safe(windowed, offsets, doc_key)
+    result = join_null_safe(windowed, offsets, doc_key)
     for out, (_, dtype) in values.items():
         result = result.withColumn(out, null_add(F.col(f"_off_{out}"), F.col(f"_in_{out}")).cast(dtype))
     drop = [*skey, "_doc"] + [f"_in_{o}" for o in values] + [f"_off_{o}" for o in values]

@@ -253,11 +253,12 @@ def tax_accounts(
 def bundle_income_accounts(
     bundle_items: DataFrame, items: DataFrame, accounts: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """One income account per (company, bundle): from member items that sell products.
+    """Every bundle (company, bundle) with its income account, from member items that sell products.
 
     Members whose income account has the product-income sub-type contribute
     their parent item's income account, else that account; when members
-    disagree the lowest account id is taken.
+    disagree the lowest account id is taken.  A bundle without such members
+    has no account, but its lines still count as sold bundles.
     """
     income = accounts.where(F.col("account_sub_type") == settings.product_income_sub_type).select(
         "source_relation", F.col("account_id").alias("income_account_id")
@@ -270,4 +271,6 @@ def bundle_income_accounts(
         selling, ["source_relation", "item_id"], "inner"
     )
     members = members.withColumn("account_id", F.coalesce("parent_income_account_id", "income_account_id"))
-    return _lowest_account(members, ["source_relation", "bundle_id"], "bundle_account_id")
+    lowest = _lowest_account(members, ["source_relation", "bundle_id"], "bundle_account_id")
+    bundles = bundle_items.where(F.col("bundle_id").isNotNull()).select("source_relation", "bundle_id").distinct()
+    return bundles.join(lowest, ["source_relation", "bundle_id"], "left")

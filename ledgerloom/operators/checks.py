@@ -215,17 +215,81 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
+def _before(rows: DataFrame, day: str | None, ignore_from: dt.date | str | None) -> DataFrame:
+    """Rows dated before ``ignore_from``, undated ones included."""
+    if day is None or ignore_from is None:
+        return rows
+    return rows.where(F.coalesce(F.col(day) < F.lit(ignore_from).cast("date"), F.lit(True)))
+
+
+def changed_rows(
+    old: DataFrame, new: DataFrame, *, exclude: Sequence[str] = (), day: str | None = None,
+    ignore_from: dt.date | str | None = None, buckets: int = 256,
+) -> DataFrame:
+    """Distinct rows found in only one of two builds of a report, with ``side`` 'old_only' or 'new_only'.
+
+    Columns in ``exclude`` are not compared, and rows with a ``day`` on or after
+    ``ignore_from`` are left out.  Rows are first summed up to one checksum per
+    company, month and bucket, whatever their order.  Only buckets whose checksums
+    differ are compared row by row, so unchanged months are read but never shuffled.
+    Both builds are read twice and should be stored tables.
+    """
+    columns = [c for c in old.columns if c not in exclude]
+    month = F.trunc(day, "month") if day else F.lit(None).cast("date")
+    # a hash passes over missing values, so where they stand is part of it
+    row_hash = F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+    sides = {}
+    for side, rows in (("old", old), ("new", new)):
+        sides[side] = _before(rows, day, ignore_from).select(
+            *columns, F.col("source_relation").alias("_company"), month.alias("_month"), row_hash.alias("_hash")
+        ).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    part = ["_company", "_month", "_bucket"]
+    sums = [
+        rows.groupBy(*part).agg((F.count(F.lit(1)) * sign).alias("n"), (F.sum(F.col("_hash").cast("decimal(20,0)")) * sign).alias("checksum"))
+        for rows, sign in ((sides["old"], -1), (sides["new"], 1))
+    ]
+    differing = sums[0].unionByName(sums[1]).groupBy(*part).agg(F.sum("n").alias("n"), F.sum("checksum").alias("checksum"))
+    differing = differing.where((F.col("n") != 0) | (F.col("checksum") != 0)).select(*[F.col(c).alias(f"_d{c}") for c in part])
+    o, n = (
+        rows.join(differing, [F.col(c).eqNullSafe(F.col(f"_d{c}")) for c in part], "left_semi").select(*columns)
+        for rows in sides.values()
+    )
+    return o.subtract(n).withColumn("side", F.lit("old_only")).unionByName(n.subtract(o).withColumn("side", F.lit("new_only")))
+
+
 def snapshot_diff(
     old: DataFrame, new: DataFrame, exclude: Sequence[str] = ("running_balance", "running_converted_balance"),
-    output: Sequence[str] = SNAPSHOT_COLUMNS,
+    output: Sequence[str] = SNAPSHOT_COLUMNS, ignore_from: dt.date | str | None = None,
 ) -> DataFrame:
-    """Distinct rows found in only one of two builds, compared without ``exclude``."""
-    o = old.drop(*exclude)
-    n = new.select(*o.columns)
-    return (
-        o.subtract(n).select(F.lit("old_only").alias("side"), *output)
-        .unionByName(n.subtract(o).select(F.lit("new_only").alias("side"), *output))
-    )
+    """Distinct ledger rows found in only one of two builds, compared without ``exclude``."""
+    return changed_rows(old, new, exclude=exclude, day="transaction_date", ignore_from=ignore_from).select("side", *output)
+
+
+# Column that tells lines apart, and the amount, of each row-level report.
+REPORT_LINES = {
+    "general_ledger": ("transaction_index", "amount"),
+    "expenses_sales_enhanced": ("transaction_line_id", "amount"),
+    "ap_ar_enhanced": (None, "total_amount"),
+}
+
+
+def report_build_diff(
+    old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], exclude: Sequence[str] = (), ignore_from: dt.date | str | None = None
+) -> DataFrame:
+    """What differs between two builds of the row-level reports, named as in ``REPORT_LINES``, in common columns."""
+    out = None
+    for report, rows in old.items():
+        line, amount = REPORT_LINES[report]
+        day = "transaction_date" if "transaction_date" in rows.columns else None
+        changed = changed_rows(rows, new[report], exclude=exclude, day=day, ignore_from=ignore_from)
+        text = [(F.col(c) if c in rows.columns else F.lit(None)).cast("string").alias(c)
+                for c in ("source_relation", "transaction_source", "transaction_type", "transaction_id")]
+        part = changed.select(
+            F.lit(report).alias("report"), "side", *text, (F.col(line) if line else F.lit(None)).cast("bigint").alias("line_index"),
+            F.col(amount).cast(MONEY).alias("amount"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def amount_drift(old: Mapping[str, tuple[DataFrame, str, str]], new: Mapping[str, tuple[DataFrame, str, str]]) -> DataFrame:
@@ -345,11 +409,13 @@ def source_freshness(raw: Mapping[str, DataFrame], now: dt.datetime | str | None
 __all__ = [
     "accounting_equation_check",
     "amount_drift",
+    "changed_rows",
     "key_checks",
     "ledger_reconciliation",
     "ledger_transaction_drift",
     "line_key_reconciliation",
     "period_balance_drift",
+    "report_build_diff",
     "row_count_drift",
     "snapshot_diff",
     "source_freshness",

@@ -406,6 +406,25 @@ def with_department_names(
     return dimension_join(rows, names, ["source_relation", "department_id"], settings=settings)
 
 
+def customer_margins(enhanced: DataFrame) -> DataFrame:
+    """Sales, expenses and margin per customer; a customer's jobs, named ``customer:job``, count for the customer too.
+
+    Lines are summed up per full name first, so that only these few rows are
+    repeated for the names above them.
+    """
+    part = lambda source: F.when(F.col("transaction_source") == source, F.col("converted_amount"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(CONVERTED)
+    sums = enhanced.groupBy("source_relation", F.col("customer_name").alias("full_name")).agg(
+        F.count(F.lit(1)).alias("line_count"), total(part("sales")).alias("sales"), total(part("expense")).alias("expenses"))
+    words = F.split("full_name", ":")
+    names = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), ":"))
+    named = sums.withColumn("customer_name", F.explode(F.coalesce(names, F.array(F.lit(None).cast("string")))))
+    return named.groupBy("source_relation", "customer_name").agg(
+        F.sum("line_count").alias("line_count"), total("sales").alias("sales_amount"), total("expenses").alias("expense_amount"),
+        total(F.col("sales") - F.col("expenses")).alias("margin_amount"),
+    )
+
+
 def department_totals(
     enhanced: DataFrame, departments: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

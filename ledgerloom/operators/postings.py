@@ -102,15 +102,18 @@ def invoice_postings(
     lines = invoice_lines.withColumnRenamed("invoice_id", "_doc_id")
     j = lines.join(invoice_headers(invoices), ["source_relation", "_doc_id"], "inner")
     if bundles is not None:
-        return post_invoice_lines(expand_bundles(j, *bundles), items_pa, control, settings, bundled=True)
+        return post_invoice_lines(expand_bundles(j, *bundles, settings), items_pa, control, settings, bundled=True)
     return post_invoice_lines(j, items_pa, control, settings)
 
 
-def expand_bundles(j: DataFrame, components: DataFrame, bundle_accounts: DataFrame) -> DataFrame:
+def expand_bundles(
+    j: DataFrame, components: DataFrame, bundle_accounts: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Invoice lines (joined to headers) expanded into their bundle components.
 
-    A component's index, amount, account and class win over its line's; a
-    bundle line of an invoice whose total is 0 posts 0.  ``_parent_index``
+    A component's index, amount, account and class win over its line's.  A
+    line whose item is a bundle sells that bundle, and posts 0 when its
+    invoice's total is 0.  ``_parent_index``
     keeps the line's own index so that keys stay unique when a component's
     index equals another line's.  Components join on the document key and
     line index, a key without hot values; bundle accounts (one row per
@@ -127,9 +130,10 @@ def expand_bundles(j: DataFrame, components: DataFrame, bundle_accounts: DataFra
         & (j["index"] == comp["_b_line"])
     )
     x = j.join(comp, cond, "left").drop("_b_company", "_b_doc", "_b_line")
-    x = dimension_join(x, bundle_accounts.select("source_relation", "bundle_id", "bundle_account_id"),
-                       ["source_relation", "bundle_id"], how="left", salt_by=["source_relation", "_doc_id", "index"])
-    zero_total = F.col("bundle_id").isNotNull() & (F.col("h_total_amount") == 0)
+    sold = bundle_accounts.select("source_relation", F.col("bundle_id").alias("_sold"), "bundle_account_id", F.lit(True).alias("_is_bundle"))
+    x = dimension_join(x.withColumn("_item", F.coalesce("sales_item_item_id", "item_id")), sold, ["source_relation", "_item"],
+                       ["source_relation", "_sold"], salt_by=["source_relation", "_doc_id", "index"], settings=settings)
+    zero_total = F.col("_is_bundle") & (F.col("h_total_amount") == 0)
     return (
         x.withColumn("_parent_index", F.when(F.col("_b_index").isNotNull(), F.col("index")))
         .withColumn("amount", F.when(zero_total, F.col("h_total_amount")).otherwise(
@@ -414,7 +418,6 @@ def journal_entry_postings(
     """Journal entries: one leg per line, on the line's own side; lines without an amount drop."""
     j = _joined(entries, "journal_entry_id", ["transaction_date", "currency_id", "exchange_rate", "created_at",
                                               "updated_at"], entry_lines).where(F.col("amount").isNotNull())
-    side = F.lower(F.col("posting_type"))
     legs = j.select(
         F.col("_doc_id").alias("transaction_id"),
         "source_relation",
@@ -428,7 +431,7 @@ def journal_entry_postings(
         "account_id",
         "class_id",
         "department_id",
-        F.when(side == "debit", F.lit("debit")).when(side == "credit", F.lit("credit")).alias("transaction_type"),
+        F.lower("posting_type").alias("transaction_type"),
         F.lit("journal_entry").alias("transaction_source"),
         F.col("h_created_at").alias("created_at"),
         F.col("h_updated_at").alias("updated_at"),
@@ -649,7 +652,10 @@ def purchase_tax_postings(
     purchases: DataFrame, tax_lines: DataFrame, purchase_lines: DataFrame, items_pa: DataFrame,
     settings: LedgerSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Purchase tax posts to the expense account of the purchase's first line, once per tax line."""
+    """Purchase tax posts to the expense account of the purchase's first line, once per tax line.
+
+    A purchase without lines has no such account, so its tax does not post.
+    """
     first = _with_item(
         purchase_lines.withColumnRenamed("purchase_id", "_doc_id"), items_pa, F.col("item_expense_item_id"), settings
     ).select(
@@ -664,7 +670,7 @@ def purchase_tax_postings(
     j = _joined(purchases, "purchase_id", ["transaction_date", "currency_id", "exchange_rate", "account_id", "credit",
                                            "customer_id", "vendor_id", "department_id", "created_at", "updated_at"],
                 tax_lines)
-    j = j.join(first, ["source_relation", "_doc_id"], "left")
+    j = j.join(first, ["source_relation", "_doc_id"])
     expense = F.col("_first._expense")
     refund = F.coalesce(F.col("h_credit"), F.lit(False))
     return emit_legs(

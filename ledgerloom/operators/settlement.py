@@ -343,3 +343,25 @@ def estimate_billing(estimates: DataFrame, links: DataFrame, invoice_rows: DataF
         F.coalesce("_invoiced", F.lit(0)).cast(CONVERTED).alias("invoiced_converted_amount"),
         F.coalesce("_paid", F.lit(0)).cast(CONVERTED).alias("paid_converted_amount"),
     )
+
+
+def customer_payment_patterns(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """How fast and how punctually each customer pays, from the rows of ``invoice_settlement``.
+
+    An invoice is settled once nothing is open and a payment is known; it took
+    the days from its date to the last payment.  The median of a customer is
+    exact: Spark merges counts of equal numbers of days, of which there are
+    few, so a customer with very many invoices is no burden.
+    """
+    days = F.datediff("recent_payment_date", "transaction_date")
+    settled = (F.col("current_balance") == 0) & F.col("recent_payment_date").isNotNull()
+    late = settled & (F.col("recent_payment_date") > F.col("due_date"))
+    totals = invoices.groupBy("source_relation", F.col("party_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("invoice_count"), F.count_if(settled).alias("settled_count"), F.count_if(late).alias("late_count"),
+        F.median(F.when(settled, days)).alias("median_days_to_pay"),
+    )
+    names = customers.select("source_relation", "customer_id", F.col("fully_qualified_name").alias("customer_name"))
+    named = totals.join(names, ["source_relation", "customer_id"], "left")
+    return named.select(
+        "source_relation", "customer_id", "customer_name", "invoice_count", "settled_count", "late_count", "median_days_to_pay"
+    )

@@ -136,3 +136,20 @@ left join (
     group by all
 ) b on b.source_relation = e.source_relation and b.estimate_id = e.id
 where e.document_type = 'estimate' and e._deleted is not true
+
+-- view: customer_payment_patterns
+-- uses: invoice_settlement
+with invoices as (
+    select source_relation, party_id, due_date, recent_payment_date,
+           current_balance = 0 and recent_payment_date is not null as settled,
+           date_diff('day', transaction_date, recent_payment_date) as days
+    from invoice_settlement
+)
+select i.source_relation, i.party_id as customer_id, any_value(c.fully_qualified_name) as customer_name,
+       count(*) as invoice_count, count(*) filter (where settled) as settled_count,
+       count(*) filter (where settled and recent_payment_date > due_date) as late_count,
+       median(days) filter (where settled) as median_days_to_pay
+from invoices i
+left join customer_list c on c.source_relation = i.source_relation and cast(c.id as varchar) = i.party_id
+     and not coalesce(c._deleted, false)
+group by i.source_relation, i.party_id

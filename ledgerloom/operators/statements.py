@@ -213,3 +213,24 @@ def trial_balance(postings: DataFrame, classifications: DataFrame) -> DataFrame:
     return totals.join(classifications.select(*key, *details), key, "left").select(
         *key, *details, "debit_total", "credit_total", "converted_debit_total", "converted_credit_total"
     )
+
+
+def stacked_statements(pnl: DataFrame, sheet: DataFrame, cash_flow: DataFrame) -> DataFrame:
+    """One row per row of the three statements, under common column names."""
+    common = ["source_relation", "account_id", "class_id"]
+    details = ["account_name", "account_class"]
+
+    def part(name: str, rows: DataFrame, month: str, kind, amount: str, converted: str) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("statement"), *common, F.col(month).alias("period_first_day"), *details,
+            kind.cast("string").alias("cash_flow_type"), F.col(amount).cast(MONEY).alias("amount"),
+            F.col(converted).cast(CONVERTED).alias("converted_amount"),
+        )
+
+    none = F.lit(None)
+    return (
+        part("profit_and_loss", pnl, "calendar_date", none, "amount", "converted_amount")
+        .unionByName(part("balance_sheet", sheet, "calendar_date", none, "amount", "converted_amount"))
+        .unionByName(part("cash_flow_statement", cash_flow, "cash_flow_period", F.col("cash_flow_type"), "cash_net_period",
+                          "cash_converted_net_period"))
+    )

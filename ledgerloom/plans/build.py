@@ -232,6 +232,10 @@ class LedgerBuild:
     def trial_balance(self) -> DataFrame:
         return statements.trial_balance(self.all_postings, self.account_classifications)
 
+    @cached_property
+    def financial_statements(self) -> DataFrame:
+        return statements.stacked_statements(self.profit_and_loss, self.balance_sheet, self.cash_flow_statement)
+
     def balance_sheet_totals(self, as_of: dt.date | str | None = None) -> DataFrame:
         return statements.balance_sheet_totals(self.general_ledger_by_period, as_of)
 
@@ -304,6 +308,10 @@ class LedgerBuild:
         both = lines.expenses_sales_enhanced(self.expense_lines, self.sales_lines)
         return lines.department_totals(both, self.sources["departments"], self.settings)
 
+    @cached_property
+    def customer_job_margins(self) -> DataFrame:
+        return lines.customer_margins(lines.expenses_sales_enhanced(self.expense_lines, self.sales_lines))
+
     # payables and receivables ---------------------------------------------
     @cached_property
     def bill_settlement(self) -> DataFrame:
@@ -334,6 +342,10 @@ class LedgerBuild:
             self.bill_settlement, self.invoice_settlement, s["vendor_list"], s["customer_list"], as_of
         )
 
+    @cached_property
+    def customer_payment_patterns(self) -> DataFrame:
+        return settlement.customer_payment_patterns(self.invoice_settlement, self.sources["customer_list"])
+
     @cached_property
     def estimate_billing(self) -> DataFrame:
         s = self.sources

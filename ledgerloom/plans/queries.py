@@ -189,12 +189,22 @@ def income_statement_totals(
     return _build(spark, source_dir).income_statement_totals(start, end)
 
 
+# Every document kind, with bundles and invoice taxes.
+WHOLE_BUSINESS = LedgerSettings(
+    posting_sources=ALL_KINDS, tax_posting_sources=("invoice",), use_tax_agencies=True, expand_invoice_bundles=True
+)
+
+
 def trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debit and credit totals of every account over all document kinds, bundles and invoice taxes included."""
-    settings = LedgerSettings(
-        posting_sources=ALL_KINDS, tax_posting_sources=("invoice",), use_tax_agencies=True, expand_invoice_bundles=True
-    )
-    return _build(spark, source_dir, settings).trial_balance
+    return _build(spark, source_dir, WHOLE_BUSINESS).trial_balance
+
+
+def complete_financial_statements(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The three statements over all document kinds, after writing them, the ledger and its monthly balances as tables."""
+    build = _build(spark, source_dir, WHOLE_BUSINESS)
+    refresh.write_statements(build, lambda name, report: _written(report, name, target))
+    return build.financial_statements
 
 
 # Lines ---------------------------------------------------------------------------
@@ -229,6 +239,11 @@ def department_expenses_sales(spark: SparkSession, source_dir: str) -> DataFrame
     return _build(spark, source_dir, LedgerSettings(posting_sources=ALL_KINDS)).department_expenses_sales
 
 
+def customer_job_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, expenses and margin of every customer with its jobs, over the lines of every document kind."""
+    return _build(spark, source_dir, LedgerSettings(posting_sources=ALL_KINDS)).customer_job_margins
+
+
 # Payables and receivables -------------------------------------------------------
 
 def bill_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,6 +270,11 @@ def payables_receivables_aging(
     return _build(spark, source_dir).payables_receivables_aging(as_of)
 
 
+def customer_payment_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast and how punctually each customer pays."""
+    return _build(spark, source_dir).customer_payment_patterns
+
+
 def estimate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every estimate with what its invoices billed and received."""
     return _build(spark, source_dir).estimate_billing

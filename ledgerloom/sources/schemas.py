@@ -69,7 +69,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("invoice_id", L), ("index", L), ("source_relation", S), ("detail_type", S), ("amount", D),
         ("description", S), ("sales_item_item_id", L), ("sales_item_account_id", L), ("sales_item_class_id", L),
         ("sales_item_quantity", D), ("sales_item_unit_price", D), ("discount_account_id", L),
-        ("discount_class_id", L), ("account_id", L), ("item_id", L), ("quantity", D), ("bundle_id", L),
+        ("discount_class_id", L), ("account_id", L), ("item_id", L), ("quantity", D),
         ("_synced", TS),
     ),
     "payments": _schema(
@@ -211,14 +211,14 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
     ),
     "tax_rates": _schema(
         ("id", L), ("source_relation", S), ("name", S), ("description", S), ("tax_agency_id", L),
-        ("rate_value", D), ("active", B), ("created_at", TS), ("_synced", TS),
+        ("rate_value", D), ("active", B), ("created_at", TS), *COMMON_TAIL,
     ),
     "tax_agencies": _schema(
         ("id", L), ("source_relation", S), ("display_name", S), ("tax_registration_number", S),
-        ("created_at", TS), ("updated_at", TS), ("_synced", TS),
+        ("created_at", TS), ("updated_at", TS), *COMMON_TAIL,
     ),
     "bundle_items": _schema(
-        ("bundle_id", L), ("item_id", L), ("source_relation", S), ("item_quantity", D), ("_synced", TS),
+        ("bundle_id", L), ("item_id", L), ("source_relation", S), ("item_quantity", D), *COMMON_TAIL,
     ),
     "invoice_line_bundles": _schema(
         ("invoice_id", L), ("index", L), ("source_relation", S), ("invoice_line_index", L), ("class_id", L),
@@ -301,9 +301,9 @@ ENTITIES.update({
     "purchase_tax_lines": EntitySpec("purchase_tax_lines", None, True, ("purchase_id", "index")),
     "refund_receipt_tax_lines": EntitySpec("refund_receipt_tax_lines", None, False, ("refund_receipt_id", "index")),
     "sales_receipt_tax_lines": EntitySpec("sales_receipt_tax_lines", None, True, ("sales_receipt_id", "index")),
-    "tax_rates": EntitySpec("tax_rates", "tax_rate_id", False, ("tax_rate_id",)),
-    "tax_agencies": EntitySpec("tax_agencies", "tax_agency_id", False, ("tax_agency_id",)),
-    "bundle_items": EntitySpec("bundle_items", None, False, ("bundle_id", "item_id")),
+    "tax_rates": EntitySpec("tax_rates", "tax_rate_id", True, ("tax_rate_id",)),
+    "tax_agencies": EntitySpec("tax_agencies", "tax_agency_id", True, ("tax_agency_id",)),
+    "bundle_items": EntitySpec("bundle_items", None, True, ("bundle_id", "item_id")),
     "invoice_line_bundles": EntitySpec("invoice_line_bundles", None, False, ("invoice_id", "index")),
     "estimates": EntitySpec("estimates", "estimate_id", True, ("estimate_id",)),
     "invoice_linked_txns": EntitySpec("invoice_linked_txns", None, False, ("invoice_id", "index")),

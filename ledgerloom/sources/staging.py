@@ -63,6 +63,8 @@ def _landed(spark: SparkSession, location: str | CatalogTables, table: str) -> D
     rows = _open(spark, location, landed).where(F.col(column) == kind)
     if table == "transfers":
         return rows.withColumnRenamed("total_amount", "amount")
+    if table == "tax_agencies":
+        return rows.withColumnRenamed("name", "display_name")
     return live(rows).withColumnRenamed("document_id", document_id) if document_id else rows
 
 

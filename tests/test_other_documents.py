@@ -171,9 +171,9 @@ def test_bundle_lines_expand_into_components(spark):
         "bundle_items": [{"bundle_id": 7, "item_id": 2, "source_relation": "c1"}],
         "invoices": [head(1, total_amount=120.0, customer_id=3), head(2, total_amount=0.0, customer_id=3)],
         "invoice_lines": [
-            {"invoice_id": 1, "index": 0, "source_relation": "c1", "amount": 100.0, "bundle_id": 7},
+            {"invoice_id": 1, "index": 0, "source_relation": "c1", "amount": 100.0, "sales_item_item_id": 7},
             {"invoice_id": 1, "index": 1, "source_relation": "c1", "amount": 20.0, "account_id": 44},
-            {"invoice_id": 2, "index": 0, "source_relation": "c1", "amount": 30.0, "bundle_id": 7},
+            {"invoice_id": 2, "index": 0, "source_relation": "c1", "amount": 30.0, "item_id": 7},
         ],
         "invoice_line_bundles": [
             {"invoice_id": 1, "index": 5, "source_relation": "c1", "invoice_line_index": 0, "amount": 60.0,
