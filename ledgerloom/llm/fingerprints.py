@@ -171,10 +171,12 @@ def fingerprint(documents: DataFrame, ranks: np.ndarray, versions: list[str] | N
     ``versions`` names other text columns of the same row.  Each is replaced by
     ``<name>_fingerprint`` and ``near_<name>``, its likeness to ``text``.  Equal
     texts have equal fingerprints; a null or empty text has an empty one.  All
-    other columns stay as they are, and so do repeated rows.
+    other columns stay as they are, and so do repeated rows; a column with the name
+    of a result gives way to it.
     """
     texts = ["text", *(versions or [])]
-    others = [field for field in documents.schema if field.name not in texts]
+    results = {"fingerprint", *(f"{name}_fingerprint" for name in texts[1:]), *(f"near_{name}" for name in texts[1:])}
+    others = [field for field in documents.schema if field.name not in {*texts, *results}]
     schema = StructType([*others, StructField("fingerprint", StringType())])
     for name in texts[1:]:
         schema = schema.add(f"{name}_fingerprint", StringType()).add(f"near_{name}", DoubleType())

@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,6 +45,8 @@ INLINE = frozenset(
 )
 # Elements without an end tag, or whose end tag is often left out; they hold no other containers.
 LOOSE = frozenset("p li dt dd br hr img input meta link base col source track wbr area embed param tr td th option".split())
+# Those of them that hold text, with the tags that end them besides their own end tag and that of their container.
+NEXT_TAGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 ARTICLE = frozenset(["article", "main"])
 ASIDE_TAGS = frozenset(["head", "nav", "footer", "aside", "button", "menu", "dialog"])
 COMMENT_NAMES = frozenset("comment comments comment-list comments-area comments-section disqus disqus_thread replies respond".split())
@@ -54,6 +57,24 @@ ASIDE_NAMES = COMMENT_NAMES | frozenset(
     "notices popup promo promoted related related-articles related-posts search share share-buttons sharing sidebar "
     "site-footer site-header social social-share sponsor sponsored subscribe toolbar widget widget-area".split()
 )
+# Compound names: user-comments, commentlist; banner-ad, ad-slot, advert-box.
+_PLACE = r"(?:[-_]?(?:area|block|body|box|container|content|feed|form|item|label|link|links|list|section|slot|space|text|thread|threads|unit|wrapper|\d+))*"
+_COMMENTS = re.compile(rf"(?:(?:article|guest|page|post|reader|user|visitor)[-_]?)?(?:comments?|disqus|replies|respond){_PLACE}")
+_ADVERTS = re.compile(
+    rf"(?!(?:has|hide|is|no|show|with|without)[-_])(?:[^-_]+[-_])*(?:ads?|adverts?|advertisements?|advertising|sponsor|sponsored|sponsors){_PLACE}"
+)
+
+
+@lru_cache(1 << 14)
+def _named_after(name: str) -> str:
+    """What a class name, id or role tells of an element: ``comments``, ``advert``, another ``part`` of the page, or nothing."""
+    if name in COMMENT_NAMES or _COMMENTS.fullmatch(name):
+        return "comments"
+    return "advert" if _ADVERTS.fullmatch(name) else "part" if name in ASIDE_NAMES else ""
+
+
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
 
 
 @dataclass
@@ -71,20 +92,48 @@ class _Container:
 
 
 def _open(tag: str, attributes: str, parent: _Container) -> _Container:
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
+    names = _names(attributes)
     # numbers in names often differ by page
     path = f"{parent.path}/{tag}.{_DIGITS.sub('0', names)}" if names else f"{parent.path}/{tag}"
     new = _Container(tag, path, parent)
     new.article = new if tag in ARTICLE else parent.article
     if tag not in ("html", "body"):  # themes name the whole page after its parts
-        words = names.split()
+        told = {_named_after(name) for name in names.split()}
         fixed = tag in ASIDE_TAGS or tag == "header" and not parent.article
-        new.aside = fixed or tag == "form" or not ASIDE_NAMES.isdisjoint(words)
-        new.closed = fixed or tag not in ARTICLE and not COMMENT_NAMES.isdisjoint(words)
+        new.aside = fixed or tag == "form" or bool(told - {""})
+        new.closed = fixed or tag not in ARTICLE and "comments" in told
     new.closed = new.closed or parent.closed
     return new
 
 
+class _Hidden:
+    """The element inside a container that is left out for its names, if there is one."""
+
+    def __init__(self) -> None:
+        self.tag = ""
+        self.depth = self.containers = 0
+
+    def follow(self, tag: str, end: bool, attributes: str) -> None:
+        """Take note of the next tag: it may end the hidden element, and begin one."""
+        if self.tag and tag == self.tag and tag in INLINE:
+            self.depth += -1 if end else 1
+            if not self.depth:
+                self.tag = ""
+        elif self.tag and tag not in INLINE:
+            ends = self.tag in INLINE or self.tag == "p" or tag == self.tag or tag in NEXT_TAGS.get(self.tag, ())
+            if tag not in LOOSE:
+                if end and not self.containers or self.tag == "p":
+                    self.tag = ""
+                self.containers += -1 if end else 1
+            elif ends and not self.containers and (tag == "p" or tag in NEXT_TAGS):
+                self.tag = ""
+        if not self.tag and not end and attributes and (tag in INLINE or tag == "p" or tag in NEXT_TAGS):
+            told = {_named_after(name) for name in _names(attributes).split()}
+            # words within a line are hardly ever a part of the page
+            if told & ({"comments", "advert"} if tag in INLINE else {"comments", "advert", "part"}):
+                self.tag, self.depth, self.containers = tag, 1, 0
+
+
 def text_blocks(page: str) -> list[tuple[str, bool, str]]:
     """(container path, whether in an article, text) for each block outside menus, forms, adverts and the like.
 
@@ -105,14 +154,16 @@ def text_blocks(page: str) -> list[tuple[str, bool, str]]:
             if here.article:
                 here.article.size += len(text)
 
-    at = 0
+    at, hidden = 0, _Hidden()
     for found in _MARKUP.finditer(page):
-        if found.start() > at and not here.closed:
+        if found.start() > at and not here.closed and not hidden.tag:
             parts.append(page[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if tag == "br":
             parts.append(" ")
+        if tag:
+            hidden.follow(tag, bool(found["end"]), found["attributes"] or "")
         if not tag or tag == "br" or tag in INLINE:
             continue
         end_block()
@@ -129,7 +180,7 @@ def text_blocks(page: str) -> list[tuple[str, bool, str]]:
             blocks.append((here, ""))
             if tag in ARTICLE:
                 articles.append(here)
-    if not here.closed:
+    if not here.closed and not hidden.tag:
         parts.append(page[at:])
     end_block()
     around = max(articles, key=lambda article: article.size, default=None)
@@ -198,17 +249,14 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["host", "token", "low", "high"])
 
 
-def host_templates(
-    pages: DataFrame, least_pages: int = 3, least_share: float = 0.5, least_article_pages: int = 6
-) -> DataFrame:
+def host_templates(pages: DataFrame, least_pages: int = 3, least_share: float = 0.5) -> DataFrame:
     """``template`` per host: the text tokens that its template repeats, from ``(host, html)``.
 
     A class of equal occurrence vectors has several tokens, each once a page, on
     at least ``least_pages`` pages and ``least_share`` of the host's pages.  Its
     tokens belong to the template if classes nest there: each stands in the same
     slot on all pages.  Pages with the same blocks count once.  Text in articles
-    has to recur on ``least_article_pages``, as a few pages may well share a
-    paragraph.
+    is never part of it, however many pages share a paragraph.
     """
     rows = pages.select("host", "html").mapInArrow(
         _page_tokens, "host string, content long, tokens array<long>, texts array<int>, numbers array<int>"
@@ -224,7 +272,7 @@ def host_templates(
     sizes = rows.groupBy("host").agg(F.count("*").alias("host_pages"))
     frequent = tokens.where((F.col("n_pages") >= least_pages) & (F.col("most") == 1))
     frequent = frequent.join(sizes, "host").where(F.col("n_pages") >= least_share * F.col("host_pages"))
-    is_text = (F.col("text") == 1) | (F.col("text") == 2) & (F.col("n_pages") >= least_article_pages)
+    is_text = F.col("text") == 1
     classes = frequent.groupBy("host", "n_pages", "occurrences").agg(
         F.sort_array(F.collect_list("token")).alias("members"), F.collect_list(F.when(is_text, F.col("token"))).alias("texts")
     )

@@ -167,12 +167,13 @@ def language_samples(
     """Bounded labelled text per language, from ``usable`` rows of ``(doc_id, text, lang)``.
 
     The documents are chosen by a hash of their id, so the choice is the same on
-    every run and does not follow the order of the table.
+    every run and does not follow the order of the table.  Texts of 20 characters
+    or less are taken only where a language has too few others.
     """
-    labelled = documents.where(usable & F.col("lang").isNotNull() & (F.length("text") > 20))
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    labelled = documents.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
+    turn = Window.partitionBy("lang").orderBy("short", F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        labelled.select("doc_id", "lang")
+        labelled.select("doc_id", "lang", (F.length("text") <= 20).alias("short"))
         .withColumn("turn", F.row_number().over(turn))
         .where(F.col("turn") <= documents_per_language)
     )
@@ -207,7 +208,8 @@ def identify_language(documents: DataFrame, samples: dict[str, str]) -> DataFram
             while row < len(texts):
                 reached = ends[row - 1] if row else 0
                 end = max(int(np.searchsorted(ends, reached + BLOCK_CHARS)), row + 1)
-                found, score = parser.predict(texts.slice(row, end - row).to_pylist())
+                # composed like the samples
+                found, score = parser.predict([unicodedata.normalize("NFC", t) for t in texts.slice(row, end - row).to_pylist()])
                 names += found
                 scores.append(score)
                 row = end

@@ -134,14 +134,14 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["term", "clean", "toxic"])
 
 
-def learn_lexicon(documents: DataFrame, labels: DataFrame, most_documents: int = 20_000, most_entries: int = 5_000) -> Lexicon:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, most_documents: int = 20_000) -> Lexicon:
     """A lexicon from labelled documents: ``(doc_id, text)`` and ``(doc_id, toxic)``.
 
     Learns from at most ``most_documents`` labelled rows, chosen by a hash of
     their id.  An entry is a word beginning that far more toxic documents hold
     than chance allows, given how many terms are tried; its weight is the
     logarithm of the odds.  Rows with a null label are left out; without toxic
-    rows the lexicon is empty.
+    rows the lexicon is empty.  The words of these documents bound the lexicon.
     """
     sample = (
         labels.where("toxic is not null and doc_id is not null")
@@ -167,8 +167,6 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, most_documents: int =
         counts.where((F.col("toxic") > 1) & (share > 0.7) & ~F.col("term").endswith(" "))
         .withColumn("evidence", evidence)
         .where(F.col("evidence") > math.log(max(counts.count(), 1)) + 2)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(most_entries)
         .collect()
     )
     entries: dict[str, float] = {}
@@ -184,9 +182,8 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, most_documents: int =
         counts.where(F.col("term").endswith(" ") & (F.col("clean") > 1) & (share < 0.5))
         .select("term", begins.alias("begin"))
         .where(F.col("begin").isin(list(entries)))
+        .select("term")
         .distinct()
-        .orderBy("term")
-        .limit(most_entries)
         .collect()
     )
     exceptions: dict[str, float] = {}

@@ -229,9 +229,10 @@ def test_articles_lie_in_the_slots_of_the_template(spark):
     pages += [(k, "http://c.example/%d" % k, page.format(7, "")) for k in range(20, 28)]
     found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     got = {r.page_id: r.text for r in found.collect()}
-    assert [got[k] for k in range(8)] == [f"Head {k} Story {k} goes on" for k in range(8)]
+    # a paragraph within articles stays, however many pages share it
+    assert [got[k] for k in range(8)] == [f"Head {k} Read our letter Story {k} goes on" for k in range(8)]
     # blocks that change places are not part of a template
-    assert got[10] == "Head 10 Story 10 goes on North South" and got[11] == "Head 11 Story 11 goes on South North"
+    assert got[10] == "Head 10 Read our letter Story 10 goes on North South" and got[11] == "Head 11 Read our letter Story 11 goes on South North"
     # copies of one page tell nothing about a template
     assert {got[k] for k in range(20, 28)} == {"Open daily Head 7 Read our letter Story 7 goes on"}
 
@@ -312,3 +313,44 @@ def test_empty_tables_give_no_rows(spark):
         html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ):
         assert table.count() == 0
+
+
+@pytest.mark.parametrize("extra", [
+    "<p class=ad>Buy</p>", "<ul><li class=sponsored>Buy <b>now</b></ul>", "<span class=ad>Buy <span>now</span></span>", "<p class='x ad'>Buy<div></div>",
+    "<div class='ad-slot banner-ad'>Buy</div>", "<div class=advert-box><p>Buy</p></div>", "<div class=user-comments>First</div>",
+    "<ol class=commentlist><li>First</li></ol>", "<table><tr><td class=google-ads>Buy<p>now</p></td></tr></table>",
+])
+def test_adverts_and_comments_are_left_out_on_any_tag(extra):
+    page = f"<article><p>Long</p>{extra}<p>story</p></article>"
+    assert [text for _, _, text in html_text.text_blocks(page) if text] == ["Long", "story"]
+
+
+@pytest.mark.parametrize("name", ["has-ads", "no-ads", "comments-open", "reading", "download", "adrift", "roads"])
+def test_other_names_hide_nothing(name):
+    page = f"<div class={name}><p class={name}>Long <span class={name}>story</span></p></div>"
+    assert [text for _, _, text in html_text.text_blocks(page) if text] == ["Long story"]
+
+
+def test_no_harmless_word_loses_its_exception(spark):
+    # made-up words: one toxic beginning, and more harmless words with it than an earlier version kept
+    harmless = [f"zorb{a}{b}{c}" for a in "abcdefghijklmnopqrs" for b in "abcdefghijklmnopqr" for c in "abcdefghijklmnopqr"]
+    texts = [(i, "zorb you", 1) for i in range(400)] + [(1000 + i, " ".join(harmless), 0) for i in range(2)] + [(2000 + i, "fine words", 0) for i in range(400)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert "zor" in lexicon.entries and set(harmless) <= set(lexicon.exceptions)
+
+
+def test_decomposed_accents_and_short_samples(spark):
+    import unicodedata
+
+    rows = [(1, "été déjà là où", "fr"), (2, "the cat sat on that mat", "en")]
+    samples = language_id.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    assert set(samples) == {"fr", "en"}
+    texts = spark.createDataFrame([(i, unicodedata.normalize(form, "déjà été là")) for i, form in enumerate(("NFC", "NFD"))], "doc_id long, text string")
+    assert len({(r.lang_pred, r.score) for r in language_id.identify_language(texts, samples).collect()}) == 1
+
+
+def test_a_column_named_fingerprint_gives_way(spark):
+    table = spark.createDataFrame([(1, "some text", "old")], "doc_id long, text string, fingerprint string")
+    row = fingerprints.fingerprint(table, fingerprints.entropy_ranks(table)).first()
+    assert row.doc_id == 1 and row.fingerprint != "old"
