@@ -21,9 +21,12 @@ from ledgerloom.llm.tables import read, stored
 from ledgerloom.llm.toxicity import drop_toxic, learn_lexicon
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def hand_over_few_texts(spark: SparkSession) -> None:
     """Whole texts are long: 1,000 rows at a time bound what waits between Spark and its Python workers."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set(BATCH_ROWS, "1000")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +43,24 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.select(docs.columns)
 
 
-def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of similar ones."""
-    copies = link_similar(docs, length=5, percent=80).where("doc_id <> component_id").select("doc_id")
+def _one_of_each(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``docs`` without those that ``texts`` shows to be similar to one with a smaller id."""
+    copies = link_similar(texts, length=5, percent=80).where("doc_id <> component_id").select("doc_id")
     return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, the one with the smallest id, of each group of similar ones.
+
+    Without their shared lines near copies hardly resemble each other any more, so
+    documents are compared as they came first, and then as they are now.
+    """
+    kept = stored(docs.select("doc_id"), "kept").distinct()
+    whole = read(spark, sf_dir, "documents").select("doc_id", "text").join(kept, "doc_id", "left_semi")
+    docs = stored(_one_of_each(docs, whole), "first_copies")
+    return _one_of_each(docs, docs)
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
@@ -69,7 +84,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    docs, rows = read(spark, sf_dir, "documents"), spark.conf.get(BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(BATCH_ROWS, rows)
     return docs
