@@ -4,14 +4,18 @@ The ledger is reduced once, by a grouped sum to (series, month) with
 map-side partial aggregation, so hot accounts cost nothing extra.  Every
 later step works on that small table: the month spine is the distinct series
 with the months of the span exploded onto each (the span bounds are a scalar
-subquery, not a driver round trip), and running balances are window sums per
-series whose partitions hold at most one row per month.
+subquery, not a driver round trip), and running balances are window sums over
+the months with postings.  They are kept as intervals of months and become one
+row per month only when they are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerloom.functions.money import CONVERTED, MONEY
 from ledgerloom.operators.accounts import first_ordinal
@@ -93,26 +97,45 @@ def month_spine(monthly: DataFrame) -> DataFrame:
     )
 
 
-def ledger_period_balances(monthly: DataFrame, classifications: DataFrame) -> DataFrame:
-    """Gap-filled monthly balances of the real account series, from ``stored_monthly_totals`` of the ledger."""
-    spine = month_spine(monthly)
-    m = monthly.select(
-        F.col("source_relation").alias("_m_company"),
-        F.col("account_id").alias("_m_account"),
-        F.col("class_id").alias("_m_class"),
-        F.col("period_first_day").alias("_m_month"),
-        "_net",
-        "_net_conv",
+def balance_intervals(monthly: DataFrame, classifications: DataFrame) -> DataFrame:
+    """Balances of every account series as intervals of months, from ``stored_monthly_totals`` of the ledger.
+
+    A series has one row per month with postings.  Its balance holds from ``first_month`` to
+    ``last_month``, the month before the next postings or the last of the ledger's span; the net change
+    belongs to ``first_month`` alone.  A series that starts after the span does gets a row of zeros for
+    the months before.  The rows thus grow with the postings and not with the length of the span, which a
+    single mistyped date can stretch by decades.  NULL class and class '0' stay apart, and postings
+    without an account form a series of zeros.
+    """
+    span_first = monthly.select(F.min("period_first_day")).scalar()
+    span_last = monthly.select(F.max("period_first_day")).scalar()
+    known = F.col("account_id").isNotNull() & F.col("source_relation").isNotNull() & F.col("period_first_day").isNotNull()
+    series = Window.partitionBy(*SERIES).orderBy("period_first_day")
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    month = F.coalesce("period_first_day", span_first)
+    active = monthly.select(
+        *SERIES,
+        "period_first_day",
+        F.when(known, F.col("_net")).alias("_known"),
+        F.when(known, F.col("_net_conv")).alias("_known_conv"),
+    ).select(
+        *SERIES,
+        month.alias("first_month"),
+        F.coalesce(F.add_months(F.lead("period_first_day").over(series), -1), span_last).alias("last_month"),
+        F.coalesce("_known", F.lit(0)).cast(MONEY).alias("net_change"),
+        F.coalesce("_known_conv", F.lit(0)).cast(CONVERTED).alias("net_converted_change"),
+        F.coalesce(F.sum("_known").over(so_far), F.lit(0)).cast(MONEY).alias("balance"),
+        F.coalesce(F.sum("_known_conv").over(so_far), F.lit(0)).cast(CONVERTED).alias("converted_balance"),
+        (F.row_number().over(series) == 1).alias("_starts"),
     )
-    # Plain equality on account (a NULL account matches nothing); NULL class
-    # and class '0' stay apart.
-    cond = (
-        (spine["source_relation"] == m["_m_company"])
-        & (spine["account_id"] == m["_m_account"])
-        & spine["class_id"].eqNullSafe(m["_m_class"])
-        & (spine["period_first_day"] == m["_m_month"])
+    amounts = {"net_change": MONEY, "net_converted_change": CONVERTED, "balance": MONEY, "converted_balance": CONVERTED}
+    row = F.struct("first_month", "last_month", *amounts)
+    before = F.struct(
+        span_first.alias("first_month"), F.add_months("first_month", -1).alias("last_month"),
+        *[F.lit(0).cast(t).alias(c) for c, t in amounts.items()],
     )
-    filled = spine.join(m, cond, "left")
+    rows = F.when(F.col("_starts"), F.array(before, row)).otherwise(F.array(row))
+    intervals = active.select(*SERIES, F.inline(rows)).where("first_month <= last_month")
     acct = classifications.select(
         F.col("source_relation").alias("_a_company"),
         F.col("account_id").alias("_a_id"),
@@ -126,37 +149,45 @@ def ledger_period_balances(monthly: DataFrame, classifications: DataFrame) -> Da
         "account_class",
         "financial_statement_helper",
     )
-    filled = filled.join(
-        F.broadcast(acct),
-        (filled["source_relation"] == acct["_a_company"]) & (filled["account_id"] == acct["_a_id"]),
-        "left",
-    )
-    net = F.coalesce(F.col("_net"), F.lit(0).cast(MONEY))
-    net_conv = F.coalesce(F.col("_net_conv"), F.lit(0).cast(CONVERTED))
-    w = Window.partitionBy(*SERIES).orderBy("period_first_day").rowsBetween(Window.unboundedPreceding, 0)
+    same = (intervals["source_relation"] == acct["_a_company"]) & (intervals["account_id"] == acct["_a_id"])
+    return intervals.join(acct, same, "left").drop("_a_company", "_a_id")
+
+
+def balances_by_month(intervals: DataFrame, since: dt.date | str | None = None, until: dt.date | str | None = None) -> DataFrame:
+    """One row per series and month of ``balance_intervals``, for the months from ``since`` to ``until`` only if given."""
+    first, last = F.col("first_month"), F.col("last_month")
+    if since is not None:
+        first = F.greatest(first, F.trunc(F.lit(since).cast("date"), "month"))
+    if until is not None:
+        last = F.least(last, F.trunc(F.lit(until).cast("date"), "month"))
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    rows = intervals.select("*", F.explode(months).alias("period_first_day"))
     is_bs = F.col("financial_statement_helper") == F.lit("balance_sheet")
-    out = filled.select(
-        "*",
-        net.alias("period_net_change"),
-        net_conv.alias("period_net_converted_change"),
-        F.sum(net).over(w).alias("_cum"),
-        F.sum(net_conv).over(w).alias("_cum_conv"),
-    )
-    ending = F.when(is_bs, F.col("_cum")).otherwise(F.lit(0)).cast(MONEY)
-    ending_conv = F.when(is_bs, F.col("_cum_conv")).otherwise(F.lit(0)).cast(CONVERTED)
-    out = out.select(
-        "*",
-        ending.alias("period_ending_balance"),
-        ending_conv.alias("period_ending_converted_balance"),
-    )
+    posted = F.col("period_first_day") == F.col("first_month")
+    net = F.when(posted, F.col("net_change")).otherwise(F.lit(0)).cast(MONEY)
+    net_conv = F.when(posted, F.col("net_converted_change")).otherwise(F.lit(0)).cast(CONVERTED)
+
+    def carried(balance: Column, kind: DecimalType) -> Column:
+        """Income-statement accounts carry no balance from month to month."""
+        return F.when(is_bs, balance).otherwise(F.lit(0)).cast(kind)
+
     computed = {
-        # income-statement accounts carry no balance from month to month
-        "period_beginning_balance": F.when(is_bs, F.col("_cum") - net).otherwise(F.lit(0)).cast(MONEY),
-        "period_beginning_converted_balance": F.when(is_bs, F.col("_cum_conv") - net_conv)
-        .otherwise(F.lit(0)).cast(CONVERTED),
+        "date_year": F.trunc("period_first_day", "year"),
+        "period_last_day": F.last_day("period_first_day"),
+        "period_net_change": net,
+        "period_beginning_balance": carried(F.col("balance") - net, MONEY),
+        "period_ending_balance": carried(F.col("balance"), MONEY),
+        "period_net_converted_change": net_conv,
+        "period_beginning_converted_balance": carried(F.col("converted_balance") - net_conv, CONVERTED),
+        "period_ending_converted_balance": carried(F.col("converted_balance"), CONVERTED),
         "account_ordinal": first_ordinal(F.col("account_class")),
     }
-    return out.select(*[(computed[c] if c in computed else F.col(c)).alias(c) for c in PERIOD_COLUMNS])
+    return rows.select(*[(computed[c] if c in computed else F.col(c)).alias(c) for c in PERIOD_COLUMNS])
+
+
+def ledger_period_balances(monthly: DataFrame, classifications: DataFrame) -> DataFrame:
+    """Gap-filled monthly balances of the real account series, from ``stored_monthly_totals`` of the ledger."""
+    return balances_by_month(balance_intervals(monthly, classifications))
 
 
 def retained_earnings(balances: DataFrame) -> DataFrame:

@@ -197,9 +197,13 @@ class LedgerBuild:
     def month_spine(self) -> DataFrame:
         return periods.month_spine(self.monthly_totals)
 
+    @cached_property
+    def balance_intervals(self) -> DataFrame:
+        return periods.balance_intervals(self.monthly_totals, self.account_classifications)
+
     @cached_property
     def ledger_period_balances(self) -> DataFrame:
-        return periods.ledger_period_balances(self.monthly_totals, self.account_classifications)
+        return periods.balances_by_month(self.balance_intervals)
 
     @cached_property
     def retained_earnings(self) -> DataFrame:

@@ -59,6 +59,30 @@ def test_period_balances_fill_quiet_months(spark):
     assert all(r.period_net_change == 0 for r in rows if r.account_id is None)
 
 
+def test_balance_intervals_do_not_grow_with_the_span(spark):
+    from ledgerloom.functions.money import CONVERTED, MONEY
+    from ledgerloom.operators.periods import balance_intervals, balances_by_month
+
+    b = _journal(spark)
+    day = lambda year, month: dt.date(year, month, 1)
+    # a date mistyped by more than a century, and one that is missing
+    rows = [("c1", "10", None, day(1900, 1), 5), ("c1", "10", None, day(2025, 3), 7), ("c1", "11", "0", day(2025, 2), 1),
+            ("c1", "11", "0", None, 9), ("c1", None, None, day(2025, 1), 3)]
+    totals = spark.createDataFrame(rows, "source_relation string, account_id string, class_id string, period_first_day date, net int")
+    totals = totals.select("*", totals.net.cast(MONEY).alias("_net"), totals.net.cast(CONVERTED).alias("_net_conv")).drop("net")
+    intervals = balance_intervals(totals, b.account_classifications)
+    assert sorted((r.account_id or "", r.first_month, r.last_month, int(r.balance)) for r in intervals.collect()) == [
+        ("", day(1900, 1), day(2024, 12), 0), ("", day(2025, 1), day(2025, 3), 0),
+        ("10", day(1900, 1), day(2025, 2), 5), ("10", day(2025, 3), day(2025, 3), 12),
+        ("11", day(1900, 1), day(2025, 1), 0), ("11", day(2025, 2), day(2025, 3), 1),
+    ]
+    every_month = balances_by_month(intervals)
+    assert every_month.count() == 3 * (125 * 12 + 3)
+    late = balances_by_month(intervals, since="2025-02-14", until="2025-03-01")
+    assert late.count() == 6
+    assert late.exceptAll(every_month.where("period_first_day >= '2025-02-01'")).count() == 0
+
+
 def test_retained_earnings_per_company(spark):
     b = _journal(spark)
     re = {(r.source_relation, r.period_first_day): (r.period_beginning_balance, r.period_net_change,
