@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -42,20 +45,72 @@ class CatalogTables:
         return self.names.get(table, f"{self.prefix}{table}")
 
 
-Location = str | CatalogTables | Mapping[str, str | CatalogTables]
+@dataclass(frozen=True)
+class CompanyFolders:
+    """Raw tables of many companies, each in a folder of its own: ``<root>/<company>/<table>.parquet``."""
+
+    root: str
+
+
+Location = str | CatalogTables | CompanyFolders | Mapping[str, str | CatalogTables]
 
 
 def raw_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
-def _open(spark: SparkSession, location: str | CatalogTables, table: str) -> DataFrame:
+def _merged(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """The files read by the columns of all of them, or None if they hold a column in different types.
+
+    Spark reads the files' footers in parallel, and no rows.
+    """
+    try:
+        return spark.read.option("mergeSchema", True).parquet(*paths)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return None
+
+
+def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read every file under ``path`` by the columns of all of them.
+
+    Spark otherwise takes one file's schema for all, and a file that differs fails late or reads as NULL.
+    Here a file that holds a declared column in another type than the files before it raises
+    ``SchemaMismatch`` with its name; it is found by halving the list of files.
+    """
+    found = _merged(spark, [path])
+    if found is not None:
+        return found
+    files = sorted(unquote(file) for file in spark.read.schema(RAW_SCHEMAS[table]).parquet(path).inputFiles())
+    fits, fails = 1, len(files)
+    while fails - fits > 1:
+        middle = (fits + fails) // 2
+        if _merged(spark, files[:middle]) is None:
+            fails = middle
+        else:
+            fits = middle
+    suspects = [files[fails - 1], files[0]]
+    for file in suspects:
+        try:
+            conform(spark.read.parquet(file), table)
+        except SchemaMismatch as error:
+            raise SchemaMismatch(f"{file}: {error}") from None
+    raise SchemaMismatch(f"{suspects[0]}: holds a column of {table} in another type than the files before it")
+
+
+def _open(spark: SparkSession, location: str | CatalogTables | CompanyFolders, table: str) -> DataFrame:
     if isinstance(location, CatalogTables):
         return spark.table(location.name(table))
+    if isinstance(location, CompanyFolders):
+        rows = read_checked(spark, raw_path(f"{location.root.rstrip('/')}/*", table), table)
+        folder = F.regexp_extract("_metadata.file_path", rf"([^/]+)/{table}\.parquet(/|$)", 1)
+        # file paths are URL-encoded, but for plus signs
+        return rows.withColumn("source_relation", F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
     return spark.read.parquet(raw_path(location, table))
 
 
-def _landed(spark: SparkSession, location: str | CatalogTables, table: str) -> DataFrame:
+def _landed(spark: SparkSession, location: str | CatalogTables | CompanyFolders, table: str) -> DataFrame:
     """The landed rows of a table; a kind that shares a table is filtered from it in the scan."""
     if table not in SHARED_TABLES:
         return _open(spark, location, table)
@@ -72,8 +127,10 @@ def read_raw(spark: SparkSession, location: Location, table: str) -> DataFrame:
     """Read one raw table, conformed to its declared schema.
 
     ``location`` is a folder holding ``<table>.parquet`` for every company,
-    ``CatalogTables``, or a mapping from company tag to either; in the last
-    case rows are tagged with their company and stacked by column name.
+    ``CatalogTables``, ``CompanyFolders``, or a mapping from company tag to
+    folder or catalog.  ``CompanyFolders`` reads all companies in one scan and
+    tags rows by their folder; a mapping needs one scan per company, for
+    companies whose tables differ in type, and stacks them by column name.
     """
     if not isinstance(location, Mapping):
         return conform(_landed(spark, location, table), table)
