@@ -1,7 +1,7 @@
 """Chart of accounts, items and control accounts.
 
 The chart of accounts is a reference table of bounded size (hundreds of rows
-per company), so its self join and the control-account lookups are broadcast.
+per company), so Spark can choose the joins within it by size.
 The item list grows with the business and goes through the size-checked
 dimension join.
 """
@@ -88,7 +88,7 @@ def account_classifications(accounts: DataFrame) -> DataFrame:
         F.col("fully_qualified_name").alias("_p_name"),
     )
     joined = base.join(
-        F.broadcast(parents),
+        parents,
         (base["source_relation"] == parents["_p_company"]) & (base["parent_account_id"] == parents["_p_id"]),
         "left",
     )
@@ -238,9 +238,9 @@ def tax_accounts(
         "source_relation", "tax_agency_id", F.concat(F.col("display_name"), F.lit(" Payable")).alias("name")
     )
     agency_accounts = (
-        agencies.join(F.broadcast(liability), ["source_relation", "name"], "left")
-        .join(F.broadcast(sales), "source_relation", "left")
-        .join(F.broadcast(glob), "source_relation", "left")
+        agencies.join(liability, ["source_relation", "name"], "left")
+        .join(sales, "source_relation", "left")
+        .join(glob, "source_relation", "left")
         .select("source_relation", "tax_agency_id",
                 F.coalesce("_agency_tax", "_sales_tax", "_global_tax").alias("tax_account_id"))
     )
@@ -266,7 +266,7 @@ def bundle_income_accounts(
     pa = item_parent_accounts(items, settings).select(
         "source_relation", "item_id", "income_account_id", "parent_income_account_id"
     )
-    selling = pa.join(F.broadcast(income), ["source_relation", "income_account_id"], "inner")
+    selling = pa.join(income, ["source_relation", "income_account_id"], "inner")
     members = bundle_items.select("source_relation", "bundle_id", "item_id").join(
         selling, ["source_relation", "item_id"], "inner"
     )

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.joins import dimension_join
 from ledgerloom.functions.money import CONVERTED, MONEY
 from ledgerloom.sources.schemas import ENTITIES
 
@@ -123,15 +124,8 @@ def ledger_reconciliation(
     ledger's ``adjusted_amount``.
     """
     keys = ["source_relation", "transaction_source", "transaction_id", "account_id"]
-    normal = classifications.select(
-        F.col("source_relation").alias("_a_company"), F.col("account_id").alias("_a_id"),
-        F.col("transaction_type").alias("_normal"),
-    )
-    signed = postings.join(
-        F.broadcast(normal),
-        (postings["source_relation"] == normal["_a_company"]) & (postings["account_id"] == normal["_a_id"]),
-        "left",
-    )
+    normal = classifications.select("source_relation", "account_id", F.col("transaction_type").alias("_normal"))
+    signed = dimension_join(postings, normal, ["source_relation", "account_id"])
     signed_amount = F.when(F.col("transaction_type") == F.col("_normal"), F.col("amount")).otherwise(-F.col("amount"))
     expected = signed.groupBy(*keys).agg(F.sum(signed_amount).cast(MONEY).alias("expected"))
     actual = general_ledger.groupBy(*keys).agg(F.sum("adjusted_amount").cast(MONEY).alias("actual"))
