@@ -1,16 +1,19 @@
 """Remove long passages that occur earlier in the corpus.
 
 A window of ``length`` words is a repeat if an earlier document, or an earlier
-place of the same one, holds the same words.  Windows are found by seeds:
-winnowing picks the smallest hash of ``SEED`` words in every window as its
-anchor, so equal windows have the same anchor at the same place.  Documents
-meet at their anchors; each anchor brings the hashes of all windows around it,
-which extends the match both ways as far as it goes.  Overlapping repeats add
-up to maximal ones.
+place of the same one, holds the same words.  Repeats are found by seed and
+extend:
+
+1. Winnowing picks the smallest hash of ``SEED`` words in every window as its
+   seed, so equal windows have the same seed at the same place.  Only the seeds
+   of a document are exchanged, and each learns whether it recurs elsewhere.
+2. Documents extend their recurring seeds both ways, as far as a window around
+   the seed can reach, and exchange these windows.  Overlapping repeated windows
+   add up to maximal repeats.
 
 Every task settles first what repeats within its own documents.  Only the first
 holder of each window goes on, so a passage that a third of all documents share
-sends a row per task, not per document.  Windows around very frequent anchors are
+sends a row per task, not per document.  Windows around very frequent seeds are
 dealt out by their own hashes, which brings equal ones together as well.
 """
 
@@ -28,12 +31,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.text import byte_blocks, mix, sequences, split_words, whole_runs
 from ledgerloom.llm.workers import frees_memory
 
-SEED = 4
+SEED = 8
 GROUP_CHARS = 12_000_000
 SLICE_BYTES = 6_000_000
-# Anchors with more windows than this are dealt out by window; they are found in one of SAMPLE documents.
-ANCHOR_WINDOWS = 200_000
-SAMPLE = 16
+# Windows around seeds that recur at more places than this are dealt out by window.
+FREQUENT = 15_000
 
 
 def row_key() -> Column:
@@ -54,45 +56,59 @@ def _anchors(seeds: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
 
 
 def _firsts(keys: np.ndarray, order: list[np.ndarray]) -> np.ndarray:
-    """Marks the first entry of every key, by ``order`` (most important first)."""
+    """Marks the first entry of every key by ``order`` (most important first), and entries equal to it."""
     by = np.lexsort([*order[::-1], keys])
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[by[1:]] != keys[by[:-1]]
+    leader = by[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
     first = np.ones(len(keys), dtype=bool)
-    first[by[1:]] = keys[by[1:]] != keys[by[:-1]]
+    first[by] = np.logical_and.reduce([part[by] == part[leader] for part in order])
     return first
 
 
-def _intervals(rows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """(row, packed first and last starts of consecutive windows) for removed windows in any order."""
-    by = np.lexsort((starts, rows))
-    rows, starts = rows[by], starts[by]
-    new = np.ones(len(rows), dtype=bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (starts[1:] != starts[:-1] + 1)
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of each run of equal ``keys``."""
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
     begin = np.flatnonzero(new)
-    end = np.append(begin[1:], len(rows)) - 1 if len(begin) else begin
-    pairs = np.stack([starts[begin], starts[end]], axis=1).astype("<i4")
-    owner = rows[begin]
-    cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else begin
-    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(owner)]):
-        yield int(owner[a]), pairs[a:b].tobytes()
+    return begin, np.append(begin[1:], len(keys)) if len(keys) else begin
+
+
+def _per_key(keys: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Every key once, with the bytes of all its values."""
+    by = np.argsort(keys, kind="stable")
+    keys, values = keys[by], values[by]
+    begin, _ = _groups(keys)
+    width = values.nbytes // len(values) if len(values) else 0
+    ends = (np.append(begin, len(keys)) * width).astype("<i4")
+    return pa.array(keys[begin], pa.int64()), pa.Array.from_buffers(
+        pa.binary(), len(begin), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(values.tobytes())]
+    )
 
 
-_WINDOW = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("key", "<i8"), ("start", "<i4"), ("n", "<i4")])
+def _spans(keys: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Every key once, with first and last starts of consecutive windows, for removed windows in any order."""
+    by = np.lexsort((starts, keys))
+    keys, starts = keys[by], starts[by]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + 1)
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(keys)) - 1 if len(begin) else begin
+    return _per_key(keys[begin], np.stack([starts[begin], starts[end]], axis=1).astype("<i4"))
 
 
 def _batch_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Row, start, hash and anchor hash of every window of a batch."""
-    found = []
+    """Row, start, hash, hash of the seed and place of the seed for every window of a batch."""
+    found, seed = [], min(SEED, length)
     for row, _, data, bounds in byte_blocks(texts):
         words = split_words(data, bounds, lower=False)
         at, owner = whole_runs(words.first, length)
         if len(at):
-            seeds = sequences(words.hashes, SEED)
-            place = _anchors(seeds, at, length - SEED + 1)
-            found.append(
-                (owner + row, at - words.first[owner], sequences(words.hashes, length)[at], seeds[place])
-            )
+            seeds = sequences(words.hashes, seed)
+            place, before = _anchors(seeds, at, length - seed + 1), words.first[owner]
+            found.append((owner + row, at - before, sequences(words.hashes, length)[at], seeds[place], place - before))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64, np.int64))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -103,92 +119,129 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(row, end - row)
 
 
-_ROWS = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("runs", pa.binary()), ("hashes", pa.binary())])
+# What tasks send each other: the settled repeats of a row (key, spans), or hashes with their owners.
+_SENT = pa.schema([
+    ("part", pa.int32()), ("key", pa.int64()), ("spans", pa.binary()), ("owners", pa.binary()), ("hashes", pa.binary()),
+])
+_SENT_DDL = "part int, key long, spans binary, owners binary, hashes binary"
+_PLACE = np.dtype([("key", "<i8"), ("place", "<i4")])
+_RUN = np.dtype([("doc", "<i8"), ("key", "<i8"), ("start", "<i4"), ("n", "<i4")])
 
 
-def _count_anchors(length: int):
-    @frees_memory
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchors, n = np.unique(_batch_windows(batch.column(0), length)[3], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n.astype(np.int64))], names=["anchor", "n"])
+def _settled(keys: pa.Array, spans: pa.Array, parts: int) -> pa.RecordBatch:
+    part = pa.array((keys.to_numpy(zero_copy_only=False) % parts).astype(np.int32))
+    none = pa.nulls(len(keys), pa.binary())
+    return pa.RecordBatch.from_arrays([part, keys, spans, none, none], schema=_SENT)
 
-    return count
 
+def _dealt(of_owner: np.ndarray, owners: np.ndarray, of_hash: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """One row per part with its owners and hashes; both keep their order."""
+    part, owners = _per_key(of_owner, owners)
+    _, hashes = _per_key(of_hash, hashes)
+    none = pa.nulls(len(part))
+    return pa.RecordBatch.from_arrays(
+        [part.cast(pa.int32()), none.cast(pa.int64()), none.cast(pa.binary()), owners, hashes], schema=_SENT
+    )
 
-def frequent_anchors(documents: DataFrame, length: int) -> np.ndarray:
-    """Anchors, sorted, whose windows would be too many for one group."""
-    sample = documents.where(F.pmod(row_key(), F.lit(SAMPLE)) == 0).select("text")
-    counts = sample.mapInArrow(_count_anchors(length), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") * SAMPLE > ANCHOR_WINDOWS).select("anchor").collect()
-    return np.sort(np.array([row.anchor for row in rows], dtype=np.int64).view(np.uint64))
 
+def _ask(length: int, parts: int):
+    """Settle repeats within each slice and send the seeds of what is left."""
 
-def _settle_batch(length: int, parts: int, frequent: np.ndarray):
     @frees_memory
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             doc, key = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            row, start, window, anchor = _batch_windows(batch.column(2), length)
+            row, start, window, seed, place = _batch_windows(batch.column(2), length)
             first = _firsts(window, [doc[row], key[row], start])
-            rows = [(r % parts, int(key[r]), spans, None) for r, spans in _intervals(row[~first], start[~first])]
-            row, start, window, anchor = row[first], start[first], window[first], anchor[first]
-            # consecutive windows with one anchor form a run, those of frequent anchors one each
-            alone = np.isin(anchor, frequent)
+            yield _settled(*_spans(key[row[~first]], start[~first]), parts)
+            row, seed, place = row[first], seed[first], place[first]
+            begin, _ = _groups(row * (1 << 32) + place)
+            asks = np.zeros(len(begin), dtype=_PLACE)
+            asks["key"], asks["place"] = key[row[begin]], place[begin]
+            code = mix(seed[begin])
+            part = (code % np.uint64(parts)).astype(np.int64)
+            # half a hash is enough to ask: a chance match only sends some windows in vain
+            yield _dealt(part, asks, part, (code >> np.uint64(32)).astype("<u4"))
+
+    return ask
+
+
+def _recurring(frequent: int):
+    """Tell the owners of seeds that several slices hold; places of frequent ones are sent as ``-1 - place``."""
+
+    def tell(table: pa.Table) -> pa.Table:
+        asked = table.filter(pc.is_valid(table["hashes"]))
+        settled = table.filter(pc.is_null(table["hashes"])).select(["key", "spans"])
+        settled = settled.append_column("places", pa.nulls(len(settled), pa.binary()))
+        if not len(asked):
+            return settled
+        hashes = [np.frombuffer(x, dtype="<u4") for x in asked["hashes"].to_pylist()]
+        owners = np.concatenate([np.frombuffer(x, dtype=_PLACE) for x in asked["owners"].to_pylist()])
+        piece = np.repeat(np.arange(len(hashes)), [len(x) for x in hashes])
+        seed = np.concatenate(hashes)
+        by = np.argsort(seed, kind="stable")
+        begin, end = _groups(seed[by])
+        size = end - begin
+        several = np.repeat(piece[by[begin]] != piece[by[end - 1]], size)
+        place = owners["place"][by]
+        place = np.where(np.repeat(size > frequent, size), -1 - place, place)[several]
+        keys, places = _per_key(owners["key"][by][several], place.astype("<i4"))
+        told = pa.table([keys, pa.nulls(len(keys), pa.binary()), places], names=settled.column_names)
+        return pa.concat_tables([settled, told])
+
+    return tell
+
+
+def _extend(length: int, parts: int):
+    """Send the windows around recurring seeds, after settling what repeats within each slice."""
+
+    @frees_memory
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            spans, places = ([b"".join(x) for x in batch.column(i).to_pylist()] for i in (3, 4))
+            known = pa.array([x or None for x in spans], pa.binary())
+            yield _settled(batch.column(1).filter(known.is_valid()), known.drop_null(), parts)
+            batch = batch.filter(pa.array([bool(x) for x in places], pa.bool_()))
+            places = [x for x in places if x]
+            doc, key = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            row, start, window, seed, place = _batch_windows(batch.column(2), length)
+            told = np.frombuffer(b"".join(places), dtype="<i4").astype(np.int64)
+            told_row = np.repeat(np.arange(len(places)), [len(x) // 4 for x in places]) * (1 << 32)
+            at, often = row * (1 << 32) + place, told < 0
+            alone = np.isin(at, (told_row - 1 - told)[often])
+            recurs = alone | np.isin(at, (told_row + told)[~often])
+            row, start, window, seed, alone = (x[recurs] for x in (row, start, window, seed, alone))
+            first = _firsts(window, [doc[row], key[row], start])
+            yield _settled(*_spans(key[row[~first]], start[~first]), parts)
+            row, start, window, seed, alone = (x[first] for x in (row, start, window, seed, alone))
+            # consecutive windows with one seed form a run, those of frequent seeds one each
             new = np.ones(len(row), dtype=bool)
-            new[1:] = (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1) | alone[1:]
+            new[1:] = (row[1:] != row[:-1]) | (seed[1:] != seed[:-1]) | (start[1:] != start[:-1] + 1) | alone[1:]
             begin = np.flatnonzero(new)
-            runs = np.zeros(len(begin), dtype=_WINDOW)
-            runs["anchor"], runs["doc"], runs["key"] = anchor[begin], doc[row[begin]], key[row[begin]]
-            runs["start"], runs["n"] = start[begin], np.diff(np.append(begin, len(row)))
-            part = (mix(np.where(alone, window, anchor)[begin]) % np.uint64(parts)).astype(np.int64)
-            of_window = np.repeat(part, runs["n"])
-            by_run, by_window = np.argsort(part, kind="stable"), np.argsort(of_window, kind="stable")
-            for p in np.unique(part).tolist():
-                a, b = np.searchsorted(part[by_run], [p, p + 1])
-                c, d = np.searchsorted(of_window[by_window], [p, p + 1])
-                rows.append((p, 0, _columns(runs[by_run[a:b]]), window[by_window[c:d]].astype("<u8").tobytes()))
-            yield pa.RecordBatch.from_pylist([dict(zip(_ROWS.names, r)) for r in rows], schema=_ROWS)
-
-    return settle
+            runs = np.zeros(len(begin), dtype=_RUN)
+            runs["doc"], runs["key"], runs["start"] = doc[row[begin]], key[row[begin]], start[begin]
+            runs["n"] = np.diff(np.append(begin, len(row)))
+            part = (mix(np.where(alone, window, seed)[begin]) % np.uint64(parts)).astype(np.int64)
+            yield _dealt(part, runs, np.repeat(part, runs["n"]), window.astype("<u8"))
 
+    return extend
 
-def _columns(runs: np.ndarray) -> bytes:
-    """The runs field by field, which compresses better than run by run."""
-    return b"".join(np.ascontiguousarray(runs[name]).tobytes() for name in _WINDOW.names)
 
-
-def _runs(packed: bytes) -> np.ndarray:
-    runs = np.zeros(len(packed) // _WINDOW.itemsize, dtype=_WINDOW)
-    at = 0
-    for name in _WINDOW.names:
-        kind = _WINDOW[name]
-        runs[name] = np.frombuffer(packed, dtype=kind, count=len(runs), offset=at)
-        at += kind.itemsize * len(runs)
-    return runs
-
-
-_REMOVED = pa.schema([("key", pa.int64()), ("spans", pa.binary())])
+_REMOVED = ["key", "spans"]
 
 
 def _settle_part(table: pa.Table) -> pa.Table:
-    """Repeats among the windows of all tasks whose anchors belong to one part; settled ones pass through."""
-    settled = table.filter(pc.is_null(table["hashes"])).select(["key", "runs"]).rename_columns(_REMOVED.names)
+    """Repeats among the windows of all tasks that belong to one part; settled ones pass through."""
+    settled = table.filter(pc.is_null(table["hashes"])).select(_REMOVED)
     table = table.filter(pc.is_valid(table["hashes"]))
     if not len(table):
         return settled
-    runs = np.concatenate([_runs(x) for x in table["runs"].to_pylist()])
+    runs = np.concatenate([np.frombuffer(x, dtype=_RUN) for x in table["owners"].to_pylist()])
     window = np.concatenate([np.frombuffer(x, dtype="<u8") for x in table["hashes"].to_pylist()])
-    # an anchor that one run holds has no partner
-    _, which, times = np.unique(runs["anchor"], return_inverse=True, return_counts=True)
-    seen = times[which] > 1
-    window = window[np.repeat(seen, runs["n"])]
-    runs = runs[seen]
     of = np.repeat(np.arange(len(runs)), runs["n"])
     start = runs["start"][of] + np.arange(len(of)) - np.repeat(np.cumsum(runs["n"]) - runs["n"], runs["n"])
     first = _firsts(window, [runs["doc"][of], runs["key"][of], start])
-    rows = list(_intervals(runs["key"][of][~first], start[~first]))
-    return pa.concat_tables([settled, pa.Table.from_pylist([dict(zip(_REMOVED.names, r)) for r in rows], schema=_REMOVED)])
+    return pa.concat_tables([settled, pa.table(list(_spans(runs["key"][of][~first], start[~first])), names=_REMOVED)])
 
 
 def _remove(length: int):
@@ -230,17 +283,16 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
     by a hash of their text.  Exact copies of a whole row keep or lose the same
     words.  An empty table gives no rows; other columns are ignored.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", row_key().alias("key"))
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = math.ceil(chars / GROUP_CHARS) or 1
-    frequent = frequent_anchors(documents, length) if parts > 1 else np.zeros(0, np.uint64)
-    order = F.coalesce("doc_id", F.lit(-(2**63)))
-    settled = documents.select(order.alias("doc"), row_key().alias("key"), "text").mapInArrow(
-        _settle_batch(length, parts, frequent), "part int, key long, runs binary, hashes binary"
-    )
-    removed = settled.groupBy("part").applyInArrow(_settle_part, "key long, spans binary")
+    doc = F.coalesce("doc_id", F.lit(-(2**63))).alias("doc")
+    asked = documents.select(doc, "key", "text").mapInArrow(_ask(length, parts), _SENT_DDL)
+    told = asked.groupBy("part").applyInArrow(_recurring(FREQUENT), "key long, spans binary, places binary")
+    told = told.groupBy("key").agg(F.collect_list("spans").alias("spans"), F.collect_list("places").alias("places"))
+    seeded = documents.join(told, "key").select(doc, "key", "text", "spans", "places")
+    removed = seeded.mapInArrow(_extend(length, parts), _SENT_DDL).groupBy("part").applyInArrow(_settle_part, "key long, spans binary")
     spans = removed.groupBy("key").agg(F.collect_list("spans").alias("spans"))
-    marked = documents.withColumn("key", row_key()).join(spans, "key", "left")
-    return marked.select("doc_id", "text", "spans").mapInArrow(
+    return documents.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove(length), "doc_id long, text string, n_words long, n_removed long"
     )

@@ -98,22 +98,42 @@ def test_passages_are_repeats_only_if_all_words_agree(spark):
 
 def test_windows_of_a_frequent_phrase_are_dealt_out(spark, monkeypatch):
     text = prose(5000)
-    _, start, _, anchors = repeats._batch_windows(pa.array([text]), 20)
-    at = start[anchors == anchors.min()].max()
-    phrase = " ".join(text.split(" ")[at : at + 4])
+    _, start, _, seeds, places = repeats._batch_windows(pa.array([text]), 20)
+    at = places[seeds == seeds.min()].max()
+    phrase = " ".join(text.split(" ")[at : at + repeats.SEED])
     texts = [f"{prose(20)} {phrase} {prose(20)}" for _ in range(300)]
     rows = list(enumerate([*texts, *texts[:50]]))
-    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    monkeypatch.setattr(repeats, "ANCHOR_WINDOWS", 2000)
-    monkeypatch.setattr(repeats, "SAMPLE", 1)
-    monkeypatch.setattr(repeats, "GROUP_CHARS", 20_000)
-    frequent = repeats.frequent_anchors(table, 20)
-    assert frequent.tolist() == [anchors.min()]
-    batch = pa.RecordBatch.from_pydict({"doc": range(300), "key": range(300), "text": texts})
-    sizes = [len(r["hashes"]) for b in repeats._settle_batch(20, 8, frequent)(iter([batch])) for r in b.to_pylist() if r["hashes"]]
+    # the same seed in two slices: all places that hold it are told, marked as frequent
+    slices = [pa.RecordBatch.from_pydict({"doc": ids, "key": ids, "text": [texts[i] for i in ids]})
+              for ids in (list(range(150)), list(range(150, 300)))]
+    asked = pa.Table.from_batches(repeats._ask(20, 1)(iter(slices)))
+    told = {r["key"]: r["places"] for r in repeats._recurring(100)(asked).to_pylist()}
+    assert {k: np.frombuffer(p, dtype="<i4").tolist() for k, p in told.items()} == {k: [-21] for k in range(300)}
+    batch = pa.RecordBatch.from_pydict({
+        "doc": range(300), "key": range(300), "text": texts, "spans": [[]] * 300, "places": [[told[k]] for k in range(300)]})
+    sizes = [len(r["hashes"]) for b in repeats._extend(20, 8)(iter([batch])) for r in b.to_pylist() if r["hashes"]]
     assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+    monkeypatch.setattr(repeats, "FREQUENT", 100)
+    monkeypatch.setattr(repeats, "GROUP_CHARS", 20_000)
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(table).collect()}
-    assert removed == {k: 44 * (k >= 300) for k, _ in rows}
+    assert removed == {k: 48 * (k >= 300) for k, _ in rows}
+
+
+def test_only_windows_around_recurring_seeds_are_exchanged():
+    shared = prose(30)
+    texts = [prose(500), f"{prose(200)} {shared} {prose(200)}", f"{prose(300)} {shared}"]
+    slices = [pa.RecordBatch.from_pydict({"doc": [i], "key": [i], "text": [t]}) for i, t in enumerate(texts)]
+    told = repeats._recurring(100)(pa.Table.from_batches(repeats._ask(20, 1)(iter(slices)))).to_pylist()
+    assert {r["key"] for r in told} == {1, 2}
+    places = {r["key"]: np.frombuffer(r["places"], dtype="<i4") for r in told}
+    assert ((places[1] >= 200) & (places[1] < 230)).all() and (places[1] - 200).tolist() == (places[2] - 300).tolist()
+
+
+def test_copies_of_a_row_keep_their_words(spark):
+    text = prose(40)
+    table = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").repartition(2)
+    assert sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(table).collect()) == [(1, 0), (1, 0), (2, 40)]
 
 
 @pytest.mark.parametrize("fan_in", [2, 4])
