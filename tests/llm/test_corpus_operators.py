@@ -130,6 +130,20 @@ def test_only_windows_around_recurring_seeds_are_exchanged():
     assert ((places[1] >= 200) & (places[1] < 230)).all() and (places[1] - 200).tolist() == (places[2] - 300).tolist()
 
 
+def test_rows_without_recurring_seeds_may_stand_between_others(monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 2000)
+    texts = [f"é{prose(100)} ñ" for _ in range(12)]
+    every = np.arange(100, dtype="<i4").tobytes()
+    batch = pa.RecordBatch.from_pydict({
+        "doc": range(12), "key": range(12), "text": texts, "spans": [[b"settled!"] if k == 4 else [] for k in range(12)],
+        "places": pa.array([[every] if k % 3 else [] for k in range(12)], pa.list_(pa.binary()))})
+    sent = [r for b in repeats._extend(20, 1)(iter([batch])) for r in b.to_pylist()]
+    assert [(r["key"], r["spans"]) for r in sent if r["spans"]] == [(4, b"settled!")]
+    runs = np.concatenate([np.frombuffer(r["owners"], dtype=repeats._RUN) for r in sent if r["owners"]])
+    held = {int(k): int(runs["n"][runs["key"] == k].sum()) for k in np.unique(runs["key"])}
+    assert held == {k: len(words(texts[k])) - 19 for k in range(12) if k % 3}
+
+
 def test_copies_of_a_row_keep_their_words(spark):
     text = prose(40)
     table = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").repartition(2)
