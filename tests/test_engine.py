@@ -140,6 +140,14 @@ def test_plans_stay_in_the_jvm_and_partitioned(spark, small_dir):
                 assert "HashAggregate(keys=[]" in lines[i + 1], (name, line)
 
 
+def test_ledger_moves_each_leg_once(spark, small_dir):
+    plan = _plan(LedgerBuild(load_sources(spark, small_dir)).general_ledger).splitlines()
+    shuffles = [line for line in plan if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+    # the legs themselves, the totals of each day, and these again by series
+    assert len(shuffles) == 3, shuffles
+    assert not any("SortMergeJoin" in line for line in plan)
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(q.invoice_postings(spark, small_dir))
     assert "private_note" not in plan and "delivery_type" not in plan
