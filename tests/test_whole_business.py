@@ -123,6 +123,13 @@ def test_changed_rows_equal_a_comparison_of_sets(spark):
     assert checks.changed_rows(frames[0], frames[0]).count() == 0
 
 
+def test_builds_are_compared_with_one_shuffle_of_their_rows(spark):
+    rows = spark.createDataFrame([("c1", "1", 2)], "source_relation string, transaction_id string, amount int")
+    plan = checks.changed_rows(rows, rows, output=["transaction_id"])._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "transaction_id" in line]
+    assert len(shuffles) == 1, shuffles
+
+
 def test_large_deposits_convert(spark):
     money = "decimal(19,4)"
     table = spark.createDataFrame([(D("2000000000000"), D("2000000000000"), D("3000000000000")), (D("1"), D("3"), D("2")), (D("5"), D("0"), D("1"))],
