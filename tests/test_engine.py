@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 from decimal import Decimal
 
 import pytest
@@ -14,6 +15,8 @@ from ledgerloom.functions.joins import dimension_join
 from ledgerloom.functions.running import running_totals
 from ledgerloom.plans import queries as q
 from ledgerloom.plans.build import LedgerBuild
+from ledgerloom.session import WRITING_CONF, stored
+from ledgerloom.sources import sinks
 from ledgerloom.sources.staging import SchemaMismatch, conform, load_sources, stage
 
 
@@ -152,3 +155,22 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(q.invoice_postings(spark, small_dir))
     assert "private_note" not in plan and "delivery_type" not in plan
     assert "PushedFilters" in plan
+
+
+def _shuffle_files(spark) -> set[str]:
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = disk.getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_written_tables_leave_no_shuffle_files(spark, scratch):
+    before, settings = _shuffle_files(spark), {k: spark.conf.get(k) for k in WRITING_CONF}
+    rows = spark.range(1000).repartition(4, "id")
+    kept = stored(rows, "test")
+    sinks.write_report(rows, scratch, "report", "1")
+    deadline = time.monotonic() + 20  # Spark removes them in the background
+    while _shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not _shuffle_files(spark) - before
+    assert kept.count() == 1000
+    assert {k: spark.conf.get(k) for k in WRITING_CONF} == settings
