@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.running import running_totals
 from ledgerloom.operators.ledger import date_slices
 from ledgerloom.session import stored, temporary_tables
+from ledgerloom.sources.sinks import write_report
 
 
 def test_every_leg_is_in_one_slice(spark):
@@ -33,3 +35,16 @@ def test_temporary_tables_are_removed(spark):
         assert all(map(os.path.isdir, folders))
     assert [os.path.isdir(f) for f in folders] == [False, True]
     assert kept.count() == 5
+
+
+def test_parts_of_a_report_make_up_the_whole(spark, tmp_path):
+    days = "date_add(date '2024-01-01', cast(id % 7 as int)) as transaction_date"
+    rows = spark.range(200).selectExpr("'a' as account", "id", days, "cast(id as decimal(19,4)) as amount")
+    totals = running_totals(rows, series=["account"], day="transaction_date", document=F.col("id"), within_order=[],
+                            values={"balance": ("amount", "decimal(19,4)")})
+    path = write_report(totals, str(tmp_path), "ledger", "1", slices=date_slices(rows, legs=50))
+    balance, expected = 0, []
+    for i in sorted(range(200), key=lambda i: (i % 7, i)):
+        balance += i
+        expected.append((i, balance))
+    assert sorted((r.id, int(r.balance)) for r in spark.read.parquet(path).collect()) == sorted(expected)
