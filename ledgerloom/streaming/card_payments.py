@@ -22,6 +22,9 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from ledgerloom.functions.money import convert, sum_converted, sum_money
 from ledgerloom.streaming.invoice_stream import read_stream
+from ledgerloom.streaming.state import STATE_STORE, start_with_state_on_disk
+
+__all__ = ["STATE_STORE", "LatestPayment", "card_payment_changes", "card_payment_totals", "start_card_payment_changes"]
 
 PAYMENT = ["source_relation", "credit_card_payment_id"]
 CARD = ["source_relation", "credit_card_account_id", "currency_id"]
@@ -29,8 +32,6 @@ COUNTED = "credit_card_account_id string, currency_id string, transaction_date d
 VERSION = f"updated bigint, synced bigint, deleted boolean, {COUNTED}"
 VERSION_FIELDS = [field.split()[0] for field in VERSION.split(", ")]
 CHANGES = f"source_relation string, payment_count int, {COUNTED}"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class LatestPayment(StatefulProcessor):
@@ -97,16 +98,7 @@ def start_card_payment_changes(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    # a query keeps the store it was started with, so the session's own choice is put back at once
-    chosen = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
-        return writer.start(changes_path)
-    finally:
-        if chosen is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, chosen)
+    return start_with_state_on_disk(spark, writer, changes_path)
 
 
 def card_payment_totals(changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ are appended to a Parquet sink whose commit log, together with the stream
 checkpoint, makes every leg land exactly once across restarts.
 
 By default the join keeps state for every header and line, which is exact
-but grows with the data.  ``max_delay`` (for example ``"30 days"``) bounds
+but grows with the data; it lies on disk, so memory does not limit it.  ``max_delay`` (for example ``"30 days"``) bounds
 it: both streams get a watermark on ``_synced`` and a line only matches a
 header synced within that delay of it, so state older than the watermark is
 dropped.  Choose it larger than the longest gap between a header and its
@@ -28,6 +28,7 @@ from ledgerloom.operators.accounts import control_accounts, item_parent_accounts
 from ledgerloom.operators.postings import INVOICE_HEADER_FIELDS, post_invoice_lines
 from ledgerloom.sources.schemas import RAW_SCHEMAS
 from ledgerloom.sources.staging import conform, stage
+from ledgerloom.streaming.state import start_with_state_on_disk
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,4 +104,4 @@ def start_invoice_postings(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(sink_path)
+    return start_with_state_on_disk(spark, writer, sink_path)
