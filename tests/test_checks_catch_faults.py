@@ -88,3 +88,11 @@ def test_build_comparisons_and_freshness(spark, small_dir):
     status = {h: checks.source_freshness(raw, newest + dt.timedelta(hours=h)).collect()[0] for h in (48, 49, 73)}
     assert [(status[h].age_hours, status[h].status) for h in (48, 49, 73)] == [(48, "pass"), (49, "warn"),
                                                                                (73, "error")]
+
+
+def test_keys_are_dealt_out_before_they_are_counted(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("if(id = 7, 8, id) as key")  # made up: one key occurs twice
+    repeated = checks._repeated_keys(rows, "t", "key")
+    assert [(r.key_value, r.row_count) for r in repeated.collect()] == [("8", 2)]
+    read = repeated._jdf.queryExecution().sparkPlan().toString().split("Repartition")[-1].split("REPARTITION_BY_COL")[-1]
+    assert "Range" in read and "Aggregate" not in read
